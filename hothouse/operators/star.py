@@ -105,17 +105,18 @@ def sensors_dimension(report: DataFrame, load_dates: list | None = None) -> Data
     whose sensor is absent before that load, and a present sensor is never
     updated.  Loading editions in date order therefore keeps, for each sensor,
     all lines of the first load that lists it.  ``load_dates`` are the cut-off
-    dates of successive loads (load k takes all lines dated up to load_dates[k]);
+    dates of successive loads (load k takes all lines dated up to load_dates[k],
+    and a last load takes the rest);
     by default every report_date is its own load.  The per-sensor minimum is a
     window over the report, whose groups are a sensor's few report lines.
     """
     lines = report.where(F.col("sensor_number").isNotNull())
     if load_dates:
         bounds = sorted(load_dates)
-        load = F.lit(None).cast("date")
+        load = F.lit("9999-12-31").cast("date")  # lines after the last cut-off: one final load
         for b in reversed(bounds):
             load = F.when(F.col("report_date") <= F.lit(b).cast("date"), F.lit(b).cast("date")).otherwise(load)
-        lines = lines.withColumn("_load", load).where(F.col("_load").isNotNull())
+        lines = lines.withColumn("_load", load)
     else:
         lines = lines.withColumn("_load", F.col("report_date"))
     first = F.min("_load").over(Window.partitionBy("sensor_number"))
