@@ -135,14 +135,20 @@ def rolling_temperature(readings: DataFrame, seconds: int = SECONDS_PER_DAY) ->
         F.try_divide(F.col("window_sum").cast("double"), F.col("window_count")).alias("rolling_avg_temp"))
 
 
-def _consecutive_seconds(readings: DataFrame) -> DataFrame:
+def seconds_from_counts(counts: DataFrame) -> DataFrame:
+    """Per-(sensor, second) line counts (possibly several rows per key) merged, with their UTC day."""
+    return (counts.groupBy("sensor_number", "timestamp").agg(F.sum("lines").alias("lines"))
+            .withColumn("day", epoch_day("timestamp")))
+
+
+def _consecutive_seconds(seconds: DataFrame) -> DataFrame:
     """Each distinct (sensor, second) with the previous distinct second of that sensor (``prev``).
 
     Within a day the previous second comes from a window over the (sensor, day)
     partition; the first second of a day takes the last second of the sensor's
     previous active day from a per-(sensor, day) summary.
     """
-    s = event_seconds(readings)
+    s = seconds
     within = s.withColumn("prev_in_day", F.lag("timestamp").over(
         Window.partitionBy("sensor_number", "day").orderBy("timestamp")))
     days = s.groupBy("sensor_number", "day").agg(F.max("timestamp").alias("last_ts"))
@@ -154,13 +160,18 @@ def _consecutive_seconds(readings: DataFrame) -> DataFrame:
 
 def reading_gaps(readings: DataFrame, min_gap: int = SECONDS_PER_HOUR) -> DataFrame:
     """Pairs of consecutive distinct event seconds of a sensor more than ``min_gap`` seconds apart."""
-    c = _consecutive_seconds(readings)
+    c = _consecutive_seconds(event_seconds(readings))
     g = c.where(F.col("prev").isNotNull() & ((F.col("timestamp") - F.col("prev")) > min_gap))
     return g.select("sensor_number", F.col("prev").alias("gap_start"), F.col("timestamp").alias("gap_end"),
                     (F.col("timestamp") - F.col("prev")).alias("gap_seconds"))
 
 
 def sessions(readings: DataFrame, gap: int = 1800) -> DataFrame:
+    """Sessions of reporting per sensor over landed lines; see ``sessions_from_seconds``."""
+    return sessions_from_seconds(event_seconds(readings), gap)
+
+
+def sessions_from_seconds(seconds: DataFrame, gap: int = 1800) -> DataFrame:
     """Runs of reporting per sensor split where the sensor is silent for ``gap`` seconds or more.
 
     A second starts a session when it has no predecessor or its predecessor is
@@ -168,7 +179,7 @@ def sessions(readings: DataFrame, gap: int = 1800) -> DataFrame:
     before it: a running maximum within its (sensor, day) partition, or else the
     last start of an earlier day, carried by a window over day summaries.
     """
-    c = _consecutive_seconds(readings)
+    c = _consecutive_seconds(seconds)
     c = c.withColumn("start_mark", F.when(F.col("prev").isNull() | ((F.col("timestamp") - F.col("prev")) >= gap),
                                           F.col("timestamp")))
     w_day = Window.partitionBy("sensor_number", "day").orderBy("timestamp").rowsBetween(
