@@ -83,6 +83,6 @@ def _with_file_columns(df: DataFrame, root: str) -> DataFrame:
     parts = [F.regexp_extract(full, LANDED_NAME_TIME, i) for i in range(1, 7)]
     stamp = F.concat(parts[0], F.lit("-"), parts[1], F.lit("-"), parts[2], F.lit(" "),
                      parts[3], F.lit(":"), parts[4], F.lit(":"), parts[5])
-    written = F.coalesce(F.to_timestamp(F.concat(stamp, F.lit("Z")), "yyyy-MM-dd HH:mm:ssX"),
+    written = F.coalesce(F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
                          F.col("_metadata.file_modification_time"))
     return df.select(*READING_LINE.fieldNames(), rel.alias("file_path"), written.alias("written_at"))
