@@ -63,7 +63,7 @@ FROM c WHERE reason IS NOT NULL GROUP BY 1, 2"""
 def streaming_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "dedup")
     run_to_end(FJ.dedup_redeliveries(_feed(spark, root), f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out").select("msg_seq", "received_at", "payload")
+    return FJ.read_deduplicated(spark, f"{work}/out")
 
 
 STREAMING_FEED_DEDUP_SQL = """WITH m AS (

@@ -15,11 +15,8 @@ from __future__ import annotations
 
 import logging
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from hothouse.functions.timecols import ts_hour
 from hothouse.operators import feed as FD
@@ -96,47 +93,68 @@ def rejects_per_hour(feed: DataFrame, out_dir: str, checkpoint: str, available_n
     return start(counts.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint, available_now)
 
 
-DEDUP_OUTPUT = StructType([StructField("msg_seq", LongType()), StructField("received_at", TimestampType()),
-                           StructField("payload", StringType())])
-DEDUP_STATE = StructType([StructField("last_seen_us", LongType())])
-
-
-def _dedup_group(window_us: int):
-    def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = state.get[0] if state.exists else None
-        kept = []
-        frames = [p for p in pdfs if len(p)]
-        if frames:
-            rows = pd.concat(frames).sort_values("msg_seq")
-            for seq, at, payload, t in zip(rows["msg_seq"], rows["received_at"], rows["payload"],
-                                           rows["at_us"]):
-                t = int(t)
-                if last is None or t - last > window_us:
-                    kept.append((seq, at, payload))
-                last = t
-            state.update((int(last),))
-            state.setTimeoutTimestamp(int(last // 1000) + window_us // 1000 + 1)
-        if kept:
-            yield pd.DataFrame(kept, columns=["msg_seq", "received_at", "payload"])
-    return fn
+DEDUP_STATE = "payload STRING, last_seen TIMESTAMP"
+
+
+def _state_versions(spark, state_dir: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(state_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
+
+def drop_redeliveries(batch: DataFrame, state: DataFrame, window_seconds: int = 600) -> tuple[DataFrame, DataFrame]:
+    """One micro-batch of redelivery removal; returns (kept rows, new state).
+
+    Within the batch each row looks at the previous delivery of its payload
+    (a window per payload, whose groups are a payload's few deliveries); the
+    first delivery in the batch looks at the state, which holds the latest
+    delivery time of every payload seen within the last ``window_seconds`` of
+    arrival time.  A row is dropped when that previous delivery is at most
+    ``window_seconds`` earlier.
+    """
+    w = Window.partitionBy("payload").orderBy("msg_seq")
+    b = batch.withColumn("prev", F.lag("received_at").over(w))
+    b = b.join(state.withColumnRenamed("last_seen", "state_seen"), "payload", "left")
+    prev = F.coalesce("prev", "state_seen")
+    gap = F.unix_micros("received_at") - F.unix_micros(prev)
+    kept = b.where(prev.isNull() | (gap > window_seconds * 1_000_000)).select("msg_seq", "received_at", "payload")
+    latest = batch.groupBy("payload").agg(F.max("received_at").alias("last_seen"))
+    merged = state.unionByName(latest).groupBy("payload").agg(F.max("last_seen").alias("last_seen"))
+    horizon = batch.select(F.max(F.unix_micros("received_at")) - window_seconds * 1_000_000).scalar()
+    new_state = merged.where(F.unix_micros("last_seen") >= horizon)
+    return kept, new_state
 
 
 def dedup_redeliveries(feed: DataFrame, out_dir: str, checkpoint: str, window_seconds: int = 600,
                        available_now: bool = True):
     """Drop sensor messages whose exact payload was delivered at most ``window_seconds`` earlier.
 
-    State per payload is the time of its latest delivery, dropped once the
-    event-time watermark (arrival time minus ``window_seconds``) passes it, so
-    state never outlives ten minutes of arrival time.
+    The feed arrives in msg_seq order, so arrival time only grows across
+    micro-batches.  The state (latest delivery per payload, pruned to the last
+    ``window_seconds`` of arrival time) is written per batch as a versioned
+    table ``state/v=<batch>``; a replayed batch reads the version before it and
+    overwrites its own output and state, so restarts neither lose nor repeat rows.
     """
-    m = FD.sensor_messages(feed).select("msg_seq", "received_at", "payload",
-                                        F.unix_micros("received_at").alias("at_us"))
-    deduped = (m.withWatermark("received_at", f"{window_seconds} seconds")
-               .groupBy("payload")
-               .applyInPandasWithState(_dedup_group(window_seconds * 1_000_000), DEDUP_OUTPUT, DEDUP_STATE,
-                                       "append", GroupStateTimeout.EventTimeTimeout))
-    w = deduped.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return start(w, checkpoint, available_now)
+    state_dir = f"{out_dir}/_state"
+    rows_dir = f"{out_dir}/rows"
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        batch = FD.sensor_messages(df).select("msg_seq", "received_at", "payload")
+        older = [v for v in _state_versions(spark, state_dir) if v < batch_id]
+        state = (spark.read.schema(DEDUP_STATE).parquet(f"{state_dir}/v={older[-1]}") if older
+                 else spark.createDataFrame([], DEDUP_STATE))
+        kept, new_state = drop_redeliveries(batch, state, window_seconds)
+        write_batch(kept, rows_dir, batch_id)
+        new_state.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
+
+    return start(feed.writeStream.foreachBatch(per_batch), checkpoint, available_now)
+
+
+def read_deduplicated(spark, out_dir: str) -> DataFrame:
+    return spark.read.schema("msg_seq BIGINT, received_at TIMESTAMP, payload STRING, batch_id STRING").parquet(
+        f"{out_dir}/rows").drop("batch_id")

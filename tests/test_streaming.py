@@ -86,7 +86,7 @@ def test_dedup_chains_within_ten_minutes_across_batches(spark, work):
                 os.makedirs(src, exist_ok=True)
                 shutil.copy(f"{work}/part{i}/{f}", f"{src}/{i}-{f}")
         run_to_end(FJ.dedup_redeliveries(feed_stream(spark, src), f"{work}/out", f"{work}/ck"))
-    kept = sorted(r["msg_seq"] for r in spark.read.parquet(f"{work}/out").collect())
+    kept = sorted(r["msg_seq"] for r in FJ.read_deduplicated(spark, f"{work}/out").collect())
     # 2 and 4 follow a delivery <= 600 s earlier; 5 is 700 s after 4; 6 is 600 s after 5; 7 is 1791 s after 3
     assert kept == [1, 3, 5, 7]
 
