@@ -158,9 +158,15 @@ def report_customers_missing_from_crm(report: DataFrame, crm: DataFrame) -> Data
 
 
 def crm_duplicate_customers(crm: DataFrame) -> DataFrame:
-    """Customer ids held by several CRM files, with their distinct company names sorted by code point."""
-    return (crm.groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("file_count"), F.sort_array(F.collect_set("company")).alias("companies"))
+    """Customer ids held by several CRM files, with their distinct company names sorted by code point.
+
+    Names are made distinct by a grouping first, so the list gathered per id
+    holds each name once (``collect_list`` skips the NULL name).
+    """
+    per_name = crm.groupBy("customer_id", "company").agg(F.count(F.lit(1)).alias("files"))
+    return (per_name.groupBy("customer_id")
+            .agg(F.sum("files").alias("file_count"),
+                 F.sort_array(F.collect_list("company")).alias("companies"))
             .where(F.col("file_count") > 1))
 
 

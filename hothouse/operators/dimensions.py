@@ -92,10 +92,11 @@ CUSTOMER_COLUMNS = ("customer_id", "company", "city", "state")
 
 def split_customer_snapshot(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(unambiguous rows, ambiguous rows): ids held by exactly one CRM row versus several."""
-    n = F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
-    s = snapshot.withColumn("_n", n)
-    return (s.where(F.col("_n") == 1).select(*CUSTOMER_COLUMNS),
-            s.where(F.col("_n") > 1).drop("_n"))
+    n = snapshot.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    single = n.where(F.col("_n") == 1).select("customer_id")
+    several = n.where(F.col("_n") > 1).select("customer_id")
+    return (snapshot.join(single, "customer_id", "left_semi").select(*CUSTOMER_COLUMNS),
+            snapshot.join(several, "customer_id", "left_semi"))
 
 
 def upsert_customers(dimension: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:

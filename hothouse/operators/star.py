@@ -11,7 +11,7 @@ runtime size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hothouse.functions.measures import parse_measure, truncate_utf8
@@ -107,8 +107,9 @@ def sensors_dimension(report: DataFrame, load_dates: list | None = None) -> Data
     all lines of the first load that lists it.  ``load_dates`` are the cut-off
     dates of successive loads (load k takes all lines dated up to load_dates[k],
     and a last load takes the rest);
-    by default every report_date is its own load.  The per-sensor minimum is a
-    window over the report, whose groups are a sensor's few report lines.
+    by default every report_date is its own load.  The first load of each
+    sensor is an aggregation joined back on (sensor, load), so a sensor with
+    very many lines is never gathered into one task.
     """
     lines = report.where(F.col("sensor_number").isNotNull())
     if load_dates:
@@ -119,8 +120,8 @@ def sensors_dimension(report: DataFrame, load_dates: list | None = None) -> Data
         lines = lines.withColumn("_load", load)
     else:
         lines = lines.withColumn("_load", F.col("report_date"))
-    first = F.min("_load").over(Window.partitionBy("sensor_number"))
-    entering = lines.withColumn("_first", first).where(F.col("_load") == F.col("_first"))
+    first = lines.groupBy("sensor_number").agg(F.min("_load").alias("_load"))
+    entering = lines.join(first, ["sensor_number", "_load"], "left_semi")
     return sensor_rows(entering)
 
 
