@@ -35,16 +35,18 @@ def is_sensor_message(channel="channel", kind="event_kind") -> Column:
 
 
 def parse_payload(payload) -> Column:
-    """The payload as a VARIANT, NULL unless it is one complete strict JSON value.
+    """The payload as a VARIANT, NULL unless it is exactly one strict JSON value.
 
-    The JSON parser stops after the first value, so the text is also parsed
-    wrapped in brackets and must then form an array of exactly one element;
-    that rejects trailing garbage such as ``{"a":1} x`` and empty text.
+    The JSON parser stops after the first complete value and ignores what
+    follows, so the text is parsed inside two arrays: ``[p]`` must hold exactly
+    one element and ``[p,0]`` exactly two.  Trailing garbage (``{"a":1} x``)
+    fails to parse, empty text gives no element, and text that closes the
+    array early (``1],[2``) cannot give both sizes.
     """
     p = _col(payload)
-    single = F.try_parse_json(p)
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))), "$", "array<variant>")
-    return F.when(single.isNotNull() & (F.size(wrapped) == 1), single)
+    one = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))), "$", "array<variant>")
+    two = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), p, F.lit(",0]"))), "$", "array<variant>")
+    return F.when((F.size(one) == 1) & (F.size(two) == 2), F.element_at(one, 1))
 
 
 def payload_object(parsed) -> Column:

@@ -1,4 +1,8 @@
-"""Reports over the message feed: quarantine, arrival lag, redeliveries, probe activity."""
+"""Reports over the message feed: quarantine, arrival lag, redeliveries, probe activity.
+
+In the reference SQL, DuckDB's JSON reader accepts bare NaN and Infinity, which
+strict JSON does not; those payloads are marked invalid explicitly.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,8 @@ CLASSIFIED_CTE = """considered AS (
   WHERE channel = 'greenhouse-telemetry' AND event_kind = 'message'),
 classified AS (
   SELECT *,
-         CASE WHEN NOT coalesce(json_valid(payload), false) OR trim(payload) = '' THEN 'not_json'
+         CASE WHEN NOT coalesce(json_valid(payload), false) OR trim(payload) = ''
+                   OR regexp_matches(payload, '[\\[:,]\\s*-?(NaN|Infinity)\\s*[,\\]}]') THEN 'not_json'
               WHEN json_type(payload) <> 'OBJECT' THEN 'not_object'
               WHEN NOT list_contains(json_keys(payload), 'sensor_uuid') THEN 'no_sensor_uuid'
          END AS reason

@@ -52,7 +52,8 @@ def streaming_rejects_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 STREAMING_REJECTS_PER_HOUR_SQL = """WITH c AS (
   SELECT received_at,
-         CASE WHEN NOT coalesce(json_valid(payload), false) OR trim(payload) = '' THEN 'not_json'
+         CASE WHEN NOT coalesce(json_valid(payload), false) OR trim(payload) = ''
+                   OR regexp_matches(payload, '[\\[:,]\\s*-?(NaN|Infinity)\\s*[,\\]}]') THEN 'not_json'
               WHEN json_type(payload) <> 'OBJECT' THEN 'not_object'
               WHEN NOT list_contains(json_keys(payload), 'sensor_uuid') THEN 'no_sensor_uuid' END AS reason
   FROM feed_messages WHERE channel = 'greenhouse-telemetry' AND event_kind = 'message')

@@ -80,9 +80,11 @@ PAYLOADS = [
     '"ambient_temperature":17.53,"note":"café Δt"}',
     '{"sensor_uuid":"a\\"b","timestamp":1746058335}',
     '[1,2]', 'not json', '', '{"sensor_uuid":"x"', 'null', '"unit-00ff"', '{"a":1}', '{"a":1} x', '   ',
+    '1],[2', '{"sensor_uuid":"y"}],[0', ' {"sensor_uuid":"z"} ', '{"a":NaN}', '{"a":01}',
 ]
 EXPECTED_REASON = [None, None, None, None, "not_object", "not_json", "not_json", "not_json", "not_object",
-                   "not_object", "no_sensor_uuid", "not_json", "not_json"]
+                   "not_object", "no_sensor_uuid", "not_json", "not_json", "not_json", "not_json", None,
+                   "not_json", "not_json"]
 
 
 def _expected_enrichment(payload):
@@ -105,7 +107,7 @@ def test_classify_and_enrich_against_python(spark):
     c = {r["msg_seq"]: r["reason"] for r in FD.classify_messages(feed).select("msg_seq", "reason").collect()}
     assert [c[i] for i in range(len(PAYLOADS))] == EXPECTED_REASON
     lines = {r["msg_seq"]: r for r in FD.enriched_lines(feed).collect()}
-    assert sorted(lines) == [0, 1, 2, 3]
+    assert sorted(lines) == [0, 1, 2, 3, 15]
     for i in lines:
         sensor, rid, line = _expected_enrichment(PAYLOADS[i])
         assert lines[i]["sensor_number"] == sensor and 1 <= sensor <= 134
