@@ -42,8 +42,10 @@ def enrich_to_hourly_files(feed: DataFrame, landing_dir: str, lines_dir: str, qu
             write_batch(good, lines_dir, batch_id)
             landed = spark_read_batch(df, lines_dir, batch_id)
             parts = F.split("folder", "/")
+            n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             (landed.select(parts[0].alias("year"), parts[1].alias("month"), parts[2].alias("day"),
                            parts[3].alias("hour"), F.lit(str(batch_id)).alias("batch_id"), "line")
+             .repartition(n, "year", "month", "day", "hour")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("year", "month", "day", "hour", "batch_id").text(landing_dir))
             bad = c.where(F.col("reason").isNotNull()).select("msg_seq", "received_at", "reason", "payload")
