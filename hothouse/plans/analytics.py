@@ -160,3 +160,35 @@ dim AS (SELECT * FROM sensor_report s
 SELECT d.sensor_number, d.reading_date, d.avg_temp, d.avg_humidity, d.avg_light_level,
        s.sensor_name, s.description, s.sku, s.customer_id
 FROM daily d JOIN dim s ON d.sensor_number = s.sensor_number"""
+
+
+def daily_averages_with_placement(spark: SparkSession, root: str) -> DataFrame:
+    """Daily per-sensor averages with the sensor's name, owner and where it stood that day.
+
+    Placement comes from the loaded fact's distinct (sensor, day, location), so
+    a sensor moved during a day yields one row per location; the customer's
+    company comes from the CRM.  Daily rows whose sensor has no dimension line
+    are absent; days without fact rows keep a NULL location.
+    """
+    readings, report, crm = landed_readings(spark, root), sensor_report(spark, root), crm_customers(spark, root)
+    daily = daily_averages(readings).where(F.col("sensor_number").isNotNull())
+    dim = sensors_dimension(report).select("sensor_number", "sensor_name", "customer_id")
+    placement = placement_of(fact_with_epoch(readings, report, crm))
+    company = crm.groupBy("customer_id").agg(F.min("company").alias("company"))
+    return (daily.join(dim, "sensor_number", "inner")
+            .join(placement, ["sensor_number", "reading_date"], "left")
+            .join(company, "customer_id", "left")
+            .select("sensor_number", "reading_date", "avg_temp", "avg_humidity", "avg_light_level",
+                    "sensor_name", "customer_id", "company", "location_id"))
+
+
+DAILY_AVERAGES_WITH_PLACEMENT_SQL = f"""WITH {DAILY_CTE}, {FACT_CTE},
+dim AS (SELECT sensor_number, sensor_name, customer_id FROM sensor_report s
+        WHERE report_date = (SELECT min(report_date) FROM sensor_report t WHERE t.sensor_number = s.sensor_number)),
+pl AS (SELECT DISTINCT sensor_number, CAST("timestamp" AS DATE) AS reading_date, location_id FROM fact),
+co AS (SELECT customer_id, min(company) AS company FROM crm_customers GROUP BY 1)
+SELECT d.sensor_number, d.reading_date, d.avg_temp, d.avg_humidity, d.avg_light_level, s.sensor_name,
+       s.customer_id, co.company, pl.location_id
+FROM daily d JOIN dim s ON d.sensor_number = s.sensor_number
+LEFT JOIN pl ON d.sensor_number = pl.sensor_number AND d.reading_date = pl.reading_date
+LEFT JOIN co ON s.customer_id = co.customer_id"""

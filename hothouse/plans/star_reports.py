@@ -251,3 +251,36 @@ def customer_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 CUSTOMER_DIMENSION_UPSERT_SQL = """SELECT customer_id, company, city, state FROM crm_customers
 WHERE customer_id IN (SELECT customer_id FROM crm_customers GROUP BY 1 HAVING count(*) = 1)"""
+
+
+def star_table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the staging and star tables after a one-batch load, with NOT NULL-quarantined rows.
+
+    The counts are gathered by one aggregation over all written tables.
+    """
+    res = run_full_load(spark, root)
+    wh = res.warehouse_dir
+    frames = [spark.read.parquet(W.table_dir(wh, n)).select(F.lit(n).alias("table_name"))
+              for n in ("staging_events", "staging_sensors", "staging_customers")]
+    frames += [W.read_star_table(spark, wh, n).select(F.lit(n).alias("table_name")) for n in W.TABLE_SCHEMAS]
+    frames.append(W.read_star_table(spark, wh, "quarantine_sensorreadings", W.SENSORREADINGS)
+                  .select(F.lit("quarantine_sensorreadings").alias("table_name")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+STAR_TABLE_ROW_COUNTS_SQL = f"""WITH {FACT_CTE},
+q AS (SELECT r.reading_id FROM landed_readings r JOIN sensor_report s ON r.sensor_number = s.sensor_number
+      JOIN crm_customers c ON s.customer_id = c.customer_id WHERE r."timestamp" IS NULL)
+SELECT 'staging_events' AS table_name, count(*) AS row_count FROM landed_readings
+UNION ALL SELECT 'staging_sensors', count(*) FROM sensor_report
+UNION ALL SELECT 'staging_customers', count(*) FROM crm_customers
+UNION ALL SELECT 'sensorreadings', count(*) FROM fact
+UNION ALL SELECT 'sensors', count(*) FROM sensor_report
+UNION ALL SELECT 'customers', count(*) FROM crm_customers
+UNION ALL SELECT 'time', count(DISTINCT "timestamp") FROM fact
+UNION ALL SELECT 'locations', count(*) FROM (SELECT DISTINCT location_id, location_description, latitude,
+                                             longitude FROM sensor_report WHERE location_id IS NOT NULL)
+UNION ALL SELECT 'quarantine_sensorreadings', count(*) FROM q"""
