@@ -122,14 +122,21 @@ def rolling_temperature(readings: DataFrame, seconds: int = SECONDS_PER_DAY) ->
     if seconds > SECONDS_PER_DAY:
         raise ValueError("window longer than one day")
     s = event_seconds(readings, with_temp=True)
-    own = s.withColumn("bucket", F.col("day")).withColumn("own", F.lit(True))
-    ctx = s.withColumn("bucket", F.col("day") + 1).withColumn("own", F.lit(False))
-    both = own.unionByName(ctx)
-    w = (Window.partitionBy("sensor_number", "bucket").orderBy("timestamp")
-         .rangeBetween(-(seconds - 1), 0))
+    copies = F.explode(F.array(
+        F.struct(F.col("day").alias("bucket"), F.lit(True).alias("own")),
+        F.struct((F.col("day") + 1).alias("bucket"), F.lit(False).alias("own"))))
+    both = s.select("sensor_number", "timestamp", "temp_n", "temp_sum", copies.alias("c")).select(
+        "sensor_number", "timestamp", "temp_n", "temp_sum", "c.bucket", "c.own")
+    # (t - seconds, t] as the difference of two growing frames: both are computed
+    # incrementally, where a sliding range frame would be re-aggregated per row.
+    upto = Window.partitionBy("sensor_number", "bucket").orderBy("timestamp")
+    now = upto.rangeBetween(Window.unboundedPreceding, 0)
+    before = upto.rangeBetween(Window.unboundedPreceding, -seconds)
     r = both.select("sensor_number", "timestamp", "own",
-                    F.sum("temp_n").over(w).alias("window_count"),
-                    F.sum("temp_sum").over(w).alias("window_sum"))
+                    (F.sum("temp_n").over(now) - F.coalesce(F.sum("temp_n").over(before), F.lit(0)))
+                    .alias("window_count"),
+                    (F.sum("temp_sum").over(now) - F.coalesce(F.sum("temp_sum").over(before), F.lit(0)))
+                    .alias("window_sum"))
     return r.where("own").select(
         "sensor_number", "timestamp", "window_count",
         F.try_divide(F.col("window_sum").cast("double"), F.col("window_count")).alias("rolling_avg_temp"))
