@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,13 +37,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that write tables, ledgers or streaming checkpoints put them below this
     folder, which on a cluster is shared storage that survives executor loss.
+    Only a local-mode session without a setting gets a fresh scratch folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = None
     if not root:
         try:
-            root = spark.sparkContext.getCheckpointDir()
+            sc = spark.sparkContext
+            root = sc.getCheckpointDir()
         except Exception:  # Spark Connect has no SparkContext
             root = None
+    if not root and sc is not None and sc.master.startswith("local"):
+        # A single-machine session may work in a fresh scratch folder; a cluster must name shared storage.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hothouse.functions.measures import truncate_utf8
 from hothouse.schemas import CUSTOMER_FILE, SENSOR_REPORT_CSV
-from hothouse.sources.streams import load_readings_json  # noqa: F401  (re-exported reader)
 
 
 def load_customers_json(spark: SparkSession, root: str, max_bytes: int = 256) -> DataFrame:

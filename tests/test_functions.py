@@ -5,7 +5,6 @@ import json
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from hothouse.functions import measures as M
 from hothouse.functions import messages as MS
