@@ -89,7 +89,13 @@ def arrival_lag_hourly(feed: DataFrame, late_after: int = 60) -> DataFrame:
 def redeliveries(feed: DataFrame) -> DataFrame:
     """(channel, payload) pairs delivered more than once, with count, sequence range and time span."""
     m = feed.where(F.col("event_kind") == msg.MESSAGE_KIND)
-    return (m.groupBy("channel", "payload")
+    # Find repeated payloads by their 16-byte digest first, so only candidates'
+    # full texts are shuffled; the exact grouping on the text then settles them.
+    digest = F.md5(F.encode("payload", "UTF-8"))
+    repeated = (m.select("channel", digest.alias("h")).groupBy("channel", "h").count()
+                .where(F.col("count") > 1).select("channel", "h"))
+    candidates = m.withColumn("h", digest).join(repeated, ["channel", "h"], "left_semi")
+    return (candidates.groupBy("channel", "payload")
             .agg(F.count(F.lit(1)).alias("deliveries"), F.min("msg_seq").alias("first_seq"),
                  F.max("msg_seq").alias("last_seq"),
                  ((F.unix_micros(F.max("received_at")) - F.unix_micros(F.min("received_at"))) / 1e6)
