@@ -44,11 +44,11 @@ def test_any_batch_split_equals_one_pass(spark, lines, per_file, cuts, replay):
         all_lines = spark.createDataFrame(rows, LANDED_READINGS)
         for b, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
             part = [r for r in rows if r[6] in files[lo:hi]]
-            I.refresh_daily_averages(spark.createDataFrame(part, LANDED_READINGS), state, str(b))
+            I.refresh_daily_averages(spark.createDataFrame(part, LANDED_READINGS), state, b, compact_every=2)
         if replay:  # the whole input presented again as a new batch changes nothing
-            I.refresh_daily_averages(all_lines, state, "replay")
-        got = sorted(tuple(r) for r in L.read_lake(spark, f"{state}/lake").drop("sensor_no_part").collect())
-        want = sorted(tuple(r) for r in daily_averages(all_lines).collect())
+            I.refresh_daily_averages(all_lines, state, len(bounds), compact_every=2)
+        got = sorted((tuple(r) for r in L.read_lake(spark, f"{state}/lake").drop("sensor_no_part").collect()), key=repr)
+        want = sorted((tuple(r) for r in daily_averages(all_lines).collect()), key=repr)
         assert got == want
     finally:
         shutil.rmtree(state, ignore_errors=True)
@@ -93,3 +93,25 @@ def test_load_interrupted_after_each_write_recovers(spark, monkeypatch):
         assert got == want
         shutil.rmtree(wh, ignore_errors=True)
     shutil.rmtree(clean, ignore_errors=True)
+
+
+def test_compacted_base_plus_later_partials_equals_one_pass(spark):
+    # Made-up lines over five files, each its own batch; a base snapshot is written every two batches.
+    lines = [(s, DAY0 + 600 * i + s, f"{20 + i % 7}.{s}0", None if i % 3 else "70.0000", "5.00")
+             for i in range(15) for s in (1, 7)]
+    rows = _rows(lines, per_file=6)
+    files = sorted({r[6] for r in rows})
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    try:
+        for b, f in enumerate(files):
+            part = [r for r in rows if r[6] == f]
+            I.refresh_daily_averages(spark.createDataFrame(part, LANDED_READINGS), state, b, compact_every=2)
+        import os
+        assert sorted(os.listdir(f"{state}/base")) >= ["v=1", "v=3"]
+        got = sorted((tuple(r) for r in L.read_lake(spark, f"{state}/lake").drop("sensor_no_part").collect()),
+                     key=repr)
+        want = sorted((tuple(r) for r in daily_averages(spark.createDataFrame(rows, LANDED_READINGS)).collect()),
+                      key=repr)
+        assert got == want
+    finally:
+        shutil.rmtree(state, ignore_errors=True)
