@@ -86,9 +86,14 @@ def reading_id_of(probe, sensor_number, digest) -> Column:
     return F.concat(_col(probe), F.lit("-"), _col(sensor_number).cast("string"), suffix.cast("string"))
 
 
+def drop_message_fields(obj, keys=DROPPED_KEYS) -> Column:
+    """The message object without ``keys``; every other key and value is kept."""
+    return F.map_filter(_col(obj), lambda k, _: ~k.isin(*keys))
+
+
 def enriched_line(obj, sensor_number, reading_id) -> Column:
     """The payload object minus the dropped keys, plus sensor_number and reading_id, as compact JSON."""
-    kept = F.map_filter(_col(obj), lambda k, _: ~k.isin(*DROPPED_KEYS))
+    kept = drop_message_fields(obj)
     added = F.create_map(F.lit("sensor_number"), _col(sensor_number).cast("variant"),
                          F.lit("reading_id"), _col(reading_id).cast("variant"))
     return F.to_json(F.map_concat(kept, added))

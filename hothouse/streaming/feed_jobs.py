@@ -26,13 +26,16 @@ log = logging.getLogger(__name__)
 
 
 def enrich_to_hourly_files(feed: DataFrame, landing_dir: str, lines_dir: str, quarantine_dir: str,
-                           checkpoint: str, available_now: bool = True):
+                           checkpoint: str, available_now: bool = True, trigger_seconds: int = 300,
+                           max_records_per_file: int | None = None):
     """Land enriched JSON lines in hourly folders and keep an index and a quarantine table.
 
     The landing folders are ``year=YYYY/month=MM/day=DD/hour=HH/batch_id=N`` text
     files, one JSON object per line.  ``lines_dir`` keeps (msg_seq, folder,
     sensor_number, reading_id, line) per batch; ``quarantine_dir`` the rejected
-    rows with their reason.
+    rows with their reason.  Run continuously, a micro-batch every
+    ``trigger_seconds`` buffers the feed like a file-delivery stream, and
+    ``max_records_per_file`` caps the size of a landed file.
     """
     def per_batch(df: DataFrame, batch_id: int) -> None:
         c = FD.classify_messages(FD.sensor_messages(df)).persist()
@@ -47,13 +50,15 @@ def enrich_to_hourly_files(feed: DataFrame, landing_dir: str, lines_dir: str, qu
                            parts[3].alias("hour"), F.lit(str(batch_id)).alias("batch_id"), "line")
              .repartition(n, "year", "month", "day", "hour")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .option("maxRecordsPerFile", str(max_records_per_file or 0))
              .partitionBy("year", "month", "day", "hour", "batch_id").text(landing_dir))
             bad = c.where(F.col("reason").isNotNull()).select("msg_seq", "received_at", "reason", "payload")
             write_batch(bad, quarantine_dir, batch_id)
         finally:
             c.unpersist()
 
-    return start(feed.writeStream.foreachBatch(per_batch), checkpoint, available_now)
+    return start(feed.writeStream.foreachBatch(per_batch), checkpoint, available_now,
+                 processing_time=f"{trigger_seconds} seconds")
 
 
 def spark_read_batch(df: DataFrame, table_dir: str, batch_id) -> DataFrame:
