@@ -7,6 +7,9 @@ overwrites its own partition, and the current result is the merge of all
 partials (sums of sums and counts, never means of means).  State therefore
 lives in storage, sized by the result rather than by executor memory.
 
+Each of these jobs also keeps a file ledger (``<partials>/_ledger``): a file
+listed again under another name after it was counted is skipped.
+
 ``hourly_averages_with_watermark`` is the opposite trade: it finalises each
 hour once the event-time watermark passes and drops lines that arrive later.
 """
@@ -20,6 +23,7 @@ from hothouse.functions.measures import parse_measure_decimal
 from hothouse.functions.timecols import epoch_to_timestamp, truncate_epoch
 from hothouse.operators.sensor_stats import seconds_from_counts, sessions_from_seconds, timed_lines
 from hothouse.streaming.common import merged_means, read_batches, start, write_batch
+from hothouse.streaming.ledger import file_summary, read_ledger, record_files, unseen_lines
 
 HOURLY_MEASURES = {"ambient_temperature": "temp", "humidity": "humidity", "photosensor": "light_level"}
 HOURLY_PARTIALS = ("sensor_number BIGINT, window_start TIMESTAMP_NTZ, line_count BIGINT, "
@@ -36,12 +40,23 @@ def _partial_sums(df: DataFrame, keys: list[str], measures: dict) -> DataFrame:
     return df.select(*cols).groupBy(*keys).agg(*aggs)
 
 
+def _once(df: DataFrame, partials_dir: str, batch_id: int, write) -> None:
+    """Run ``write`` on the lines of files not yet counted, then record those files."""
+    ledger_dir = f"{partials_dir}/_ledger"
+    fresh = unseen_lines(df, read_ledger(df.sparkSession, ledger_dir), "counted", str(batch_id))
+    write(fresh)
+    record_files(file_summary(fresh), ledger_dir, "counted", str(batch_id))
+
+
 def hourly_sensor_averages(lines: DataFrame, partials_dir: str, checkpoint: str, available_now: bool = True):
     """Maintain per-(sensor, event hour) partial sums from a stream of landed lines."""
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        t = timed_lines(df).withColumn("window_start", epoch_to_timestamp(truncate_epoch("timestamp", 3600)))
+    def write(lines: DataFrame, batch_id: int) -> None:
+        t = timed_lines(lines).withColumn("window_start", epoch_to_timestamp(truncate_epoch("timestamp", 3600)))
         write_batch(_partial_sums(t, ["sensor_number", "window_start"], HOURLY_MEASURES), partials_dir, batch_id)
 
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        _once(df, partials_dir, batch_id, lambda fresh: write(fresh, batch_id))
+
     return start(lines.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
@@ -63,13 +78,16 @@ def sliding_location_temperature(lines: DataFrame, placements: DataFrame, partia
     ``placements`` is the static (sensor_number, location_id) table; a sensor
     at two locations counts for both.  Each line falls into window/slide windows.
     """
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        t = df.where(F.col("timestamp").isNotNull()).join(placements, "sensor_number", "inner")
+    def write(lines: DataFrame, batch_id: int) -> None:
+        t = lines.where(F.col("timestamp").isNotNull()).join(placements, "sensor_number", "inner")
         t = t.withColumn("event_time", epoch_to_timestamp("timestamp"))
         t = t.withColumn("w", F.window("event_time", window, slide)).withColumn("window_start", F.col("w.start"))
         write_batch(_partial_sums(t, ["location_id", "window_start"], {"ambient_temperature": "temp"}),
                     partials_dir, batch_id)
 
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        _once(df, partials_dir, batch_id, lambda fresh: write(fresh, batch_id))
+
     return start(lines.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
@@ -84,10 +102,13 @@ SECOND_COUNTS = "sensor_number BIGINT, timestamp BIGINT, lines BIGINT"
 
 def sensor_second_counts(lines: DataFrame, partials_dir: str, checkpoint: str, available_now: bool = True):
     """Maintain per-(sensor, event second) line counts, the input of session detection."""
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        c = timed_lines(df).groupBy("sensor_number", "timestamp").agg(F.count(F.lit(1)).alias("lines"))
+    def write(lines: DataFrame, batch_id: int) -> None:
+        c = timed_lines(lines).groupBy("sensor_number", "timestamp").agg(F.count(F.lit(1)).alias("lines"))
         write_batch(c, partials_dir, batch_id)
 
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        _once(df, partials_dir, batch_id, lambda fresh: write(fresh, batch_id))
+
     return start(lines.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 

@@ -124,3 +124,19 @@ def test_sessions_ignore_arrival_order(spark):
             (epoch + timedelta(seconds=90000), epoch + timedelta(seconds=91799 + 1800), 3),
             (epoch + timedelta(seconds=200000), epoch + timedelta(seconds=201800), 1)]
     assert got == want
+
+
+def test_hourly_averages_skip_a_file_listed_again(spark, work):
+    root = data_dir("sf0.001")
+    days = _split_by_day(spark, landed_readings(spark, root), "written_at", f"{work}/days")
+    src = f"{work}/src"
+    _feed_in(f"{work}/days", src, days)
+    run_to_end(LJ.hourly_sensor_averages(landed_table_stream(spark, src), f"{work}/hourly", f"{work}/ck"))
+    # the same files dropped in again under new names are skipped
+    os.makedirs(f"{work}/again")
+    _feed_in(f"{work}/days", f"{work}/again", days[:2])
+    for f in os.listdir(f"{work}/again"):
+        shutil.copy(f"{work}/again/{f}", f"{src}/again-{f}")
+    run_to_end(LJ.hourly_sensor_averages(landed_table_stream(spark, src), f"{work}/hourly", f"{work}/ck"))
+    assert_same(LJ.hourly_sensor_result(spark, f"{work}/hourly"), duck_over(root),
+                stream_reports.STREAMING_HOURLY_SENSOR_AVERAGES_SQL)
