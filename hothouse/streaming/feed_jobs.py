@@ -85,6 +85,16 @@ def publish_to_bus(feed: DataFrame, checkpoint: str, bus: dict | None = None, bu
     return start(records.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
+def delivered_records(query) -> int:
+    """Records the bus sink accepted, summed over the query's recent progress reports."""
+    total = 0
+    for progress in query.recentProgress:
+        metric = (progress.get("observedMetrics") or {}).get("delivered")
+        if metric is not None:
+            total += metric["records"]
+    return total
+
+
 def rejects_per_hour(feed: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
     """Running count of rejected messages per (arrival hour, reason); the full table is rewritten per batch.
 

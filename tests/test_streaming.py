@@ -140,3 +140,11 @@ def test_hourly_averages_skip_a_file_listed_again(spark, work):
     run_to_end(LJ.hourly_sensor_averages(landed_table_stream(spark, src), f"{work}/hourly", f"{work}/ck"))
     assert_same(LJ.hourly_sensor_result(spark, f"{work}/hourly"), duck_over(root),
                 stream_reports.STREAMING_HOURLY_SENSOR_AVERAGES_SQL)
+
+
+def test_bus_publish_counts_delivered_records(spark, work):
+    root = data_dir("sf0.001")
+    q = run_to_end(FJ.publish_to_bus(feed_stream(spark, root, glob="feed_messages.parquet"), f"{work}/ck",
+                                     bus_dir=f"{work}/bus"))
+    written = spark.read.parquet(f"{work}/bus").count()
+    assert written > 0 and FJ.delivered_records(q) == written
