@@ -26,6 +26,7 @@ def loaded_fact(spark: SparkSession, root: str, crm_columns: tuple[str, ...] = (
 
 
 def metrics_by_device(spark: SparkSession, root: str) -> DataFrame:
+    """Reading count, mean measures and first and last reading per sensor over the loaded fact."""
     return M.metrics_by_device(loaded_fact(spark, root))
 
 
@@ -36,6 +37,7 @@ FROM fact GROUP BY sensor_number"""
 
 
 def metrics_by_customer_location(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor count, reading count and mean measures per (customer, location) over the loaded fact."""
     return M.metrics_by_customer_location(loaded_fact(spark, root))
 
 
@@ -46,6 +48,7 @@ FROM fact GROUP BY customer_id, location_id"""
 
 
 def metrics_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Reading count, sensor count and mean measures per UTC hour over the loaded fact."""
     return M.metrics_by_period(loaded_fact(spark, root))
 
 
@@ -56,6 +59,7 @@ FROM fact GROUP BY 1"""
 
 
 def daily_averages_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors, readings and mean measures per customer and UTC day over the loaded fact."""
     return M.daily_metrics(loaded_fact(spark, root), "customer_id")
 
 
@@ -66,6 +70,7 @@ FROM fact GROUP BY 1, 2"""
 
 
 def daily_averages_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors, readings and mean measures per greenhouse location and UTC day over the loaded fact."""
     return M.daily_metrics(loaded_fact(spark, root), "location_id")
 
 
@@ -76,6 +81,7 @@ FROM fact GROUP BY 1, 2"""
 
 
 def hourly_profile_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """A typical day per location: readings and mean measures by UTC hour of day."""
     return M.hourly_profile(loaded_fact(spark, root), "location_id")
 
 
@@ -86,6 +92,7 @@ FROM fact GROUP BY 1, 2"""
 
 
 def weekday_profile_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and mean measures per customer and weekday (Sunday = 0)."""
     return M.weekday_profile(loaded_fact(spark, root), "customer_id")
 
 
@@ -96,6 +103,7 @@ FROM fact GROUP BY 1, 2"""
 
 
 def monthly_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, customers and mean temperature per normalised customer state and month."""
     return M.monthly_state_summary(loaded_fact(spark, root, ("state",)))
 
 
@@ -107,6 +115,7 @@ FROM fact GROUP BY 1, 2, 3"""
 
 
 def sensor_day_placement(spark: SparkSession, root: str) -> DataFrame:
+    """Where each sensor stood on each UTC day, from the loaded fact."""
     return placement_of(loaded_fact(spark, root))
 
 

@@ -13,6 +13,7 @@ CONTENT = 'reading_id, sensor_number, "timestamp", ambient_temperature, humidity
 
 
 def file_landing_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: lines, repeated lines, sensors and event-time span."""
     return D.file_landing_stats(landed_readings(spark, root))
 
 
@@ -26,6 +27,7 @@ FROM per_line GROUP BY file_path"""
 
 
 def ingest_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Files, lines and sensors landed per UTC hour of write time."""
     return D.ingest_volume_hourly(landed_readings(spark, root))
 
 
@@ -36,6 +38,7 @@ FROM landed_readings GROUP BY 1"""
 
 
 def late_readings_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC write date: lines, lines without time, late and early lines, largest lateness."""
     return D.late_readings_daily(landed_readings(spark, root))
 
 
@@ -49,6 +52,7 @@ FROM t GROUP BY 1"""
 
 
 def duplicate_reading_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Reading lines occurring more than once, with copies and files holding them."""
     return D.duplicate_lines(landed_readings(spark, root))
 
 
@@ -57,6 +61,7 @@ FROM landed_readings GROUP BY ALL HAVING count(*) > 1"""
 
 
 def reading_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Reading ids carried by different readings, with line and sensor counts."""
     return D.reading_id_collisions(landed_readings(spark, root))
 
 
@@ -67,6 +72,7 @@ FROM r GROUP BY reading_id HAVING count(*) >= 2"""
 
 
 def out_of_range_readings(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (line, measure) outside its physical limits."""
     return D.out_of_range_readings(landed_readings(spark, root))
 
 
@@ -83,6 +89,7 @@ SELECT file_path, reading_id, sensor_number, "timestamp", measure, value FROM l
 
 
 def unparseable_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Non-numeric measure texts by column and exact spelling, with lines and sensors."""
     return D.unparseable_measures(landed_readings(spark, root))
 
 
@@ -96,6 +103,7 @@ GROUP BY 1, 2"""
 
 
 def unmatched_readings_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines counted by why they do or do not reach the fact."""
     return D.unmatched_readings_summary(landed_readings(spark, root), sensor_report(spark, root),
                                         crm_customers(spark, root))
 
@@ -117,6 +125,7 @@ SELECT reason, count(*) AS line_count, count(DISTINCT sensor_number) AS sensor_c
 
 
 def silent_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """Report sensors that never sent a landed line."""
     return D.silent_sensors(sensor_report(spark, root), landed_readings(spark, root))
 
 
@@ -128,6 +137,7 @@ GROUP BY 1"""
 
 
 def unknown_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors sending lines but listed in no report line, with volume and time span."""
     return D.unknown_sensor_readings(landed_readings(spark, root), sensor_report(spark, root))
 
 
@@ -140,6 +150,7 @@ GROUP BY 1"""
 
 
 def sensors_missing_humidity(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors whose humidity channel never gives a usable value."""
     return D.sensors_missing_humidity(landed_readings(spark, root))
 
 
@@ -149,6 +160,7 @@ HAVING NOT bool_or(coalesce(regexp_full_match(trim(humidity), '[+-]?[0-9]+(\\.[0
 
 
 def report_customers_missing_from_crm(spark: SparkSession, root: str) -> DataFrame:
+    """Report customer ids that no CRM file holds."""
     return D.report_customers_missing_from_crm(sensor_report(spark, root), crm_customers(spark, root))
 
 
@@ -160,6 +172,7 @@ GROUP BY 1"""
 
 
 def crm_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids held by several CRM files, with their company names."""
     return D.crm_duplicate_customers(crm_customers(spark, root))
 
 
@@ -169,6 +182,7 @@ FROM crm_customers GROUP BY 1 HAVING count(*) > 1"""
 
 
 def customer_sensor_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per CRM customer: sensors sold, locations equipped, sensors reporting."""
     return D.customer_sensor_inventory(crm_customers(spark, root), sensor_report(spark, root),
                                        landed_readings(spark, root))
 
@@ -185,6 +199,7 @@ FROM (SELECT DISTINCT customer_id FROM crm_customers) c LEFT JOIN per p ON c.cus
 
 
 def heavy_hitter_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors sending at least one percent of all lines, with their share."""
     return D.heavy_hitters(landed_readings(spark, root))
 
 
@@ -194,9 +209,11 @@ SELECT sensor_number, n / (SELECT sum(n) FROM c) AS share FROM c WHERE n / (SELE
 
 
 def approx_active_sensors_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct reporting sensors per UTC day, with exact line counts."""
     return D.approx_active_sensors_daily(landed_readings(spark, root))
 
 
 def approx_temperature_quantiles_location_day(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile temperature per location and UTC day."""
     return D.approx_temperature_quantiles(landed_readings(spark, root),
                                           sensor_placements(sensor_report(spark, root)))

@@ -16,6 +16,7 @@ TIMED_TEMPS_CTE = f"""t AS (
 
 
 def sensor_daily_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Daily minimum and maximum temperature per sensor, and when the maximum first occurred."""
     return S.daily_extremes(landed_readings(spark, root))
 
 
@@ -30,6 +31,7 @@ GROUP BY 1, 2, 3, 4, 5"""
 
 
 def sensor_daily_median_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Exact daily median temperature per sensor."""
     return S.daily_median_temperature(landed_readings(spark, root))
 
 
@@ -39,6 +41,7 @@ FROM t WHERE temp IS NOT NULL GROUP BY 1, 2"""
 
 
 def sensor_anomaly_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Lines more than four population deviations from their sensor's daily mean temperature."""
     return S.anomaly_readings(landed_readings(spark, root))
 
 
@@ -53,6 +56,7 @@ WHERE t.temp IS NOT NULL AND s.n >= 10 AND s.day_std > 0 AND abs(t.temp - s.day_
 
 
 def sensor_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Hours with data, lines and distinct seconds per sensor and UTC day."""
     return S.coverage(landed_readings(spark, root))
 
 
@@ -63,6 +67,7 @@ FROM t GROUP BY 1, 2"""
 
 
 def sensor_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Per sensor: lines, first and last reading, active days."""
     return S.lifecycle(landed_readings(spark, root))
 
 
@@ -74,6 +79,7 @@ FROM landed_readings WHERE sensor_number IS NOT NULL GROUP BY 1"""
 
 
 def rolling_24h_sensor_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 24-hour mean temperature per sensor at each second it reported."""
     return S.rolling_temperature(landed_readings(spark, root))
 
 
@@ -90,6 +96,7 @@ FROM w"""
 
 
 def sensor_reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Silences longer than an hour between consecutive readings of a sensor."""
     return S.reading_gaps(landed_readings(spark, root))
 
 
@@ -116,6 +123,7 @@ FROM q GROUP BY sensor_number, sid"""
 
 
 def top_hot_sensors_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The five sensors with the highest daily mean temperature on each day."""
     return S.top_by_day(daily_averages(landed_readings(spark, root)))
 
 
@@ -127,6 +135,7 @@ SELECT reading_date, CAST(rank AS INTEGER) AS rank, sensor_number, avg_temp FROM
 
 
 def sensor_peer_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """Each sensor's daily mean temperature against the median of its location's sensors."""
     daily = daily_averages(landed_readings(spark, root))
     return S.peer_deviation(daily, S.sensor_placements(sensor_report(spark, root)))
 
@@ -144,6 +153,7 @@ FROM m JOIN med ON m.location_id = med.location_id AND m.reading_date = med.read
 
 
 def sensor_temperature_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares drift of each sensor's daily mean temperature, per day."""
     return S.temperature_trend(daily_averages(landed_readings(spark, root)))
 
 

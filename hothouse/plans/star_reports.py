@@ -102,6 +102,7 @@ FROM landed_readings"""
 
 
 def time_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The time dimension: each distinct fact second with its calendar parts."""
     return star.time_dimension(loaded_fact(spark, root))
 
 
@@ -125,6 +126,7 @@ WHERE load = (SELECT min(load) FROM l l2 WHERE l2.sensor_number = l.sensor_numbe
 
 
 def customers_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension loaded once from the CRM files, strings cut to 256 bytes."""
     return star.customers_dimension(crm_customers(spark, root))
 
 
@@ -187,6 +189,7 @@ SELECT table_name, column_name, kind, violations FROM v WHERE violations > 0"""
 
 
 def sensor_report_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Sensors renamed or moved between the first and the later report edition."""
     return DM.report_changes(sensor_report(spark, root), FIRST_EDITION, LATER_EDITION)
 
 

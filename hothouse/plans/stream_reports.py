@@ -32,6 +32,7 @@ def _landed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_feed_to_hourly_files(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed, quarantine bad messages and land enriched lines in hourly folders."""
     work = new_work_dir(spark, "enrich")
     run_to_end(FJ.enrich_to_hourly_files(_feed(spark, root), f"{work}/landing", f"{work}/lines",
                                          f"{work}/quarantine", f"{work}/checkpoint"))
@@ -39,12 +40,14 @@ def enrich_feed_to_hourly_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_enriched_to_bus(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed and publish each enriched message as a keyed UTF-8 record."""
     work = new_work_dir(spark, "bus")
     run_to_end(FJ.publish_to_bus(_feed(spark, root), f"{work}/checkpoint", bus_dir=f"{work}/bus"))
     return spark.read.parquet(f"{work}/bus").select("msg_seq", "key", "value")
 
 
 def streaming_rejects_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Running count of rejected feed messages per arrival hour and reason."""
     work = new_work_dir(spark, "rejects")
     run_to_end(FJ.rejects_per_hour(_feed(spark, root), f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out").select("received_hour", "reason", "rejected")
@@ -62,6 +65,7 @@ FROM c WHERE reason IS NOT NULL GROUP BY 1, 2"""
 
 
 def streaming_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed, dropping payloads delivered again within ten minutes."""
     work = new_work_dir(spark, "dedup")
     run_to_end(FJ.dedup_redeliveries(_feed(spark, root), f"{work}/out", f"{work}/checkpoint"))
     return FJ.read_deduplicated(spark, f"{work}/out")
@@ -76,6 +80,7 @@ WHERE prev IS NULL OR epoch_us(received_at) - epoch_us(prev) > 600000000"""
 
 
 def streaming_hourly_sensor_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Event-time hourly means per sensor maintained from streamed lines, late lines included."""
     work = new_work_dir(spark, "hourly")
     run_to_end(LJ.hourly_sensor_averages(_landed(spark, root), f"{work}/partials", f"{work}/checkpoint"))
     return LJ.hourly_sensor_result(spark, f"{work}/partials")
@@ -89,6 +94,7 @@ FROM landed_readings WHERE sensor_number IS NOT NULL AND "timestamp" IS NOT NULL
 
 
 def streaming_location_temperature_sliding(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature per location over one-hour windows sliding every 15 minutes."""
     work = new_work_dir(spark, "sliding")
     placements = sensor_placements(sensor_report(spark, root))
     run_to_end(LJ.sliding_location_temperature(_landed(spark, root), placements, f"{work}/partials",
@@ -107,18 +113,21 @@ FROM w GROUP BY 1, 2"""
 
 
 def streaming_sensor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of continuous reporting per sensor, split at 30 minutes of silence."""
     work = new_work_dir(spark, "sessions")
     run_to_end(LJ.sensor_second_counts(_landed(spark, root), f"{work}/partials", f"{work}/checkpoint"))
     return LJ.sessions_result(spark, f"{work}/partials")
 
 
 def streaming_hourly_averages_with_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly per-sensor means emitted once final; lines later than the watermark are dropped."""
     work = new_work_dir(spark, "watermark")
     run_to_end(LJ.hourly_averages_with_watermark(_landed(spark, root), f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out")
 
 
 def ingest_new_files_once(spark: SparkSession, root: str) -> DataFrame:
+    """Hand each landed file downstream exactly once, across restarts and re-listings."""
     work = new_work_dir(spark, "ingest")
     run_to_end(I.ingest_new_files(_landed(spark, root), f"{work}/ledger", f"{work}/checkpoint"))
     return I.read_ledger(spark, f"{work}/ledger").select("file_path", "written_at", "line_count")
@@ -129,6 +138,7 @@ FROM landed_readings GROUP BY 1"""
 
 
 def incremental_daily_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the daily-average lake exact as landed files stream in batch by batch."""
     work = new_work_dir(spark, "incremental_lake")
     run_to_end(I.incremental_daily_averages(_landed(spark, root), work, f"{work}/checkpoint"))
     return order_daily(L.read_lake(spark, f"{work}/lake"))
@@ -138,6 +148,7 @@ INCREMENTAL_DAILY_AVERAGES_SQL = L.DAILY_AVERAGES_LAKE_SQL
 
 
 def incremental_star_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load landed files into the star schema as they arrive, each file once."""
     work = new_work_dir(spark, "incremental_warehouse")
     run_to_end(I.incremental_star_load(_landed(spark, root), sensor_report(spark, root),
                                        crm_customers(spark, root), work, f"{work}/checkpoint"))
