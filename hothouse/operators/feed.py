@@ -29,8 +29,15 @@ def split_bad_messages(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def rejected_messages(feed: DataFrame) -> DataFrame:
-    _, bad = split_bad_messages(feed)
-    return bad.select("msg_seq", "received_at", "reason", "payload")
+    """Rejected sensor messages with their reason, each payload parsed once.
+
+    A filter on ``reason`` would be pushed below the projection that computes
+    it and parse every payload a second time; filtering the column produced by
+    a one-element ``explode`` keeps the parse in a single projection.
+    """
+    c = classify_messages(sensor_messages(feed))
+    r = c.select("msg_seq", "received_at", "payload", F.explode(F.array("reason")).alias("reason"))
+    return r.where(F.col("reason").isNotNull()).select("msg_seq", "received_at", "reason", "payload")
 
 
 def hour_folder(received_at) -> F.Column:
@@ -66,24 +73,32 @@ def bus_records(feed: DataFrame) -> DataFrame:
 
 
 def probe_message_counts_daily(feed: DataFrame) -> DataFrame:
-    good, _ = split_bad_messages(feed)
-    return (good.select(msg.probe_id("obj").alias("probe"), ts_date("received_at").alias("received_date"))
-            .groupBy("probe", "received_date").agg(F.count(F.lit(1)).alias("message_count")))
+    """Accepted messages per probe and UTC arrival day.
+
+    Acceptance is counted inside the aggregation and empty groups are dropped
+    afterwards, so each payload is parsed once (a filter before the grouping
+    would be pushed into the scan's projection and parse it again).
+    """
+    c = classify_messages(sensor_messages(feed))
+    g = (c.select(msg.probe_id("obj").alias("probe"), ts_date("received_at").alias("received_date"),
+                  F.col("reason").isNull().alias("accepted"))
+         .groupBy("probe", "received_date").agg(F.count_if("accepted").alias("message_count")))
+    return g.where(F.col("message_count") > 0)
 
 
 def arrival_lag_hourly(feed: DataFrame, late_after: int = 60) -> DataFrame:
     """Per arrival hour: count, mean lag, max lag and late count of messages with an integer timestamp."""
     parsed = msg.parse_payload("payload")
-    m = (sensor_messages(feed)
-         .select("received_at", parsed.alias("parsed"))
-         .where(msg.payload_object("parsed").isNotNull())
-         .select("received_at", msg.json_integer("parsed", "$.timestamp").alias("ts"))
-         .where(F.col("ts").isNotNull()))
-    lag = (F.unix_seconds("received_at") - F.col("ts")).alias("lag")
-    return (m.select(ts_hour("received_at").alias("received_hour"), lag)
-            .groupBy("received_hour")
-            .agg(F.count(F.lit(1)).alias("message_count"), F.avg("lag").alias("avg_lag"),
-                 F.max("lag").alias("max_lag"), F.count_if(F.col("lag") > late_after).alias("late_count")))
+    m = sensor_messages(feed).select("received_at", parsed.alias("parsed"))
+    ts = F.when(msg.payload_object("parsed").isNotNull(), msg.json_integer("parsed", "$.timestamp"))
+    lag = (F.unix_seconds("received_at") - ts).alias("lag")
+    # Messages without a usable timestamp have a NULL lag and are left out by the
+    # aggregates; filtering them first would parse every payload twice.
+    g = (m.select(ts_hour("received_at").alias("received_hour"), lag)
+         .groupBy("received_hour")
+         .agg(F.count("lag").alias("message_count"), F.avg("lag").alias("avg_lag"),
+              F.max("lag").alias("max_lag"), F.count_if(F.col("lag") > late_after).alias("late_count")))
+    return g.where(F.col("message_count") > 0)
 
 
 def redeliveries(feed: DataFrame) -> DataFrame:
