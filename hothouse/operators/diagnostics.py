@@ -217,11 +217,10 @@ def approx_temperature_quantiles(readings: DataFrame, placements: DataFrame, acc
     """
     t = (readings.where(F.col("timestamp").isNotNull())
          .select("sensor_number", epoch_to_date("timestamp").alias("reading_date"),
-                 parse_measure("ambient_temperature").alias("temp"))
-         .where(F.col("temp").isNotNull()))
+                 parse_measure("ambient_temperature").alias("temp")))
     j = t.join(placements, "sensor_number", "inner")
     g = j.groupBy("location_id", "reading_date").agg(
-        F.count(F.lit(1)).alias("value_count"),
+        F.count("temp").alias("value_count"),
         F.percentile_approx("temp", [0.1, 0.5, 0.9], accuracy).alias("q"))
-    return g.select("location_id", "reading_date", "value_count", F.col("q")[0].alias("p10"),
+    return g.where(F.col("value_count") > 0).select("location_id", "reading_date", "value_count", F.col("q")[0].alias("p10"),
                     F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"))

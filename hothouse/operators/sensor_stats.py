@@ -33,12 +33,14 @@ def daily_extremes(readings: DataFrame) -> DataFrame:
     """
     t = (timed_lines(readings)
          .select("sensor_number", "timestamp", epoch_to_date("timestamp").alias("reading_date"),
-                 parse_measure("ambient_temperature").alias("temp"))
-         .where(F.col("temp").isNotNull()))
+                 parse_measure("ambient_temperature").alias("temp")))
+    # NULL temperatures sort below every value inside the struct and are ignored by
+    # min(); days without any temperature are dropped after the aggregation, so the
+    # measure is parsed once (a filter before it would be pushed into the scan).
     g = t.groupBy("sensor_number", "reading_date").agg(
-        F.min("temp").alias("min_temp"),
+        F.count("temp").alias("n"), F.min("temp").alias("min_temp"),
         F.max(F.struct(F.col("temp"), (-F.col("timestamp")).alias("neg_ts"))).alias("mx"))
-    return g.select("sensor_number", "reading_date", "min_temp", F.col("mx.temp").alias("max_temp"),
+    return g.where(F.col("n") > 0).select("sensor_number", "reading_date", "min_temp", F.col("mx.temp").alias("max_temp"),
                     (F.col("mx.temp") - F.col("min_temp")).alias("temp_range"),
                     epoch_to_timestamp(-F.col("mx.neg_ts")).alias("max_temp_at"))
 
@@ -51,10 +53,10 @@ def daily_median_temperature(readings: DataFrame) -> DataFrame:
     """
     t = (timed_lines(readings)
          .select("sensor_number", epoch_to_date("timestamp").alias("reading_date"),
-                 parse_measure("ambient_temperature").alias("temp"))
-         .where(F.col("temp").isNotNull()))
-    return t.groupBy("sensor_number", "reading_date").agg(
+                 parse_measure("ambient_temperature").alias("temp")))
+    g = t.groupBy("sensor_number", "reading_date").agg(
         F.count("temp").alias("value_count"), F.median("temp").alias("median_temp"))
+    return g.where(F.col("value_count") > 0)
 
 
 def anomaly_readings(readings: DataFrame, z_limit: float = 4.0, min_count: int = 10) -> DataFrame:
@@ -66,8 +68,8 @@ def anomaly_readings(readings: DataFrame, z_limit: float = 4.0, min_count: int =
     t = (timed_lines(readings)
          .select("sensor_number", "timestamp", "reading_id", "file_path",
                  epoch_to_date("timestamp").alias("reading_date"),
-                 parse_measure("ambient_temperature").alias("temp"))
-         .where(F.col("temp").isNotNull()))
+                 parse_measure("ambient_temperature").alias("temp")))
+    # Aggregates skip NULL temperatures and the final comparison is NULL for them.
     stats = (t.groupBy("sensor_number", "reading_date")
              .agg(F.count("temp").alias("n"), exact_mean(as_decimal("temp")).alias("day_mean"),
                   F.stddev_pop("temp").alias("day_std"))
