@@ -111,3 +111,20 @@ def test_lake_table_round_trip_with_null_sensor(spark, work):
     assert "sensor_no_part=1" in os.listdir(f"{work}/lake")
     files = [f for f in os.listdir(f"{work}/lake/sensor_no_part=1") if f.endswith(".parquet")]
     assert "sensor_number" in spark.read.parquet(f"{work}/lake/sensor_no_part=1/{files[0]}").columns
+
+
+def test_tables_bucketed_on_the_join_key_join_without_a_shuffle(spark, work):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS wh_j LOCATION '{work}/dbj'")
+    facts = spark.range(1000).select((F.col("id") % 50).alias("sensor_number"), F.col("id").alias("v"))
+    dims = spark.range(50).select(F.col("id").alias("sensor_number"), F.col("id").cast("string").alias("name"))
+    C.append_clustered(facts, "wh_j.f", "sensor_number", ("sensor_number",), buckets=8)
+    C.append_clustered(dims, "wh_j.d", "sensor_number", ("sensor_number",), buckets=8)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        j = spark.table("wh_j.f").join(spark.table("wh_j.d"), "sensor_number")
+        plan = j._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert j.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
