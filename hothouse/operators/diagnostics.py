@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hothouse.functions.measures import MEASURE_COLUMNS, is_plain_decimal, parse_measure
+from hothouse.operators.filters import where_computed
 from hothouse.functions.timecols import epoch_to_date, epoch_to_timestamp, ts_date, ts_hour
 
 LINE_CONTENT = ("reading_id", "sensor_number", "timestamp", "ambient_temperature", "humidity", "photosensor")
@@ -89,8 +90,10 @@ def out_of_range_readings(readings: DataFrame, limits: dict = MEASURE_LIMITS) ->
     for m, (a, b) in limits.items():
         low = F.when(lo == m, F.lit(a)).otherwise(low)
         high = F.when(lo == m, F.lit(b)).otherwise(high)
-    return (v.where((F.col("value") < low) | (F.col("value") > high))
-            .select("file_path", "reading_id", "sensor_number", "timestamp", "measure", "value"))
+    v = v.select("file_path", "reading_id", "sensor_number", "timestamp", "measure", "value",
+                 low.alias("low"), high.alias("high"))
+    out = where_computed(v, (F.col("value") < F.col("low")) | (F.col("value") > F.col("high")))
+    return out.select("file_path", "reading_id", "sensor_number", "timestamp", "measure", "value")
 
 
 def unparseable_measures(readings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hothouse.functions import messages as msg
+from hothouse.operators.filters import where_computed
 from hothouse.functions.timecols import epoch_to_timestamp, ts_date, ts_hour
 
 
@@ -29,15 +30,9 @@ def split_bad_messages(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def rejected_messages(feed: DataFrame) -> DataFrame:
-    """Rejected sensor messages with their reason, each payload parsed once.
-
-    A filter on ``reason`` would be pushed below the projection that computes
-    it and parse every payload a second time; filtering the column produced by
-    a one-element ``explode`` keeps the parse in a single projection.
-    """
-    c = classify_messages(sensor_messages(feed))
-    r = c.select("msg_seq", "received_at", "payload", F.explode(F.array("reason")).alias("reason"))
-    return r.where(F.col("reason").isNotNull()).select("msg_seq", "received_at", "reason", "payload")
+    """Rejected sensor messages with their reason, each payload parsed once."""
+    c = classify_messages(sensor_messages(feed)).select("msg_seq", "received_at", "reason", "payload")
+    return where_computed(c, F.col("reason").isNotNull())
 
 
 def hour_folder(received_at) -> F.Column:
