@@ -119,13 +119,20 @@ def sessions_result(spark, partials_dir: str, gap: int = 1800) -> DataFrame:
 
 
 def hourly_averages_with_watermark(lines: DataFrame, out_dir: str, checkpoint: str, delay: str = "2 hours",
-                                   available_now: bool = True):
+                                   max_ahead_seconds: int = 3600, available_now: bool = True):
     """Hourly per-sensor means that are emitted once final; lines later than ``delay`` are dropped.
 
-    The watermark needs a TIMESTAMP, so event time is ``timestamp_seconds``;
-    the emitted window_start is the UTC wall-clock hour as TIMESTAMP_NTZ.
+    The watermark follows the largest event time seen, so a single reading
+    stamped far in the future (a broken clock, an epoch past 2038) would close
+    every current hour and drop all later lines.  Lines whose event time is more
+    than ``max_ahead_seconds`` after their file's write time are therefore kept
+    out of this job.  The watermark needs a TIMESTAMP, so event time is
+    ``timestamp_seconds``; the emitted window_start is the UTC wall-clock hour
+    as TIMESTAMP_NTZ.
     """
-    t = timed_lines(lines).withColumn("event_time", F.timestamp_seconds("timestamp"))
+    t = (timed_lines(lines)
+         .where(F.col("timestamp") <= F.unix_seconds("written_at") + max_ahead_seconds)
+         .withColumn("event_time", F.timestamp_seconds("timestamp")))
     measures = {src: parse_measure_decimal(src) for src in HOURLY_MEASURES}
     agg = (t.select("sensor_number", "event_time", *[v.alias(k) for k, v in measures.items()])
            .withWatermark("event_time", delay)

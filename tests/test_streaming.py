@@ -148,3 +148,29 @@ def test_bus_publish_counts_delivered_records(spark, work):
                                      bus_dir=f"{work}/bus"))
     written = spark.read.parquet(f"{work}/bus").count()
     assert written > 0 and FJ.delivered_records(q) == written
+
+
+def test_watermark_job_ignores_readings_from_the_future(spark, work):
+    # Made-up lines: two hours of readings, then one line stamped in 2038 by a broken clock,
+    # then a line one hour late that the watermark still accepts.
+    t0 = 1746057600  # 2025-05-01 00:00:00 UTC
+    written = datetime(2025, 5, 1, 3, 0, 0)
+    batches = [[("a", 7, t0 + 60, "20.00", None, None, "f1", written),
+                ("b", 7, t0 + 3660, "22.00", None, None, "f1", written),
+                ("c", 7, 2147569270, "99.00", None, None, "f1", written)],
+               [("d", 7, t0 + 3700, "24.00", None, None, "f2", written + timedelta(minutes=5))],
+               [("e", 7, t0 + 4 * 3600, "30.00", None, None, "f3", datetime(2025, 5, 1, 8))]]
+    src = f"{work}/src"
+    os.makedirs(src)
+    from hothouse.schemas import LANDED_READINGS
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, LANDED_READINGS).coalesce(1).write.parquet(f"{work}/b{i}")
+        for f in os.listdir(f"{work}/b{i}"):
+            if f.endswith(".parquet"):
+                shutil.copy(f"{work}/b{i}/{f}", f"{src}/{i}-{f}")
+        run_to_end(LJ.hourly_averages_with_watermark(landed_table_stream(spark, src), f"{work}/out", f"{work}/ck",
+                                                     delay="2 hours"))
+    got = {r["window_start"].hour: (r["line_count"], r["avg_temp"]) for r in spark.read.parquet(f"{work}/out").collect()}
+    assert got[0] == (1, 20.0)
+    assert got[1] == (2, 23.0)  # the late line d still counted
+    assert all(v[1] != 99.0 for v in got.values())
