@@ -32,6 +32,31 @@ def build_session(master: str = "local[*]", app: str = "hothouse", shuffle_parti
     return builder.getOrCreate()
 
 
+def scale_conf(total_cores: int, input_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> dict:
+    """Session settings sized for a cluster with ``total_cores`` task slots reading ``input_bytes``.
+
+    * Shuffle partitions: enough for about one ``partition_bytes`` partition per
+      shuffle of the whole input, and at least three waves of tasks; adaptive
+      execution coalesces them when a stage turns out small.
+    * Scan splits of ``partition_bytes`` keep each task's input bounded.
+    * Skew splitting: a shuffle partition five times the median and above
+      256 MB is split (the hot sensor's partition in a sort-merge join).
+    * Broadcast only sides measured under 64 MB at run time.
+    """
+    shuffle = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or ``setCheckpointDir``).
 
