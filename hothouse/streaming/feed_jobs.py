@@ -126,22 +126,27 @@ def _state_versions(spark, state_dir: str) -> list[int]:
 def drop_redeliveries(batch: DataFrame, state: DataFrame, window_seconds: int = 600) -> tuple[DataFrame, DataFrame]:
     """One micro-batch of redelivery removal; returns (kept rows, new state).
 
-    Within the batch each row looks at the previous delivery of its payload
-    (a window per payload, whose groups are a payload's few deliveries); the
-    first delivery in the batch looks at the state, which holds the latest
-    delivery time of every payload seen within the last ``window_seconds`` of
-    arrival time.  A row is dropped when that previous delivery is at most
-    ``window_seconds`` earlier.
+    A row is dropped when the previous delivery of the same payload is at most
+    ``window_seconds`` earlier.  Deliveries are bucketed into ``window_seconds``
+    slices of arrival time: within a (payload, slice) window the previous
+    delivery is the row before; for the first row of a slice it is the latest
+    delivery of the slice before (anything older is more than the window away)
+    or, across micro-batches, the state's latest delivery.  No task ever holds
+    more than one slice of one payload, however often a payload repeats.
     """
-    w = Window.partitionBy("payload").orderBy("msg_seq")
-    b = batch.withColumn("prev", F.lag("received_at").over(w))
-    b = b.join(state.withColumnRenamed("last_seen", "state_seen"), "payload", "left")
-    prev = F.coalesce("prev", "state_seen")
-    gap = F.unix_micros("received_at") - F.unix_micros(prev)
-    kept = b.where(prev.isNull() | (gap > window_seconds * 1_000_000)).select("msg_seq", "received_at", "payload")
+    width = window_seconds * 1_000_000
+    b = (batch.withColumn("us", F.unix_micros("received_at"))
+         .withColumn("slice", F.floor(F.col("us") / width)))
+    b = b.withColumn("prev_in_slice", F.lag("us").over(Window.partitionBy("payload", "slice").orderBy("msg_seq")))
+    slice_last = (b.groupBy("payload", "slice").agg(F.max("us").alias("prev_slice_us"))
+                  .withColumn("slice", F.col("slice") + 1))
+    b = b.join(slice_last, ["payload", "slice"], "left")
+    b = b.join(state.select("payload", F.unix_micros("last_seen").alias("state_us")), "payload", "left")
+    prev = F.coalesce(F.col("prev_in_slice"), F.greatest("prev_slice_us", "state_us"))
+    kept = b.where(prev.isNull() | ((F.col("us") - prev) > width)).select("msg_seq", "received_at", "payload")
     latest = batch.groupBy("payload").agg(F.max("received_at").alias("last_seen"))
     merged = state.unionByName(latest).groupBy("payload").agg(F.max("last_seen").alias("last_seen"))
-    horizon = batch.select(F.max(F.unix_micros("received_at")) - window_seconds * 1_000_000).scalar()
+    horizon = batch.select(F.max(F.unix_micros("received_at")) - width).scalar()
     new_state = merged.where(F.unix_micros("last_seen") >= horizon)
     return kept, new_state
 
