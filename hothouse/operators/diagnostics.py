@@ -25,9 +25,10 @@ MEASURE_LIMITS = {"ambient_temperature": (-20.0, 60.0), "humidity": (0.0, 100.0)
 
 def file_landing_stats(readings: DataFrame) -> DataFrame:
     """Per landed file: lines, repeated lines, sensors and event-time span."""
-    # One shuffle by file: both groupings below are clustered by file_path, and a
-    # file holds at most a few thousand lines.
-    per_line = readings.repartition("file_path").groupBy("file_path", *LINE_CONTENT).agg(
+    # Two aggregations rather than one shuffle by file: a single file (or a burst of
+    # copies) may hold a large share of all lines, and grouping by the full line
+    # first spreads it over tasks and combines copies map-side.
+    per_line = readings.groupBy("file_path", *LINE_CONTENT).agg(
         F.count(F.lit(1)).alias("copies"), F.max("written_at").alias("written_at"))
     g = per_line.groupBy("file_path").agg(
         F.max("written_at").alias("written_at"), F.sum("copies").alias("line_count"),
@@ -65,8 +66,9 @@ def duplicate_lines(readings: DataFrame) -> DataFrame:
 
 def reading_id_collisions(readings: DataFrame) -> DataFrame:
     """Reading ids carried by at least two different readings."""
-    per_reading = (readings.select("reading_id", *READING_CONTENT).repartition("reading_id")
-                   .groupBy("reading_id", *READING_CONTENT).agg(F.count(F.lit(1)).alias("lines")))
+    # Grouping by the whole reading first spreads a heavily reused id over tasks;
+    # the second aggregation then combines partially before its shuffle.
+    per_reading = readings.groupBy("reading_id", *READING_CONTENT).agg(F.count(F.lit(1)).alias("lines"))
     return (per_reading.groupBy("reading_id")
             .agg(F.count(F.lit(1)).alias("distinct_readings"), F.sum("lines").alias("line_count"),
                  F.count_distinct("sensor_number").alias("sensor_count"))
