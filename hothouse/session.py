@@ -85,3 +85,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/hothouse/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Remove a catalog entry that points at external files; the files stay.
+
+    A managed table of the same name would take its data with it, so that case
+    raises instead of dropping.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
+        raise RuntimeError(f"{name} is a {kind} table; refusing to drop it")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")

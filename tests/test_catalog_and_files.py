@@ -128,3 +128,11 @@ def test_tables_bucketed_on_the_join_key_join_without_a_shuffle(spark, work):
         assert j.count() == 1000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_registering_refuses_to_replace_a_managed_table(spark, work):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS wh_m LOCATION '{work}/dbm'")
+    spark.range(3).write.saveAsTable("wh_m.sensor_avg")
+    with pytest.raises(RuntimeError):
+        L.register_lake_table(spark, f"{work}/lake", "wh_m.sensor_avg")
+    assert spark.table("wh_m.sensor_avg").count() == 3
