@@ -6,8 +6,8 @@ after trimming blanks, it is a plain decimal numeral: optional sign, digits,
 optional fraction.  Everything else parses to NULL in the lenient load and fails
 the whole load in the strict one.
 
-Means are computed from exact decimal sums so that the result does not depend
-on the order in which partial sums are merged across tasks.
+Means are computed from exact sums (whole numbers of 1/10,000 units) so that
+the result does not depend on the order in which partial sums are merged.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 # An optional sign, one or more digits, and an optional fraction of one or more digits.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-# Sensors report at most four decimals (humidity); sums are kept at this scale.
-MEASURE_DECIMAL = "decimal(18,4)"
+# Sensors report at most four decimals (humidity).  Exact sums are kept as whole
+# numbers of 1/10,000 units in BIGINT, which adds up faster than DECIMAL and merges
+# exactly across tasks and batches.
+MEASURE_SCALE = 10000
 
 MEASURE_COLUMNS = ("ambient_temperature", "humidity", "photosensor")
 
@@ -47,26 +49,30 @@ def parse_measure_strict(c) -> Column:
             .otherwise(F.raise_error(F.concat(F.lit("unparseable measure: "), t)).cast("double")))
 
 
-def parse_measure_decimal(c) -> Column:
-    """Lenient parse to the exact decimal used for sums."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(MEASURE_DECIMAL))
+def as_units(c) -> Column:
+    """A DOUBLE measure as a whole number of 1/MEASURE_SCALE units (exact for four decimals)."""
+    return F.round(_col(c) * MEASURE_SCALE).try_cast("bigint")
+
+
+def parse_measure_units(c) -> Column:
+    """Lenient parse of a measure text straight to 1/MEASURE_SCALE units."""
+    return as_units(parse_measure(c))
 
 
-def as_decimal(c) -> Column:
-    """A DOUBLE measure as the exact decimal used for sums."""
-    return _col(c).cast(MEASURE_DECIMAL)
+def units_to_double(total) -> Column:
+    """A sum of units as DOUBLE, rounded once from the exact decimal value."""
+    return (_col(total).cast("decimal(38,0)") / F.lit(MEASURE_SCALE)).cast("double")
 
 
-def exact_mean(dec) -> Column:
-    """Mean of the non-NULL values of a decimal column; NULL when there are none."""
-    d = _col(dec)
-    return F.try_divide(F.sum(d).cast("double"), F.count(d))
+def exact_mean(units) -> Column:
+    """Mean of the non-NULL values of a units column; NULL when there are none."""
+    u = _col(units)
+    return F.try_divide(units_to_double(F.sum(u)), F.count(u))
 
 
 def mean_from_parts(sum_col, count_col) -> Column:
-    """Mean from a stored decimal sum and non-NULL count (for merged partial results)."""
-    return F.try_divide(_col(sum_col).cast("double"), _col(count_col))
+    """Mean from a stored sum of units and non-NULL count (for merged partial results)."""
+    return F.try_divide(units_to_double(sum_col), _col(count_col))
 
 
 def truncate_utf8(c, max_bytes: int = 256) -> Column:

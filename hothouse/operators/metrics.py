@@ -2,7 +2,7 @@
 
 Every metric is a single hash aggregation with map-side partial aggregation, so
 a hot sensor or customer is pre-combined in each task before the shuffle.
-Means are exact (decimal sums over non-NULL values, NULL when there are none).
+Means are exact (sums of whole 1/10,000 units over non-NULL values, NULL when there are none).
 Distinct sensor counts are planned by Catalyst as an expand plus two-level
 aggregation, which also combines partially.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hothouse.functions.measures import as_decimal, exact_mean
+from hothouse.functions.measures import as_units, exact_mean
 from hothouse.functions.timecols import (
     SECONDS_PER_HOUR, epoch_hour_of_day, epoch_to_date, epoch_to_timestamp, truncate_epoch,
 )
@@ -22,7 +22,7 @@ FACT_MEASURES = (("ambient_temperature", "avg_temp"), ("humidity", "avg_humidity
 
 
 def fact_means(measures=FACT_MEASURES) -> list[Column]:
-    return [exact_mean(as_decimal(c)).alias(name) for c, name in measures]
+    return [exact_mean(as_units(c)).alias(name) for c, name in measures]
 
 
 def reading_count() -> Column:
@@ -80,4 +80,4 @@ def monthly_state_summary(fact_with_state: DataFrame, state_col: str = "crm_stat
                                    "customer_id", "ambient_temperature")
             .groupBy("state", "year", "month")
             .agg(reading_count(), F.count_distinct("customer_id").alias("customer_count"),
-                 exact_mean(as_decimal("ambient_temperature")).alias("avg_temp")))
+                 exact_mean(as_units("ambient_temperature")).alias("avg_temp")))

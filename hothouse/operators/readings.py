@@ -2,7 +2,7 @@
 
 The daily averages are the flagship result: for every (sensor_number,
 reading_date) the mean temperature, humidity and light level.  They are computed
-as exact decimal sums and non-NULL counts so that partial results from
+as exact sums (whole 1/10,000 units) and non-NULL counts so that partial results from
 different tasks, batches or runs merge into the same answer as one pass.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hothouse.functions.measures import (
-    MEASURE_COLUMNS, mean_from_parts, parse_measure, parse_measure_decimal, parse_measure_strict,
+    MEASURE_COLUMNS, mean_from_parts, parse_measure, parse_measure_strict, parse_measure_units,
     truncate_utf8,
 )
 from hothouse.functions.timecols import epoch_to_date
@@ -40,7 +40,7 @@ def staging_events(readings: DataFrame, strict: bool = False, max_bytes: int = 2
 
 
 def daily_partials(readings: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Decimal sums and non-NULL counts per (sensor_number, reading_date[, extra_keys]).
+    """Exact sums (in 1/10,000 units) and non-NULL counts per (sensor_number, reading_date[, extra_keys]).
 
     Lines with NULL sensor_number or timestamp form groups with NULL keys.  The
     aggregation is partial-then-final, so a hot sensor is combined map-side
@@ -48,7 +48,7 @@ def daily_partials(readings: DataFrame, extra_keys: tuple[str, ...] = ()) -> Dat
     """
     cols = [F.col("sensor_number"), epoch_to_date("timestamp").alias("reading_date"),
             *[F.col(k) for k in extra_keys]]
-    cols += [parse_measure_decimal(m).alias(PART_NAMES[m]) for m in MEASURE_COLUMNS]
+    cols += [parse_measure_units(m).alias(PART_NAMES[m]) for m in MEASURE_COLUMNS]
     aggs = []
     for m in MEASURE_COLUMNS:
         p = PART_NAMES[m]

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hothouse.functions.measures import as_decimal, exact_mean, parse_measure, parse_measure_decimal
+from hothouse.functions.measures import as_units, exact_mean, mean_from_parts, parse_measure, parse_measure_units
 from hothouse.functions.timecols import (
     SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_day, epoch_hour_of_day, epoch_to_date, epoch_to_timestamp,
 )
@@ -71,7 +71,7 @@ def anomaly_readings(readings: DataFrame, z_limit: float = 4.0, min_count: int =
                  parse_measure("ambient_temperature").alias("temp")))
     # Aggregates skip NULL temperatures and the final comparison is NULL for them.
     stats = (t.groupBy("sensor_number", "reading_date")
-             .agg(F.count("temp").alias("n"), exact_mean(as_decimal("temp")).alias("day_mean"),
+             .agg(F.count("temp").alias("n"), exact_mean(as_units("temp")).alias("day_mean"),
                   F.stddev_pop("temp").alias("day_std"))
              .where((F.col("n") >= min_count) & (F.col("day_std") > 0)))
     j = t.join(stats, ["sensor_number", "reading_date"], "inner")
@@ -107,7 +107,7 @@ def event_seconds(readings: DataFrame, with_temp: bool = False) -> DataFrame:
     cols = [F.col("sensor_number"), F.col("timestamp")]
     aggs = [F.count(F.lit(1)).alias("lines")]
     if with_temp:
-        cols.append(parse_measure_decimal("ambient_temperature").alias("temp"))
+        cols.append(parse_measure_units("ambient_temperature").alias("temp"))
         aggs += [F.sum("temp").alias("temp_sum"), F.count("temp").alias("temp_n")]
     return (timed_lines(readings).select(*cols).groupBy("sensor_number", "timestamp").agg(*aggs)
             .withColumn("day", epoch_day("timestamp")))
@@ -141,7 +141,7 @@ def rolling_temperature(readings: DataFrame, seconds: int = SECONDS_PER_DAY) ->
                     .alias("window_sum"))
     return r.where("own").select(
         "sensor_number", "timestamp", "window_count",
-        F.try_divide(F.col("window_sum").cast("double"), F.col("window_count")).alias("rolling_avg_temp"))
+        mean_from_parts("window_sum", "window_count").alias("rolling_avg_temp"))
 
 
 def seconds_from_counts(counts: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hothouse.functions.measures import mean_from_parts
+
 
 def start(writer, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start a query with a checkpoint: drain what is available now, or run on a processing-time trigger."""
@@ -50,5 +52,4 @@ def merged_means(partials: DataFrame, keys: list[str], measures: list[str], coun
     for m in measures:
         aggs += [F.sum(f"sum_{m}").alias(f"sum_{m}"), F.sum(f"n_{m}").alias(f"n_{m}")]
     g = partials.groupBy(*keys).agg(*aggs)
-    return g.select(*keys, count_col, *[F.try_divide(F.col(f"sum_{m}").cast("double"), F.col(f"n_{m}"))
-                                        .alias(f"avg_{m}") for m in measures])
+    return g.select(*keys, count_col, *[mean_from_parts(f"sum_{m}", f"n_{m}").alias(f"avg_{m}") for m in measures])

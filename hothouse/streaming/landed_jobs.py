@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hothouse.functions.measures import parse_measure_decimal
+from hothouse.functions.measures import exact_mean, parse_measure_units
 from hothouse.functions.timecols import epoch_to_timestamp, truncate_epoch
 from hothouse.operators.sensor_stats import seconds_from_counts, sessions_from_seconds, timed_lines
 from hothouse.streaming.common import merged_means, read_batches, start, write_batch
@@ -27,13 +27,13 @@ from hothouse.streaming.ledger import file_summary, read_ledger, record_files, u
 
 HOURLY_MEASURES = {"ambient_temperature": "temp", "humidity": "humidity", "photosensor": "light_level"}
 HOURLY_PARTIALS = ("sensor_number BIGINT, window_start TIMESTAMP_NTZ, line_count BIGINT, "
-                   "sum_temp DECIMAL(28,4), n_temp BIGINT, sum_humidity DECIMAL(28,4), n_humidity BIGINT, "
-                   "sum_light_level DECIMAL(28,4), n_light_level BIGINT")
+                   "sum_temp BIGINT, n_temp BIGINT, sum_humidity BIGINT, n_humidity BIGINT, "
+                   "sum_light_level BIGINT, n_light_level BIGINT")
 
 
 def _partial_sums(df: DataFrame, keys: list[str], measures: dict) -> DataFrame:
-    """Line count and per-measure decimal sums and non-NULL counts per key."""
-    cols = [*keys, *[parse_measure_decimal(src).alias(dst) for src, dst in measures.items()]]
+    """Line count and per-measure exact sums (1/10,000 units) and non-NULL counts per key."""
+    cols = [*keys, *[parse_measure_units(src).alias(dst) for src, dst in measures.items()]]
     aggs = [F.count(F.lit(1)).alias("line_count")]
     for dst in measures.values():
         aggs += [F.sum(dst).alias(f"sum_{dst}"), F.count(dst).alias(f"n_{dst}")]
@@ -68,7 +68,7 @@ def hourly_sensor_result(spark, partials_dir: str) -> DataFrame:
 
 
 SLIDING_PARTIALS = ("location_id BIGINT, window_start TIMESTAMP_NTZ, line_count BIGINT, "
-                    "sum_temp DECIMAL(28,4), n_temp BIGINT")
+                    "sum_temp BIGINT, n_temp BIGINT")
 
 
 def sliding_location_temperature(lines: DataFrame, placements: DataFrame, partials_dir: str, checkpoint: str,
@@ -133,12 +133,12 @@ def hourly_averages_with_watermark(lines: DataFrame, out_dir: str, checkpoint: s
     t = (timed_lines(lines)
          .where(F.col("timestamp") <= F.unix_seconds("written_at") + max_ahead_seconds)
          .withColumn("event_time", F.timestamp_seconds("timestamp")))
-    measures = {src: parse_measure_decimal(src) for src in HOURLY_MEASURES}
+    measures = {src: parse_measure_units(src) for src in HOURLY_MEASURES}
     agg = (t.select("sensor_number", "event_time", *[v.alias(k) for k, v in measures.items()])
            .withWatermark("event_time", delay)
            .groupBy("sensor_number", F.window("event_time", "1 hour"))
            .agg(F.count(F.lit(1)).alias("line_count"),
-                *[F.try_divide(F.sum(k).cast("double"), F.count(k)).alias(f"avg_{v}")
+                *[exact_mean(k).alias(f"avg_{v}")
                   for k, v in HOURLY_MEASURES.items()]))
     out = agg.select("sensor_number",
                      epoch_to_timestamp(F.unix_seconds(F.col("window.start"))).alias("window_start"),

@@ -15,14 +15,15 @@ from hothouse.operators import feed as FD
 def test_parse_measure_lenient_and_strict(spark):
     texts = ["21.41", " 22.95 ", "-40.00", "+3", "15", "NaN", "abc", "", "n/a", None, "1.", ".5", "1e3", "9" * 30]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
-        "t", M.parse_measure("t").alias("v"), M.parse_measure_decimal("t").alias("d")).collect()
+        "t", M.parse_measure("t").alias("v"), M.parse_measure_units("t").alias("d")).collect()
     got = {r["t"]: r["v"] for r in rows}
     assert got["21.41"] == 21.41 and got[" 22.95 "] == 22.95 and got["-40.00"] == -40.0
     assert got["+3"] == 3.0 and got["15"] == 15.0
     for bad in ("NaN", "abc", "", "n/a", None, "1.", ".5", "1e3"):
         assert got[bad] is None
-    # an over-long numeral is a number as DOUBLE but cannot be summed as a decimal
+    # an over-long numeral is a number as DOUBLE but cannot be summed in whole units
     assert [r["d"] for r in rows if r["t"] == "9" * 30] == [None]
+    assert {r["t"]: r["d"] for r in rows}["21.41"] == 214100
     with pytest.raises(Exception):
         spark.createDataFrame([("abc",)], "t string").select(M.parse_measure_strict("t")).collect()
     ok = spark.createDataFrame([(None,), ("1.5",)], "t string").select(M.parse_measure_strict("t").alias("v"))
@@ -31,7 +32,7 @@ def test_parse_measure_lenient_and_strict(spark):
 
 def test_exact_mean_is_null_without_values(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, "1.10"), (2, "2.20"), (2, "3.30")], "k int, t string")
-    out = dict(df.groupBy("k").agg(M.exact_mean(M.parse_measure_decimal("t")).alias("m")).collect())
+    out = dict(df.groupBy("k").agg(M.exact_mean(M.parse_measure_units("t")).alias("m")).collect())
     assert out[1] is None
     assert out[2] == 6.6 / 3
 
