@@ -174,3 +174,22 @@ def test_watermark_job_ignores_readings_from_the_future(spark, work):
     assert got[0] == (1, 20.0)
     assert got[1] == (2, 23.0)  # the late line d still counted
     assert all(v[1] != 99.0 for v in got.values())
+
+
+def test_landed_json_files_are_read_once_and_archived(spark, work):
+    # Made-up landed reading files in hourly folders.
+    root = f"{work}/landing"
+    for h in range(3):
+        folder = f"{root}/2020/03/08/0{h}"
+        os.makedirs(folder)
+        with open(f"{folder}/probe-feed-1-2020-03-08-0{h}-05-00-x{h}.json", "w") as f:
+            f.write("\n".join(f'{{"reading_id":"r{h}{i}","sensor_number":{i},"timestamp":{1583625600 + h * 3600},'
+                              f'"ambient_temperature":"2{i}.00"}}' for i in range(4)) + "\n")
+    lines = landed_json_stream(spark, root, max_files=1, archive_dir=f"{work}/archive")
+    q = (lines.writeStream.format("memory").queryName("archived_lines")
+         .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
+    run_to_end(q)
+    got = spark.table("archived_lines")
+    assert got.count() == 12 and got.select("file_path").distinct().count() == 3
+    archived = [f for _, _, fs in os.walk(f"{work}/archive") for f in fs if f.endswith(".json")]
+    assert len(archived) >= 1
