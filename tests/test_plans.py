@@ -40,3 +40,13 @@ def test_date_range_filter_reaches_the_readings_scan(spark, sf001):
 def test_top_k_per_day_is_limited_before_the_shuffle(spark, sf001):
     p = plan_of(sensor_reports.top_hot_sensors_daily(spark, sf001))
     assert "WindowGroupLimit" in p
+
+
+def test_expensive_columns_are_computed_once(spark, sf001):
+    from hothouse.plans import feed_reports, quality_reports
+    for fn in (feed_reports.rejected_feed_messages, feed_reports.probe_message_counts_daily):
+        plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        filters = [line for line in plan.splitlines() if "Filter" in line]
+        assert not any("parseJson" in line for line in filters)
+    plan = quality_reports.out_of_range_readings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("RLIKE") == 1
