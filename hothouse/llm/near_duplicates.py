@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from hothouse.llm.arrow import map_texts
 from hothouse.llm.bytewords import NOT_SPACE, mix, shingles, word_chunks
 from hothouse.llm.graph import components
-from hothouse.session import new_work_dir
+from hothouse.llm.storage import stored
 
 #: Hashes per document in the first search, over all documents, and in the second, over those it leaves.
 FIRST, SECOND = 64, 256
@@ -120,16 +120,10 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, t
     so a component. Rows without an id take part, but never name a component
     that has an id.
     """
-    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "near-duplicates")
-
-    def saved(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     source = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     sketch = "n long, node binary, {} array<long>"
-    rows = saved(map_texts(source, lambda: shingle_sets(n_words, FIRST), sketch.format("sketch"), keep=["doc_id"])
-                 .select("doc.doc_id", "n", "node", "sketch"), "sketches")
+    rows = stored(map_texts(source, lambda: shingle_sets(n_words, FIRST), sketch.format("sketch"), keep=["doc_id"])
+                  .select("doc.doc_id", "n", "node", "sketch"), "sketches")
 
     classes = rows.where("node is not null").groupBy("node", "n").agg(F.min("doc_id").alias("first_id"))
     first = _Bounds(threshold, FIRST)
@@ -139,17 +133,17 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, t
     likely = shared.where(F.col("shared") >= F.least(first.needed(F.col("n")), F.lit(first.least)))
     ids = likely.join(classes, ["node", "n"]).select("first_id", F.col("node").alias("likely"))
     texts = source.join(ids, source.doc_id == ids.first_id).select("likely", "text")
-    sets = saved(map_texts(texts, lambda: shingle_sets(n_words), sketch.format("shingles"), keep=["likely"])
+    sets = stored(map_texts(texts, lambda: shingle_sets(n_words), sketch.format("shingles"), keep=["likely"])
                  .where("node = doc.likely").select("node", "n", "shingles").dropDuplicates(["node"]), "sets")
 
     second = _Bounds(threshold, SECOND)
-    lists = saved(_lists(sets.select("node", "n", F.slice("shingles", 1, SECOND).alias("sketch")), second), "lists")
+    lists = stored(_lists(sets.select("node", "n", F.slice("shingles", 1, SECOND).alias("sketch")), second), "lists")
     own = F.least("n", F.lit(SECOND)) - F.col("shared")
     heads = lists.groupBy("value").agg(F.min(F.struct(own.alias("own"), "node", "n", "shared")).alias("head"))
     stars = lists.join(heads, "value").where(
         (F.col("node") != F.col("head.node"))
         & second.possible(F.col("n"), F.col("shared"), F.col("head.n"), F.col("head.shared")))
-    links = saved(_similar(stars.select(F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b"))
+    links = stored(_similar(stars.select(F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b"))
                            .distinct(), sets, threshold), "links")
 
     roots = components(links)
