@@ -17,7 +17,7 @@ from hothouse.llm.recurrent import Adam, Inputs, Network
 
 #: Labelled texts of each class to learn from, and windows of each used in one round.
 SAMPLE, WINDOWS = 1_500, 24
-STEPS, PASSES, BATCH, RATE = 500, 10, 256, 0.01
+STEPS, PASSES, BATCH, RATE = 500, 5, 256, 0.01
 #: Share of words that a lesson hides, so that the network does not lean on single words.
 HIDDEN = 0.2
 
