@@ -17,7 +17,7 @@ from hothouse.llm.recurrent import Adam, Inputs, Network
 
 #: Labelled texts of each class to learn from, and windows of each used in one round.
 SAMPLE, WINDOWS = 1_500, 24
-STEPS, PASSES, BATCH, RATE = 500, 5, 256, 0.01
+STEPS, PASSES, BATCH, RATE = (100, 500), 5, 256, 0.01
 #: Share of words that a lesson hides, so that the network does not lean on single words.
 HIDDEN = 0.2
 
@@ -65,7 +65,7 @@ def _lesson(inputs: Inputs, labels: np.ndarray, logits: np.ndarray | None, draw:
 
 
 def fit(texts: Sequence[str], labels: np.ndarray, seed: int = 0) -> Scorer:
-    """Learns from texts and their labels (0 or 1).
+    """Learns from texts and their labels (0 or 1). From no text it learns that none is toxic.
 
     Each window has its text's label in the first rounds. After that, of a toxic
     text only the windows that look toxic count, as the others may be clean.
@@ -76,7 +76,7 @@ def fit(texts: Sequence[str], labels: np.ndarray, seed: int = 0) -> Scorer:
         parts.append((Inputs(data, offsets), labels[at: at + len(offsets) - 1]))
         at += len(offsets) - 1
     windows = sum(int(np.minimum(inputs.count, WINDOWS).sum()) for inputs, _ in parts)
-    steps = min(STEPS, PASSES * -(-windows // BATCH))
+    steps = int(np.clip(PASSES * -(-windows // BATCH), *STEPS)) if windows else 0
     while adam.steps < steps:
         for i in draw.permutation(len(parts)):
             inputs, own = parts[i]
@@ -88,7 +88,7 @@ def fit(texts: Sequence[str], labels: np.ndarray, seed: int = 0) -> Scorer:
                 some.windows[hidden] = len(some.words)
                 adam.step(network.gradients(some, own[some.text].astype(np.float32))[1])
     x = np.concatenate([_features(inputs, _window_logits(network, inputs)) for inputs, _ in parts] or [np.zeros((0, 3))])
-    return Scorer(network, _logistic(x, labels))
+    return Scorer(network, _logistic(x, labels) if windows else np.array([0, 0, -30.0]))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic",
