@@ -6,8 +6,8 @@ after trimming blanks, it is a plain decimal numeral: optional sign, digits,
 optional fraction.  Everything else parses to NULL in the lenient load and fails
 the whole load in the strict one.
 
-Means are computed from exact sums (whole numbers of 1/10,000 units) so that
-the result does not depend on the order in which partial sums are merged.
+Means are computed from exact decimal sums so that the result does not depend on
+the order in which partial sums are merged.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, one or more digits, and an optional fraction of one or more digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
-# Sensors report at most four decimals (humidity).  Exact sums are kept as whole
-# numbers of 1/10,000 units in BIGINT, which adds up faster than DECIMAL and merges
-# exactly across tasks and batches.
-MEASURE_SCALE = 10000
+# Summed values: up to 20 digits before the point and 8 after it, exact across tasks and batches.
+UNITS = "decimal(28,8)"
+SUMS = "DECIMAL(38,8)"
 
 MEASURE_COLUMNS = ("ambient_temperature", "humidity", "photosensor")
 
@@ -38,7 +37,7 @@ def is_plain_decimal(c) -> Column:
 def parse_measure(c) -> Column:
     """Lenient parse of a measure text to DOUBLE: numerals give their value, anything else NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(PLAIN_DECIMAL), t.cast("double"))
+    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
 def parse_measure_strict(c) -> Column:
@@ -50,18 +49,18 @@ def parse_measure_strict(c) -> Column:
 
 
 def as_units(c) -> Column:
-    """A DOUBLE measure as a whole number of 1/MEASURE_SCALE units (exact for four decimals)."""
-    return F.round(_col(c) * MEASURE_SCALE).try_cast("bigint")
+    """A DOUBLE measure as an exact decimal that can be summed."""
+    return _col(c).try_cast(UNITS)
 
 
 def parse_measure_units(c) -> Column:
-    """Lenient parse of a measure text straight to 1/MEASURE_SCALE units."""
+    """Lenient parse of a measure text straight to a decimal that can be summed."""
     return as_units(parse_measure(c))
 
 
 def units_to_double(total) -> Column:
-    """A sum of units as DOUBLE, rounded once from the exact decimal value."""
-    return (_col(total).cast("decimal(38,0)") / F.lit(MEASURE_SCALE)).cast("double")
+    """A sum as DOUBLE, rounded once from the exact decimal value."""
+    return _col(total).cast("double")
 
 
 def exact_mean(units) -> Column:

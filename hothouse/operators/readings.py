@@ -2,7 +2,7 @@
 
 The daily averages are the flagship result: for every (sensor_number,
 reading_date) the mean temperature, humidity and light level.  They are computed
-as exact sums (whole 1/10,000 units) and non-NULL counts so that partial results from
+as exact decimal sums and non-NULL counts so that partial results from
 different tasks, batches or runs merge into the same answer as one pass.
 """
 
@@ -40,7 +40,7 @@ def staging_events(readings: DataFrame, strict: bool = False, max_bytes: int = 2
 
 
 def daily_partials(readings: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Exact sums (in 1/10,000 units) and non-NULL counts per (sensor_number, reading_date[, extra_keys]).
+    """Exact decimal sums and non-NULL counts per (sensor_number, reading_date[, extra_keys]).
 
     Lines with NULL sensor_number or timestamp form groups with NULL keys.  The
     aggregation is partial-then-final, so a hot sensor is combined map-side

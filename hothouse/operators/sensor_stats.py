@@ -232,7 +232,8 @@ def peer_deviation(daily: DataFrame, placements: DataFrame, min_peers: int = 3)
     med = (m.groupBy("location_id", "reading_date")
            .agg(F.count(F.lit(1)).alias("n"), F.median("avg_temp").alias("location_median"))
            .where(F.col("n") >= min_peers).drop("n"))
-    j = m.join(med, ["location_id", "reading_date"], "inner")
+    med = med.withColumnsRenamed({"location_id": "at", "reading_date": "day"})
+    j = m.join(med, (F.col("location_id") == F.col("at")) & F.col("reading_date").eqNullSafe(F.col("day")))
     return j.select("location_id", "sensor_number", "reading_date", "avg_temp", "location_median",
                     (F.col("avg_temp") - F.col("location_median")).alias("deviation"))
 

@@ -149,7 +149,7 @@ med AS (SELECT location_id, reading_date, median(avg_temp) AS location_median
         FROM m GROUP BY 1, 2 HAVING count(*) >= 3)
 SELECT m.location_id, m.sensor_number, m.reading_date, m.avg_temp, med.location_median,
        m.avg_temp - med.location_median AS deviation
-FROM m JOIN med ON m.location_id = med.location_id AND m.reading_date = med.reading_date"""
+FROM m JOIN med ON m.location_id = med.location_id AND m.reading_date IS NOT DISTINCT FROM med.reading_date"""
 
 
 def sensor_temperature_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming and incremental jobs run over the input tables as file streams.
 
-Each function streams a table folder (``<root>/<table>.parquet`` picked by a
-glob filter) through the job with an available-now trigger and a checkpoint
+Each function streams a table (``<root>/<table>.parquet``, a file or a folder of
+part files) through the job with an available-now trigger and a checkpoint
 in a fresh work folder, then returns the job's result table.
 """
 
@@ -24,11 +24,11 @@ from hothouse.streaming.common import run_to_end
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
-    return feed_stream(spark, root, glob="feed_messages.parquet")
+    return feed_stream(spark, f"{root}/feed_message[s].parquet")  # a pattern, as a stream takes no path of one file
 
 
 def _landed(spark: SparkSession, root: str) -> DataFrame:
-    return landed_table_stream(spark, root, glob="landed_readings.parquet")
+    return landed_table_stream(spark, f"{root}/landed_reading[s].parquet")
 
 
 def enrich_feed_to_hourly_files(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +130,7 @@ def ingest_new_files_once(spark: SparkSession, root: str) -> DataFrame:
     """Hand each landed file downstream exactly once, across restarts and re-listings."""
     work = new_work_dir(spark, "ingest")
     run_to_end(I.ingest_new_files(_landed(spark, root), f"{work}/ledger", f"{work}/checkpoint"))
-    return I.read_ledger(spark, f"{work}/ledger").select("file_path", "written_at", "line_count")
+    return I.ledger_files(I.read_ledger(spark, f"{work}/ledger"))
 
 
 INGEST_NEW_FILES_ONCE_SQL = """SELECT file_path, max(written_at) AS written_at, count(*) AS line_count

@@ -21,7 +21,8 @@ LANDED_NAME_TIME = r"(\d{4})-(\d{2})-(\d{2})-(\d{2})-(\d{2})-(\d{2})-[^/]*$"
 
 def _file_stream(spark: SparkSession, schema, path: str, glob: str | None, max_files: int | None,
                  options: dict | None):
-    r = spark.readStream.schema(schema)
+    # By default a stream skips files that are a week older than the newest: backfills would be lost.
+    r = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if glob:
         r = r.option("pathGlobFilter", glob)
     if max_files:
@@ -48,8 +49,13 @@ def feed_from_bus(spark: SparkSession, servers: str, topic: str, options: dict |
 
 def landed_table_stream(spark: SparkSession, path: str, glob: str | None = None, max_files: int | None = None,
                         options: dict | None = None) -> DataFrame:
-    """Landed reading lines stored as Parquet with file_path and written_at columns."""
-    return _file_stream(spark, LANDED_READINGS, path, glob, max_files, options).parquet(path)
+    """Landed reading lines stored as Parquet with file_path and written_at columns.
+
+    ``part`` names the stored file that holds the line: lines of one landed file
+    may be spread over several, which can arrive in different micro-batches.
+    """
+    lines = _file_stream(spark, LANDED_READINGS, path, glob, max_files, options).parquet(path)
+    return lines.select("*", F.col("_metadata.file_path").alias("part"))
 
 
 def landed_json_stream(spark: SparkSession, root: str, max_files: int | None = None,
@@ -62,7 +68,7 @@ def landed_json_stream(spark: SparkSession, root: str, max_files: int | None = N
     text sink names its files ``.txt``.  With ``archive_dir`` processed files are
     moved there after they are committed.
     """
-    opts = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{json,txt}", "maxFileAge": "3650d"}
+    opts = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{json,txt}"}
     if archive_dir:
         opts.update({"cleanSource": "archive", "sourceArchiveDir": archive_dir})
     df = _file_stream(spark, READING_LINE, root, None, max_files, opts).json(root)

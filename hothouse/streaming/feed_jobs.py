@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from hothouse.functions.timecols import ts_hour
 from hothouse.operators import feed as FD
-from hothouse.streaming.common import start, write_batch
+from hothouse.streaming.common import start, table_exists, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +45,9 @@ def enrich_to_hourly_files(feed: DataFrame, landing_dir: str, lines_dir: str, qu
             write_batch(good, lines_dir, batch_id)
             landed = spark_read_batch(df, lines_dir, batch_id)
             parts = F.split("folder", "/")
-            n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             (landed.select(parts[0].alias("year"), parts[1].alias("month"), parts[2].alias("day"),
                            parts[3].alias("hour"), F.lit(str(batch_id)).alias("batch_id"), "line")
-             .repartition(n, "year", "month", "day", "hour")
+             .hint("rebalance", "year", "month", "day", "hour")  # splits large hours, joins small ones
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .option("maxRecordsPerFile", str(max_records_per_file or 0))
              .partitionBy("year", "month", "day", "hour", "batch_id").text(landing_dir))
@@ -69,30 +68,30 @@ def publish_to_bus(feed: DataFrame, checkpoint: str, bus: dict | None = None, bu
                    available_now: bool = True):
     """Send (key, value) records: to Kafka when ``bus`` names servers and a topic, else to ``bus_dir``.
 
-    Delivered records are counted with an observed metric ("delivered") on the
-    query's progress.  A failed send raises inside the micro-batch, which fails
-    the query; on restart the batch runs again from the checkpoint.
+    Delivered records are counted as each micro-batch is written.  A failed send
+    raises inside the micro-batch, which fails the query; on restart the batch
+    runs again from the checkpoint.
     """
-    records = FD.bus_records(feed).observe("delivered", F.count(F.lit(1)).alias("records"))
-    if bus:
-        w = (records.select("key", "value").writeStream.format("kafka")
-             .option("kafka.bootstrap.servers", bus["servers"]).option("topic", bus["topic"]))
-        return start(w, checkpoint, available_now)
+    delivered = {}
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, bus_dir, batch_id)
+        count = Observation()
+        df = df.observe(count, F.count(F.lit(1)).alias("records"))
+        if bus:
+            (df.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", bus["servers"])
+             .option("topic", bus["topic"]).save())
+        else:
+            write_batch(df, bus_dir, batch_id)
+        delivered["records"] = delivered.get("records", 0) + count.get["records"]
 
-    return start(records.writeStream.foreachBatch(per_batch), checkpoint, available_now)
+    query = start(FD.bus_records(feed).writeStream.foreachBatch(per_batch), checkpoint, available_now)
+    query.delivered = delivered
+    return query
 
 
 def delivered_records(query) -> int:
-    """Records the bus sink accepted, summed over the query's recent progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        metric = (progress.get("observedMetrics") or {}).get("delivered")
-        if metric is not None:
-            total += metric["records"]
-    return total
+    """Records that the bus has accepted since the query was started."""
+    return query.delivered.get("records", 0)
 
 
 def rejects_per_hour(feed: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
@@ -113,16 +112,6 @@ def rejects_per_hour(feed: DataFrame, out_dir: str, checkpoint: str, available_n
 DEDUP_STATE = "payload STRING, last_seen TIMESTAMP"
 
 
-def _state_versions(spark, state_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(path)]
-    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
-
-
 def drop_redeliveries(batch: DataFrame, state: DataFrame, window_seconds: int = 600) -> tuple[DataFrame, DataFrame]:
     """One micro-batch of redelivery removal; returns (kept rows, new state).
 
@@ -147,7 +136,7 @@ def drop_redeliveries(batch: DataFrame, state: DataFrame, window_seconds: int =
     latest = batch.groupBy("payload").agg(F.max("received_at").alias("last_seen"))
     merged = state.unionByName(latest).groupBy("payload").agg(F.max("last_seen").alias("last_seen"))
     horizon = batch.select(F.max(F.unix_micros("received_at")) - width).scalar()
-    new_state = merged.where(F.unix_micros("last_seen") >= horizon)
+    new_state = merged.where(horizon.isNull() | (F.unix_micros("last_seen") >= horizon))  # no message: all stays
     return kept, new_state
 
 
@@ -157,9 +146,10 @@ def dedup_redeliveries(feed: DataFrame, out_dir: str, checkpoint: str, window_se
 
     The feed arrives in msg_seq order, so arrival time only grows across
     micro-batches.  The state (latest delivery per payload, pruned to the last
-    ``window_seconds`` of arrival time) is written per batch as a versioned
-    table ``state/v=<batch>``; a replayed batch reads the version before it and
-    overwrites its own output and state, so restarts neither lose nor repeat rows.
+    ``window_seconds`` of arrival time) is written per batch into one of three
+    slots in turn, so that expired payloads are overwritten; a replayed batch
+    reads the slot before its own and overwrites its output and state, so
+    restarts neither lose nor repeat rows.
     """
     state_dir = f"{out_dir}/_state"
     rows_dir = f"{out_dir}/rows"
@@ -167,12 +157,12 @@ def dedup_redeliveries(feed: DataFrame, out_dir: str, checkpoint: str, window_se
     def per_batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         batch = FD.sensor_messages(df).select("msg_seq", "received_at", "payload")
-        older = [v for v in _state_versions(spark, state_dir) if v < batch_id]
-        state = (spark.read.schema(DEDUP_STATE).parquet(f"{state_dir}/v={older[-1]}") if older
+        before = f"{state_dir}/slot={(batch_id - 1) % 3}"
+        state = (spark.read.schema(DEDUP_STATE).parquet(before) if batch_id and table_exists(spark, before)
                  else spark.createDataFrame([], DEDUP_STATE))
         kept, new_state = drop_redeliveries(batch, state, window_seconds)
         write_batch(kept, rows_dir, batch_id)
-        new_state.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
+        new_state.write.mode("overwrite").parquet(f"{state_dir}/slot={batch_id % 3}")
 
     return start(feed.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 

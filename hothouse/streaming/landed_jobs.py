@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hothouse.functions.measures import exact_mean, parse_measure_units
+from hothouse.functions.measures import SUMS, exact_mean, parse_measure_units
 from hothouse.functions.timecols import epoch_to_timestamp, truncate_epoch
 from hothouse.operators.sensor_stats import seconds_from_counts, sessions_from_seconds, timed_lines
 from hothouse.streaming.common import merged_means, read_batches, start, write_batch
@@ -27,12 +27,12 @@ from hothouse.streaming.ledger import file_summary, read_ledger, record_files, u
 
 HOURLY_MEASURES = {"ambient_temperature": "temp", "humidity": "humidity", "photosensor": "light_level"}
 HOURLY_PARTIALS = ("sensor_number BIGINT, window_start TIMESTAMP_NTZ, line_count BIGINT, "
-                   "sum_temp BIGINT, n_temp BIGINT, sum_humidity BIGINT, n_humidity BIGINT, "
-                   "sum_light_level BIGINT, n_light_level BIGINT")
+                   f"sum_temp {SUMS}, n_temp BIGINT, sum_humidity {SUMS}, n_humidity BIGINT, "
+                   f"sum_light_level {SUMS}, n_light_level BIGINT")
 
 
 def _partial_sums(df: DataFrame, keys: list[str], measures: dict) -> DataFrame:
-    """Line count and per-measure exact sums (1/10,000 units) and non-NULL counts per key."""
+    """Line count and per-measure exact sums and non-NULL counts per key."""
     cols = [*keys, *[parse_measure_units(src).alias(dst) for src, dst in measures.items()]]
     aggs = [F.count(F.lit(1)).alias("line_count")]
     for dst in measures.values():
@@ -68,7 +68,7 @@ def hourly_sensor_result(spark, partials_dir: str) -> DataFrame:
 
 
 SLIDING_PARTIALS = ("location_id BIGINT, window_start TIMESTAMP_NTZ, line_count BIGINT, "
-                    "sum_temp BIGINT, n_temp BIGINT")
+                    f"sum_temp {SUMS}, n_temp BIGINT")
 
 
 def sliding_location_temperature(lines: DataFrame, placements: DataFrame, partials_dir: str, checkpoint: str,

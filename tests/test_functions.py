@@ -1,5 +1,6 @@
 """Column expressions on small hand-built rows, including odd ones."""
 
+from decimal import Decimal
 import hashlib
 import json
 from datetime import date, datetime
@@ -13,17 +14,17 @@ from hothouse.operators import feed as FD
 
 
 def test_parse_measure_lenient_and_strict(spark):
-    texts = ["21.41", " 22.95 ", "-40.00", "+3", "15", "NaN", "abc", "", "n/a", None, "1.", ".5", "1e3", "9" * 30]
+    texts = ["21.41", " 22.95 ", "-40.00", "+3", "15", "NaN", "abc", "", "n/a", None, "1.", ".5", "1e3", "9" * 30, "21.4\n", "21.4\u0085"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
         "t", M.parse_measure("t").alias("v"), M.parse_measure_units("t").alias("d")).collect()
     got = {r["t"]: r["v"] for r in rows}
     assert got["21.41"] == 21.41 and got[" 22.95 "] == 22.95 and got["-40.00"] == -40.0
     assert got["+3"] == 3.0 and got["15"] == 15.0
-    for bad in ("NaN", "abc", "", "n/a", None, "1.", ".5", "1e3"):
+    for bad in ("NaN", "abc", "", "n/a", None, "1.", ".5", "1e3", "21.4\n", "21.4\u0085"):
         assert got[bad] is None
-    # an over-long numeral is a number as DOUBLE but cannot be summed in whole units
+    # an over-long numeral is a number as DOUBLE but cannot be summed exactly
     assert [r["d"] for r in rows if r["t"] == "9" * 30] == [None]
-    assert {r["t"]: r["d"] for r in rows}["21.41"] == 214100
+    assert {r["t"]: r["d"] for r in rows}["21.41"] == Decimal("21.41")
     with pytest.raises(Exception):
         spark.createDataFrame([("abc",)], "t string").select(M.parse_measure_strict("t")).collect()
     ok = spark.createDataFrame([(None,), ("1.5",)], "t string").select(M.parse_measure_strict("t").alias("v"))
@@ -37,6 +38,12 @@ def test_exact_mean_is_null_without_values(spark):
     assert out[2] == 6.6 / 3
 
 
+def test_means_keep_small_fractions_and_large_values(spark):
+    df = spark.createDataFrame([(1, "21.123456"), (2, "1" + "0" * 16), (3, "9" + "0" * 14), (3, "9" + "0" * 14)], "k int, t string")
+    out = dict(df.groupBy("k").agg(M.exact_mean(M.parse_measure_units("t")).alias("m")).collect())
+    assert out == {1: 21.123456, 2: 1e16, 3: 9e14}
+
+
 def test_truncate_utf8_keeps_whole_characters(spark):
     euro = "€" * 100  # 300 bytes
     mixed = "a" * 255 + "é"  # 257 bytes: the two-byte character must go

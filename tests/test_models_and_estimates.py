@@ -61,29 +61,34 @@ def _daily(spark, rows):
     return spark.createDataFrame(rows, "sensor_number long, reading_date date, avg_temp double")
 
 
-def test_forecast_follows_a_linear_trend(spark):
-    # Made-up daily means: sensor 1 warms 0.5 degrees a day, sensor 2 is flat with one day only.
+def test_forecast_is_the_recent_mean(spark):
+    # Made-up daily means: sensor 1 warms 0.5 degrees a day, sensor 2 has one day only.
     rows = [(1, date(2025, 5, d), 20.0 + 0.5 * d) for d in range(1, 11)] + [(2, date(2025, 5, 3), 18.0)]
     out = {r["sensor_number"]: r for r in MD.next_day_forecast(_daily(spark, rows)).collect()}
     assert out[1]["forecast_date"] == date(2025, 5, 11) and out[1]["days_used"] == 7
-    assert abs(out[1]["forecast_avg_temp"] - 25.5) < 1e-9
+    assert abs(out[1]["forecast_avg_temp"] - 23.5) < 1e-9 and abs(out[1]["slope_per_day"] - 0.5) < 1e-9
     assert out[2]["forecast_avg_temp"] == 18.0
 
 
 def test_forecast_beats_persistence_on_held_out_day(spark, sf001):
     from hothouse.operators.readings import daily_averages
     from hothouse.sources.tables import landed_readings
-    daily = daily_averages(landed_readings(spark, sf001)).where(F.col("avg_temp").isNotNull())
+    lines = landed_readings(spark, sf001).where(F.col("timestamp") <= F.unix_seconds("written_at") + 3600)
+    daily = daily_averages(lines).where("avg_temp is not null and reading_date >= '2025-05-01'")
     last = daily.groupBy("sensor_number").agg(F.max("reading_date").alias("last"))
-    held = daily.join(last, "sensor_number").where(F.col("reading_date") == F.col("last"))
-    train = daily.join(last, "sensor_number").where(F.col("reading_date") < F.col("last")).drop("last")
-    fc = MD.next_day_forecast(train).join(held.select("sensor_number", F.col("reading_date").alias("forecast_date"),
-                                                      F.col("avg_temp").alias("actual")),
-                                          ["sensor_number", "forecast_date"])
-    pdf = fc.toPandas()
+    held = daily.join(last, "sensor_number").where("reading_date = last").select(
+        "sensor_number", F.col("reading_date").alias("forecast_date"), F.col("avg_temp").alias("actual"))
+    train = daily.join(last, "sensor_number").where("reading_date < last").drop("last")
+    before = train.groupBy("sensor_number").agg(F.max_by("avg_temp", "reading_date").alias("persistence"))
+    pdf = MD.next_day_forecast(train).join(held, ["sensor_number", "forecast_date"]).join(before, "sensor_number").toPandas()
     assert len(pdf) > 10
-    err = (pdf["forecast_avg_temp"] - pdf["actual"]).abs().mean()
-    assert err < 5.0
+    error = (pdf["forecast_avg_temp"] - pdf["actual"]).abs().mean()
+    assert error <= (pdf["persistence"] - pdf["actual"]).abs().mean()
+
+
+def test_forecasts_ignore_broken_clocks(spark, sf001):
+    latest = model_reports.next_day_temperature_forecast(spark, sf001).agg(F.max("forecast_date")).first()[0]
+    assert latest <= date(2025, 5, 30)
 
 
 def test_clusters_separate_distinct_profiles(spark):
@@ -121,5 +126,7 @@ def test_humidity_gap_fill_beats_global_mean_on_held_out_values(spark, sf001):
 
 def test_model_reports_run_over_tables(spark, sf001):
     assert model_reports.sensor_climate_clusters(spark, sf001).count() > 0
-    assert model_reports.humidity_gap_fill(spark, sf001).where(F.col("estimated_humidity").isNull()).count() \
-        <= model_reports.humidity_gap_fill(spark, sf001).count()
+    estimates = model_reports.humidity_gap_fill(spark, sf001)
+    total, known, low, high = estimates.agg(F.count("*"), F.count("estimated_humidity"), F.min("estimated_humidity"),
+                                            F.max("estimated_humidity")).first()
+    assert total > 0 and known > 0.5 * total and 0 <= low <= high <= 100
