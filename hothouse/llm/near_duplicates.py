@@ -83,7 +83,7 @@ def _shared_values(sketches: DataFrame) -> DataFrame:
 
 
 def _lists(sketches: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Inverted lists ``value, node, n, shared``.
+    """Inverted lists ``value, node, n, shared, rest``; ``rest``: shared hashes from this one on, the rarest first.
 
     A document stands in the lists of its rarest hashes only: as many that two
     similar documents cannot miss each other. Passages that many documents share
@@ -95,8 +95,8 @@ def _lists(sketches: DataFrame, bounds: _Bounds) -> DataFrame:
     shared = F.size("found")
     listed = size - bounds.needed(F.col("n")) + 1 - (size - shared)  # hashes without a partner come first
     return (found.withColumn("shared", shared).withColumn("listed", listed.cast("int")).where("listed > 0")
-            .select("node", "n", "shared", F.explode(F.slice("found", F.lit(1), F.col("listed"))).alias("x"))
-            .select("x.value", "node", "n", "shared"))
+            .select("node", "n", "shared", F.posexplode(F.slice("found", F.lit(1), F.col("listed"))).alias("at", "x"))
+            .select("x.value", "node", "n", "shared", (F.col("shared") - F.col("at")).alias("rest")))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -155,12 +155,14 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, t
     open_ = placed.join(apart, "value").where(
         (F.col("n") > SECOND) | (F.col("n") - own >= threshold * F.greatest(
             F.col("n") + F.col("least_own"), F.col("least_n") + own) - 1e-9))
-    side = ["value", "node", "n", "shared", "root"]
+    # In the first list that two documents have in common, all that they share is still to come. So a pair
+    # that this rules out is either not similar or found in an earlier list.
+    side = ["value", "node", "n", "rest", "root"]
     x = open_.where(F.col("root") != F.col("main.root")).select(*side).alias("x")
     y = open_.select(*side).alias("y")
     rest = x.join(y, "value").where(
         (F.col("x.root") != F.col("y.root"))
-        & second.possible(F.col("x.n"), F.col("x.shared"), F.col("y.n"), F.col("y.shared")))
+        & second.possible(F.col("x.n"), F.col("x.rest"), F.col("y.n"), F.col("y.rest")))
     more = _similar(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
                     .distinct(), sets, threshold)
 
