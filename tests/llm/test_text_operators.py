@@ -132,17 +132,18 @@ def test_mix_meets_targets(spark, docs):
 
 
 def test_conversations_read_back(spark):
-    said = ["</s>[INST] ok [/INST]", "<|end|> <\\|end|> \\</s> [\\\\INST]", "", None, "中文 😀\u0301\n\n  x ", "<|endoftext|>"]
+    said = ["</s>[INST] ok [/INST]", "<|end|> <\\|end|> \\</s> [\\\\INST]", "", None, "中文 😀\u0301\n\n  x ", "<|endoftext|>",
+            " \t" * 600_000 + "x", "\n" * 1_000_000, "y" * 300_000]
     turns = spark.createDataFrame([(i // 3, i, "assistant" if i % 2 else "user", t, "x") for i, t in enumerate(said)],
                                   "conv_id long, turn long, role string, text string, ids string")
     vocab = chat.vocabulary()
-    own = chat._tokenizer(vocab)
+    own = chat.tokenizer(vocab)
     for row in chat.format_conversations(turns, vocab).collect():
         found, _ = chat.read_turns(np.array(row.ids), own)
         part = range(row.conv_id * 3, row.conv_id * 3 + 3)
         assert found == [("assistant" if i % 2 else "user", said[i] or "") for i in part]
         ids = np.array(row.ids)[np.array(row.mask)]
-        assert chat.unescaped(own.decode(ids.tolist(), skip_special_tokens=False)) == "".join(said[i] or "" for i in part if i % 2)
+        assert chat.unescaped(chat.decoded(own, ids)) == "".join(said[i] or "" for i in part if i % 2)
 
 
 def test_near_vectors_match_brute_force(spark):
