@@ -25,9 +25,14 @@ def loaded_fact(spark: SparkSession, root: str, crm_columns: tuple[str, ...] = (
                            crm_customers(spark, root), crm_columns)
 
 
+def loaded_hours(spark: SparkSession, root: str, crm_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Hourly totals of the same fact, for reports that need no single readings."""
+    return M.fact_hours(landed_readings(spark, root), sensor_report(spark, root), crm_customers(spark, root), crm_columns)
+
+
 def metrics_by_device(spark: SparkSession, root: str) -> DataFrame:
     """Reading count, mean measures and first and last reading per sensor over the loaded fact."""
-    return M.metrics_by_device(loaded_fact(spark, root))
+    return M.metrics_by_device(loaded_hours(spark, root))
 
 
 METRICS_BY_DEVICE_SQL = f"""WITH {FACT_CTE}
@@ -38,7 +43,7 @@ FROM fact GROUP BY sensor_number"""
 
 def metrics_by_customer_location(spark: SparkSession, root: str) -> DataFrame:
     """Sensor count, reading count and mean measures per (customer, location) over the loaded fact."""
-    return M.metrics_by_customer_location(loaded_fact(spark, root))
+    return M.metrics_by_customer_location(loaded_hours(spark, root))
 
 
 METRICS_BY_CUSTOMER_LOCATION_SQL = f"""WITH {FACT_CTE}
@@ -49,7 +54,7 @@ FROM fact GROUP BY customer_id, location_id"""
 
 def metrics_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Reading count, sensor count and mean measures per UTC hour over the loaded fact."""
-    return M.metrics_by_period(loaded_fact(spark, root))
+    return M.metrics_by_period(loaded_hours(spark, root))
 
 
 METRICS_BY_PERIOD_SQL = f"""WITH {FACT_CTE}
@@ -60,7 +65,7 @@ FROM fact GROUP BY 1"""
 
 def daily_averages_by_customer(spark: SparkSession, root: str) -> DataFrame:
     """Sensors, readings and mean measures per customer and UTC day over the loaded fact."""
-    return M.daily_metrics(loaded_fact(spark, root), "customer_id")
+    return M.daily_metrics(loaded_hours(spark, root), "customer_id")
 
 
 DAILY_AVERAGES_BY_CUSTOMER_SQL = f"""WITH {FACT_CTE}
@@ -71,7 +76,7 @@ FROM fact GROUP BY 1, 2"""
 
 def daily_averages_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Sensors, readings and mean measures per greenhouse location and UTC day over the loaded fact."""
-    return M.daily_metrics(loaded_fact(spark, root), "location_id")
+    return M.daily_metrics(loaded_hours(spark, root), "location_id")
 
 
 DAILY_AVERAGES_BY_LOCATION_SQL = f"""WITH {FACT_CTE}
@@ -82,7 +87,7 @@ FROM fact GROUP BY 1, 2"""
 
 def hourly_profile_by_location(spark: SparkSession, root: str) -> DataFrame:
     """A typical day per location: readings and mean measures by UTC hour of day."""
-    return M.hourly_profile(loaded_fact(spark, root), "location_id")
+    return M.hourly_profile(loaded_hours(spark, root), "location_id")
 
 
 HOURLY_PROFILE_BY_LOCATION_SQL = f"""WITH {FACT_CTE}
@@ -93,7 +98,7 @@ FROM fact GROUP BY 1, 2"""
 
 def weekday_profile_by_customer(spark: SparkSession, root: str) -> DataFrame:
     """Readings and mean measures per customer and weekday (Sunday = 0)."""
-    return M.weekday_profile(loaded_fact(spark, root), "customer_id")
+    return M.weekday_profile(loaded_hours(spark, root), "customer_id")
 
 
 WEEKDAY_PROFILE_BY_CUSTOMER_SQL = f"""WITH {FACT_CTE}
@@ -104,7 +109,7 @@ FROM fact GROUP BY 1, 2"""
 
 def monthly_state_summary(spark: SparkSession, root: str) -> DataFrame:
     """Readings, customers and mean temperature per normalised customer state and month."""
-    return M.monthly_state_summary(loaded_fact(spark, root, ("state",)))
+    return M.monthly_state_summary(loaded_hours(spark, root, ("state",)))
 
 
 MONTHLY_STATE_SUMMARY_SQL = f"""WITH {FACT_CTE}

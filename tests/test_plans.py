@@ -27,6 +27,14 @@ def test_fact_metrics_have_no_python(spark, sf001):
         assert "Python" not in plan_of(fn(spark, sf001))
 
 
+def test_fact_metrics_add_up_readings_before_the_join(spark, sf001):
+    for fn in (analytics.metrics_by_device, analytics.metrics_by_customer_location, analytics.metrics_by_period,
+               analytics.daily_averages_by_customer, analytics.daily_averages_by_location,
+               analytics.hourly_profile_by_location, analytics.weekday_profile_by_customer, analytics.monthly_state_summary):
+        plan = fn(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate [sensor_number" in plan[plan.index("Join"):]
+
+
 def test_lake_read_of_one_sensor_prunes_partitions(spark, sf001):
     p = plan_of(lake.sensor_history_from_lake(spark, sf001))
     assert "PartitionFilters: [isnotnull(sensor_no_part" in p and "= 7)" in p
