@@ -76,8 +76,11 @@ def landed_json_stream(spark: SparkSession, root: str, max_files: int | None = N
 
 
 def load_readings_json(spark: SparkSession, root: str) -> DataFrame:
-    """Batch load of every landed JSON-lines reading file below ``root`` (recursive)."""
-    df = (spark.read.schema(READING_LINE).option("recursiveFileLookup", "true")
+    """Batch load of every landed JSON-lines reading file below ``root`` (recursive).
+
+    A line that is not a JSON object of the expected types fails the load.
+    """
+    df = (spark.read.schema(READING_LINE).options(recursiveFileLookup=True, mode="FAILFAST")
           .option("pathGlobFilter", "*.{json,txt}").json(root))
     return _with_file_columns(df, root)
 

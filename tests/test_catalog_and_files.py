@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hothouse.plans import catalog as C
 from hothouse.plans import lake as L
+from hothouse.plans import warehouse as W
 from hothouse.sources.files import load_customers_json, load_sensors_csv, scan_json_inferred
 from hothouse.sources.streams import load_readings_json
 
@@ -100,6 +101,27 @@ def test_reading_files_keep_measure_text(spark, work):
     assert "battery" in inferred.columns and inferred.count() == 2
 
 
+def test_load_from_raw_files_fails_on_a_malformed_line(spark, work):
+    # Made-up files: one reading, its sensor and customer; then a line that breaks off.
+    for d in ("landed", "customer_data/a"):
+        os.makedirs(f"{work}/{d}")
+    with open(f"{work}/landed/one.json", "w") as f:
+        f.write('{"reading_id":"r1","sensor_number":1,"timestamp":1583625599,"humidity":"80.5"}\n')
+    with open(f"{work}/customer_data/a/c1.json", "w") as f:
+        json.dump({"customer_id": "c1", "company": "Alder Farms", "city": "Salem", "state": "OR"}, f)
+    with open(f"{work}/report.csv", "w") as f:
+        f.write("sensor_number,sensor_name,description,sku,customer_id,company,city,state,location_id,"
+                "location_description,latitude,longitude\n1,north-1,Probe,SK-1,c1,Alder Farms,Salem,OR,10,North,44.9,-123.0\n")
+    inputs = f"{work}/landed", f"{work}/report.csv", f"{work}/customer_data"
+    W.load_batch_from_files(spark, *inputs, f"{work}/wh")
+    row = W.read_star_table(spark, f"{work}/wh", "sensorreadings").first()
+    assert (row.reading_id, row.customer_id, row.location_id, row.humidity) == ("r1", "c1", 10, 80.5)
+    with open(f"{work}/landed/two.json", "w") as f:
+        f.write('{"reading_id":"r2","sensor_num\n')
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        W.load_batch_from_files(spark, *inputs, f"{work}/wh2")
+
+
 def test_lake_table_round_trip_with_null_sensor(spark, work):
     daily = spark.createDataFrame([(1, date(2020, 3, 7), 20.0, 80.0, 800.0), (None, date(2020, 3, 8), 1.0, None, 2.0)],
                                   "sensor_number bigint, reading_date date, avg_temp double, avg_humidity double, "
