@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,7 +136,7 @@ def learn(docs: DataFrame, text: str = "text", filter_bytes: int = FILTER_BYTES,
     def merge(table: pa.Table) -> pa.Table:
         part, out, bits = table["part"][0].as_py(), {}, []
         for kind in (0, 1):
-            own = table.filter(pa.compute.equal(table["kind"], kind))
+            own = table.filter(pc.equal(table["kind"], kind))
             out[kind] = _summed(np.frombuffer(b"".join(own["keys"].to_pylist()), np.uint64),
                                 np.frombuffer(b"".join(own["n"].to_pylist()), np.uint32).astype(np.int64))
         words, n = out[0]

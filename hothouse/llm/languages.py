@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sam
         for batch in batches:
             names = batch.column(0)
             for name in names.unique().to_pylist():
-                found = _profile(batch.column(1).filter(pa.compute.equal(names, name)))
+                found = _profile(batch.column(1).filter(pc.equal(names, name)))
                 total[name] = total.get(name, 0) + found
         for name, x in total.items():
             yield pa.RecordBatch.from_pydict({"lang": [name] * x.size, "slot": np.arange(x.size, dtype=np.int32), "n": x.ravel()})
@@ -101,7 +102,7 @@ def shares(chances: np.ndarray, texts: np.ndarray, penalty: float) -> np.ndarray
 
 
 def _letters(texts: pa.Array) -> np.ndarray:
-    return pa.compute.fill_null(pa.compute.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
+    return pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
 
 
 def _infer(texts: pa.Array, profiles: np.ndarray, window: int, penalty: float) -> np.ndarray:
