@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hothouse.functions.measures import UNITS
+
 SENSOR_CHANNEL = "greenhouse-telemetry"
 MESSAGE_KIND = "message"
 # Keys removed from an accepted payload before the new sensor_number and reading_id are added.
@@ -99,10 +101,20 @@ def enriched_line(obj, sensor_number, reading_id) -> Column:
     return F.to_json(F.map_concat(kept, added))
 
 
+NUMBER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+
+
+def json_measure(parsed, path: str) -> Column:
+    """The text of a JSON string, or a JSON number as a plain decimal numeral; NULL for anything else."""
+    kind = F.schema_of_variant(F.try_variant_get(_col(parsed), path, "variant"))
+    return (F.when(kind.rlike(NUMBER_KINDS), F.try_variant_get(_col(parsed), path, UNITS).cast("string"))
+            .when(kind == "STRING", F.try_variant_get(_col(parsed), path, "string")))
+
+
 def json_integer(parsed, path: str) -> Column:
     """An integer-valued JSON number at ``path`` as BIGINT; NULL for strings, fractions and others."""
     v = F.try_variant_get(_col(parsed), path, "variant")
     kind = F.schema_of_variant(v)
-    numeric = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
+    numeric = kind.rlike(NUMBER_KINDS)
     dec = F.try_variant_get(_col(parsed), path, "decimal(38,6)")
     return F.when(numeric & (dec == F.floor(dec)), dec.cast("bigint"))

@@ -16,7 +16,7 @@ from hothouse.plans import lake as L
 from hothouse.plans import warehouse as W
 from hothouse.plans.reference_sql import mean, num
 from hothouse.session import new_work_dir
-from hothouse.sources.streams import feed_stream, landed_table_stream
+from hothouse.sources.streams import enriched_file_stream, feed_stream, landed_table_stream
 from hothouse.sources.tables import crm_customers, sensor_report
 from hothouse.streaming import feed_jobs as FJ
 from hothouse.streaming import landed_jobs as LJ
@@ -112,6 +112,53 @@ SELECT location_id, make_timestamp(ws * 1000000) AS window_start, count(*) AS li
 FROM w GROUP BY 1, 2"""
 
 
+def streaming_heat_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """When and how long each location stayed above 30 degrees, hour by hour."""
+    work = new_work_dir(spark, "heat")
+    run_to_end(LJ.hourly_location_temperature(_landed(spark, root), sensor_placements(sensor_report(spark, root)),
+                                              f"{work}/partials", f"{work}/checkpoint"))
+    return LJ.heat_episodes(spark, f"{work}/partials")
+
+
+STREAMING_HEAT_EPISODES_SQL = f"""WITH p AS (
+  SELECT DISTINCT sensor_number, location_id FROM sensor_report WHERE location_id IS NOT NULL),
+h AS (SELECT location_id, "timestamp" // 3600 AS hour, {num('ambient_temperature')} AS temp
+      FROM landed_readings JOIN p USING (sensor_number)
+      WHERE "timestamp" <> 0 AND "timestamp" * 1000000 <= epoch_us(written_at) + 3600000000),
+m AS (SELECT location_id, hour, {mean('temp')} AS temp FROM h WHERE temp BETWEEN -20 AND 60 GROUP BY 1, 2),
+r AS (SELECT *, hour - row_number() OVER (PARTITION BY location_id ORDER BY hour) AS run FROM m WHERE temp > 30)
+SELECT location_id, make_timestamp(min(hour) * 3600000000) AS episode_start, count(*) AS hot_hours, max(temp) AS peak_temp
+FROM r GROUP BY location_id, run"""
+
+
+def feed_to_daily_averages(spark: SparkSession, root: str) -> DataFrame:
+    """From feed messages to landed files to the daily-average lake, in two streams."""
+    work = new_work_dir(spark, "feed_lake")
+    run_to_end(FJ.enrich_to_hourly_files(_feed(spark, root), f"{work}/landing", f"{work}/lines",
+                                         f"{work}/quarantine", f"{work}/feed_checkpoint"))
+    run_to_end(I.incremental_daily_averages(enriched_file_stream(spark, f"{work}/landing"), f"{work}/averages",
+                                            f"{work}/lake_checkpoint"))
+    return I.daily_counts_and_averages(I.current_partials(spark, f"{work}/averages"))
+
+
+FEED_TO_DAILY_AVERAGES_SQL = f"""WITH m AS (
+  SELECT payload, CASE WHEN json_valid(payload) AND trim(payload) <> ''
+                        AND NOT regexp_matches(payload, '[\\[:,]\\s*-?(NaN|Infinity)\\s*[,\\]}}]') THEN payload END AS j
+  FROM feed_messages WHERE channel = 'greenhouse-telemetry' AND event_kind = 'message'),
+a AS (
+  SELECT 1 + CAST('0x' || md5(payload)[1:8] AS BIGINT) % 134 AS sensor_number,
+         CASE WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(j ->> '$.timestamp' AS DOUBLE) END AS t,
+         {', '.join(f"CASE WHEN json_type(j, '$.{c}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(j ->> '$.{c}' AS DOUBLE) "
+                    f"WHEN json_type(j, '$.{c}') = 'VARCHAR' THEN {num(f"(j ->> '$.{c}')")} END AS {c}"
+                    for c in ('ambient_temperature', 'humidity', 'photosensor'))}
+  FROM m WHERE json_type(j) = 'OBJECT' AND list_contains(json_keys(j), 'sensor_uuid'))
+SELECT sensor_number, CASE WHEN t = floor(t) THEN CAST(make_timestamp(CAST(t AS BIGINT) * 1000000) AS DATE) END AS reading_date,
+       count(*) AS reading_count, {mean('ambient_temperature')} AS avg_temp, {mean('humidity')} AS avg_humidity,
+       {mean('photosensor')} AS avg_light_level
+FROM a GROUP BY 1, 2"""
+
+
 def streaming_sensor_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions of continuous reporting per sensor, split at 30 minutes of silence."""
     work = new_work_dir(spark, "sessions")

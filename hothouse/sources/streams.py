@@ -13,6 +13,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hothouse.functions.measures import MEASURE_COLUMNS
+from hothouse.functions.messages import json_integer, json_measure
 from hothouse.schemas import FEED_MESSAGES, LANDED_READINGS, READING_LINE
 
 # A landed file is named probe-feed-N-YYYY-MM-DD-HH-MM-SS-<uuid>.json; the time is its write time.
@@ -75,6 +77,21 @@ def landed_json_stream(spark: SparkSession, root: str, max_files: int | None = N
     return _with_file_columns(df, root)
 
 
+def enriched_file_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Reading lines of the files that the feed's enrichment lands, measures as text.
+
+    Probes send measures as JSON numbers or as text, and times as whole numbers
+    in any notation; what is neither has no measure or time.
+    """
+    lines = _file_stream(spark, "value STRING", root, None, max_files, {"recursiveFileLookup": "true"}).text(root)
+    parsed = lines.select(F.try_parse_json("value").alias("v"), F.col("_metadata.file_path").alias("file_path"),
+                          F.col("_metadata.file_modification_time").alias("written_at"))
+    return parsed.select(
+        F.try_variant_get("v", "$.sensor_number", "bigint").alias("sensor_number"),
+        json_integer("v", "$.timestamp").alias("timestamp"),
+        *[json_measure("v", f"$.{m}").alias(m) for m in MEASURE_COLUMNS], "file_path", "written_at")
+
+
 def load_readings_json(spark: SparkSession, root: str) -> DataFrame:
     """Batch load of every landed JSON-lines reading file below ``root`` (recursive).
 

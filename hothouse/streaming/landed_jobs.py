@@ -16,11 +16,12 @@ hour once the event-time watermark passes and drops lines that arrive later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hothouse.functions.measures import SUMS, exact_mean, parse_measure_units
+from hothouse.functions.measures import SUMS, exact_mean, mean_from_parts, parse_measure, parse_measure_units
 from hothouse.functions.timecols import epoch_to_timestamp, truncate_epoch
+from hothouse.operators.diagnostics import MEASURE_LIMITS
 from hothouse.operators.sensor_stats import seconds_from_counts, sessions_from_seconds, timed_lines
 from hothouse.streaming.common import merged_means, read_batches, start, write_batch
 from hothouse.streaming.ledger import file_summary, read_ledger, record_files, unseen_lines
@@ -97,6 +98,42 @@ def sliding_location_result(spark, partials_dir: str) -> DataFrame:
     return m.select("location_id", "window_start", "line_count", "avg_temp")
 
 
+HOURLY_LOCATION = f"location_id BIGINT, hour BIGINT, line_count BIGINT, sum_temp {SUMS}, n_temp BIGINT"
+
+
+def hourly_location_temperature(lines: DataFrame, placements: DataFrame, partials_dir: str, checkpoint: str,
+                                max_ahead_seconds: int = 3600, available_now: bool = True):
+    """Per (location, UTC hour) partial temperature sums; impossible values and incredible clocks are left out."""
+    low, high = MEASURE_LIMITS["ambient_temperature"]
+
+    def write(lines: DataFrame, batch_id: int) -> None:
+        t = lines.where((F.col("timestamp") != 0)
+                        & (F.col("timestamp") - max_ahead_seconds <= F.unix_seconds("written_at"))
+                        & parse_measure("ambient_temperature").between(low, high))
+        t = t.join(placements, "sensor_number").withColumn("hour", F.expr("timestamp div 3600"))
+        write_batch(_partial_sums(t, ["location_id", "hour"], {"ambient_temperature": "temp"}), partials_dir, batch_id)
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        _once(df, partials_dir, batch_id, lambda fresh: write(fresh, batch_id))
+
+    return start(lines.writeStream.foreachBatch(per_batch), checkpoint, available_now)
+
+
+def heat_episodes(spark, partials_dir: str, limit: int = 30) -> DataFrame:
+    """Longest runs of consecutive hours whose mean temperature is above ``limit``, from all sums so far.
+
+    Hours are few (one row for each location and hour), so late lines simply
+    change their hour's sum and with it the episodes around it.
+    """
+    hours = read_batches(spark, partials_dir, HOURLY_LOCATION).groupBy("location_id", "hour").agg(
+        F.sum("sum_temp").cast(SUMS).alias("total"), F.sum("n_temp").alias("n"))
+    hot = hours.where(F.col("total") > F.col("n") * limit)
+    nth = F.row_number().over(Window.partitionBy("location_id").orderBy("hour"))
+    return (hot.withColumn("run", F.col("hour") - nth).groupBy("location_id", "run")
+            .agg(epoch_to_timestamp(F.min("hour") * 3600).alias("episode_start"), F.count(F.lit(1)).alias("hot_hours"),
+                 F.max(mean_from_parts("total", "n")).alias("peak_temp")).drop("run"))
+
+
 SECOND_COUNTS = "sensor_number BIGINT, timestamp BIGINT, lines BIGINT"
 
 
