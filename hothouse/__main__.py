@@ -12,12 +12,13 @@ import inspect
 from pyspark.sql import DataFrame
 
 from hothouse.plans import (
-    analytics, feed_reports, lake, model_reports, quality_reports, sensor_reports, star_reports, stream_reports,
+    analytics, curation_reports, feed_reports, lake, model_reports, quality_reports, sensor_reports, star_reports,
+    stream_reports,
 )
 from hothouse.session import build_session
 
 MODULES = (lake, analytics, feed_reports, quality_reports, sensor_reports, star_reports, stream_reports,
-           model_reports)
+           model_reports, curation_reports)
 
 
 def jobs() -> dict:

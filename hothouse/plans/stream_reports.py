@@ -14,7 +14,7 @@ from hothouse.operators.readings import order_daily
 from hothouse.plans import incremental as I
 from hothouse.plans import lake as L
 from hothouse.plans import warehouse as W
-from hothouse.plans.reference_sql import mean, num
+from hothouse.plans.reference_sql import day, mean, num
 from hothouse.session import new_work_dir
 from hothouse.sources.streams import enriched_file_stream, feed_stream, landed_table_stream
 from hothouse.sources.tables import crm_customers, sensor_report
@@ -202,3 +202,20 @@ def incremental_star_load(spark: SparkSession, root: str) -> DataFrame:
     return W.read_star_table(spark, work, "sensorreadings").drop("batch_id")
 
 
+def load_then_lake_workflow(spark: SparkSession, root: str) -> DataFrame:
+    """Load landed files into the warehouse, then into the lake, each file once; returns the audit of each file."""
+    work = new_work_dir(spark, "workflow")
+    run_to_end(I.load_then_lake(_landed(spark, root), sensor_report(spark, root), crm_customers(spark, root), work,
+                                f"{work}/checkpoint"))
+    return I.file_audit(spark, work)
+
+
+LOAD_THEN_LAKE_WORKFLOW_SQL = f"""WITH links AS (
+  SELECT sensor_number, count(*) AS links FROM sensor_report JOIN crm_customers USING (customer_id) GROUP BY 1),
+lines AS (
+  SELECT r.*, CASE WHEN "timestamp" IS NOT NULL THEN coalesce(links, 0) ELSE 0 END AS facts,
+         struct_pack(s := r.sensor_number, d := {day('"timestamp"')}) AS sensor_day
+  FROM landed_readings r LEFT JOIN links USING (sensor_number))
+SELECT file_path, min(written_at) AS written_at, count(*) AS line_count, CAST(sum(facts) AS BIGINT) AS fact_rows,
+       count(DISTINCT sensor_day) AS sensor_days
+FROM lines GROUP BY 1"""

@@ -12,6 +12,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hothouse.functions.measures import MEASURE_COLUMNS
 from hothouse.functions.messages import json_integer, json_measure
@@ -92,14 +93,22 @@ def enriched_file_stream(spark: SparkSession, root: str, max_files: int | None =
         *[json_measure("v", f"$.{m}").alias(m) for m in MEASURE_COLUMNS], "file_path", "written_at")
 
 
-def load_readings_json(spark: SparkSession, root: str) -> DataFrame:
+def load_readings_json(spark: SparkSession, root: str, broken_lines_dir: str | None = None) -> DataFrame:
     """Batch load of every landed JSON-lines reading file below ``root`` (recursive).
 
-    A line that is not a JSON object of the expected types fails the load.
+    A line that is not a JSON object of the expected types fails the load. With
+    ``broken_lines_dir`` such lines are written there with their file, and the
+    others are loaded.
     """
-    df = (spark.read.schema(READING_LINE).options(recursiveFileLookup=True, mode="FAILFAST")
-          .option("pathGlobFilter", "*.{json,txt}").json(root))
-    return _with_file_columns(df, root)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{json,txt}")
+    if broken_lines_dir is None:
+        return _with_file_columns(reader.schema(READING_LINE).option("mode", "FAILFAST").json(root), root)
+    lines = reader.schema(StructType([*READING_LINE.fields, StructField("broken", StringType())])).option(
+        "columnNameOfCorruptRecord", "broken").json(root)
+    # Spark reads the broken text only together with a column of the file, hence reading_id.
+    (lines.where("broken is not null").select(F.col("_metadata.file_path").alias("file_path"), "reading_id", "broken")
+     .write.mode("append").parquet(broken_lines_dir))
+    return _with_file_columns(lines.where("broken is null"), root)
 
 
 def _with_file_columns(df: DataFrame, root: str) -> DataFrame:

@@ -120,6 +120,10 @@ def test_load_from_raw_files_fails_on_a_malformed_line(spark, work):
         f.write('{"reading_id":"r2","sensor_num\n')
     with pytest.raises(Exception, match="MALFORMED|Malformed"):
         W.load_batch_from_files(spark, *inputs, f"{work}/wh2")
+    W.load_batch_from_files(spark, *inputs, f"{work}/wh3", broken_lines_dir=f"{work}/broken")
+    assert [r.reading_id for r in W.read_star_table(spark, f"{work}/wh3", "sensorreadings").collect()] == ["r1"]
+    broken = spark.read.parquet(f"{work}/broken").collect()
+    assert len(broken) == 1 and broken[0].file_path.endswith("two.json") and broken[0].broken.startswith('{"reading_id":"r2"')
 
 
 def test_lake_table_round_trip_with_null_sensor(spark, work):

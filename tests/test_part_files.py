@@ -12,10 +12,11 @@ from hothouse.plans import incremental as I
 from hothouse.plans import stream_reports as R
 from hothouse.session import new_work_dir
 from hothouse.sources.streams import landed_table_stream
-from hothouse.sources.tables import landed_readings
+from hothouse.sources.tables import crm_customers, landed_readings, sensor_report
 from hothouse.streaming import feed_jobs as FJ
 from hothouse.streaming import landed_jobs as LJ
 from hothouse.streaming.common import run_to_end
+from hothouse.streaming.ledger import recorded_lines
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +71,24 @@ def test_redelivery_after_a_batch_without_messages(spark):
         query = run_to_end(FJ.dedup_redeliveries(feed_stream(spark, f"{work}/feed"), f"{work}/out", f"{work}/checkpoint"))
     assert query is not None
     assert sorted(r.msg_seq for r in FJ.read_deduplicated(spark, f"{work}/out").collect()) == [0, 5]
+
+
+def test_lake_follows_the_warehouse_and_both_answer_sql(spark, parted):
+    work, path = new_work_dir(spark, "workflow"), f"{parted}/landed_readings.parquet"
+    report, crm = sensor_report(spark, parted), crm_customers(spark, parted)
+    for _ in range(2):  # the second run finds nothing new
+        run_to_end(I.load_then_lake(landed_table_stream(spark, path, max_files=1), report, crm, work, f"{work}/c",
+                                    database="workflow_test"))
+    assert rows(I.file_audit(spark, work)) == rows(R.load_then_lake_workflow(spark, data_dir("sf0.001")))
+    named = spark.sql("""SELECT DISTINCT s.sensor_name, a.reading_date, a.avg_temp
+                         FROM workflow_test.sensors s JOIN workflow_test.sensor_avg a USING (sensor_number)""")
+    assert named.count() > 0
+    assert spark.table("workflow_test.sensorreadings").count() == I.file_audit(spark, work).agg(F.sum("fact_rows")).first()[0]
+
+
+def test_lake_takes_only_recorded_files(spark, parted):
+    lines, ledger_dir = landed_readings(spark, parted), f"{new_work_dir(spark, 'ledger')}/ledger"
+    names = sorted(r[0] for r in lines.select("file_path").distinct().collect())
+    I.record_files(I.file_summary(lines.where(F.col("file_path") == names[0])), ledger_dir, "warehouse", "0")
+    passed = recorded_lines(lines, I.read_ledger(spark, ledger_dir), "warehouse")
+    assert {r[0] for r in passed.select("file_path").distinct().collect()} == {names[0]}
