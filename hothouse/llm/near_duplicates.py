@@ -32,7 +32,7 @@ from hothouse.llm.graph import components
 from hothouse.llm.storage import stored
 
 #: Hashes per document in the first search, over all documents, and in the second, over those it leaves.
-FIRST, SECOND = 64, 256
+FIRST, SECOND = 32, 256
 
 
 def shingle_sets(n_words: int, most: int | None = None):
@@ -125,10 +125,10 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, t
     rows = stored(map_texts(source, lambda: shingle_sets(n_words, FIRST), sketch.format("sketch"), keep=["doc_id"])
                   .select("doc.doc_id", "n", "node", "sketch"), "sketches")
 
-    classes = rows.where("node is not null").groupBy("node", "n").agg(F.min("doc_id").alias("first_id"))
+    sets_once = rows.where("node is not null").groupBy("node", "n")
+    classes = sets_once.agg(F.min("doc_id").alias("first_id"))
+    alone = sets_once.agg(F.first("sketch").alias("sketch"))  # equal sets have equal sketches
     first = _Bounds(threshold, FIRST)
-    alone = rows.where("node is not null").join(
-        classes.select("node", F.col("first_id").alias("doc_id")), ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
     shared = _shared_values(alone).groupBy("node", "n").agg(F.count("*").alias("shared"))
     likely = shared.where(F.col("shared") >= F.least(first.needed(F.col("n")), F.lit(first.least)))
     ids = likely.join(classes, ["node", "n"]).select("first_id", F.col("node").alias("likely"))
