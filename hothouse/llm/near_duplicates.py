@@ -149,11 +149,13 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, t
     roots = components(links)
     placed = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                        F.min("n").alias("least_n"), F.min(own).alias("least_own"),
+                                        F.min("n").alias("least_n"), F.max("n").alias("most_n"),
+                                        F.min(own).alias("least_own"),
                                         F.min(F.struct(own.alias("own"), "root")).alias("main")).where("low <> high")
-    # With u shingles of its own, a document of n reaches at most (n - u) / (n + the partner's own).
+    # With u shingles of its own, a document of n reaches at most (n - u) / (n + the partner's own). This holds only
+    # where the sketches of all possible partners are whole: others lack shingles that both texts have.
     open_ = placed.join(apart, "value").where(
-        (F.col("n") > SECOND) | (F.col("n") - own >= threshold * F.greatest(
+        ((F.col("n") > threshold * SECOND) & (F.col("most_n") > SECOND)) | (F.col("n") - own >= threshold * F.greatest(
             F.col("n") + F.col("least_own"), F.col("least_n") + own) - 1e-9))
     # In the first list that two documents have in common, all that they share is still to come. So a pair
     # that this rules out is either not similar or found in an earlier list.

@@ -57,6 +57,19 @@ def test_near_duplicates_match_all_pairs(docs):
     assert left.columns == docs.columns and left.count() == len({x for _, _, x in expected})
 
 
+def test_shortened_copy_finds_its_only_partner(spark):
+    """A copy cut to just under a full sketch, among longer versions of which one alone is similar to it."""
+    draw, texts = random.Random(4), []
+    for page in range(3):
+        body = [f"p{page}w{i}" for i in range(303)]
+        for edits in [*[draw.sample(range(10, 240), 2) for _ in range(12)], [262, 272, 282, 292]]:
+            texts.append(" ".join(f"new{len(texts)}" if i in edits else w for i, w in enumerate(body)))
+        texts.append(" ".join(body[:253]))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table).collect()}
+    assert found == {i: i // 14 * 14 for i in range(len(texts))}
+
+
 def test_passages_match_brute_force(spark, docs):
     body = [r.text for r in docs.orderBy("doc_id").collect() if r.text]
     items = [(1, " ".join(body[3].split()[:15])), (2, "a b"), (3, None), (4, "Ö ß"), (5, body[4][:200]), (5, body[4][:200])]
