@@ -3,7 +3,8 @@
 Counts of words and of pairs of words are gathered from the whole corpus. The
 filter keeps each under its quantised logarithm: an entry of level q is put in
 once for each level from 1 to q, and a reader asks for level 1, 2, 3 and so on
-until one is missing. The filter is broadcast; its size is bounded.
+until one is missing. The filter grows with the corpus. It is broadcast in blocks
+of bounded size; where there are several, each is looked up in a pass of its own.
 
 A plain model of single words is scored beside it from exact counts: those of
 frequent words are broadcast, those of all others joined.
@@ -12,6 +13,7 @@ frequent words are broadcast, those of all others joined.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hothouse.llm.arrow import map_texts
+from hothouse.llm.arrow import carried, map_texts
 from hothouse.llm.bytewords import NOT_SPACE, mix, word_chunks
 from hothouse.llm.languages import held_out
 from hothouse.llm.storage import stored
@@ -28,7 +30,7 @@ from hothouse.llm.storage import stored
 END = mix(np.array([3], np.uint64))[0]
 PROBES = 4
 BITS_PER_ENTRY = 8
-#: Bound of the broadcast filter. Where counts exceed it, the rarest pairs are left to the model of single words.
+#: Bound of a broadcast block of the filter.
 FILTER_BYTES = 256 << 20
 FREQUENT = 1 << 20
 SMOOTHING = 0.1
@@ -61,8 +63,18 @@ def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
+def _keys(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each token's hash, followed by that of its pair."""
+    return np.stack([tokens, _pairs(tokens, bounds)], axis=1).ravel()
+
+
+def _segments(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The segment of each key, by its first bits; ``parts`` is a power of two above one."""
+    return (keys >> np.uint64(64 - (parts.bit_length() - 1))).astype(np.int64)
+
+
 class Filter(NamedTuple):
-    """Bits of all segments; of each segment, its first bit and its size."""
+    """Bits of a block's segments; of every segment, its first bit and its size, 0 in other blocks."""
 
     bits: np.ndarray
     starts: np.ndarray
@@ -70,8 +82,8 @@ class Filter(NamedTuple):
 
     def level(self, keys: np.ndarray) -> np.ndarray:
         """Quantised log-count of each key: the highest level up to which all are present."""
-        segment = (keys >> np.uint64(64 - (len(self.sizes).bit_length() - 1))).astype(np.int64) if len(self.sizes) > 1 else 0
-        start, size = np.broadcast_to(self.starts[segment], keys.shape), np.broadcast_to(self.sizes[segment], keys.shape)
+        segment = _segments(keys, len(self.sizes))
+        start, size = self.starts[segment], self.sizes[segment]
         found, open_ = np.zeros(len(keys), np.int8), np.flatnonzero(size > 0)
         while len(open_):
             own = found[open_[0]] + 1
@@ -93,13 +105,9 @@ def _places(keys: np.ndarray, level: int, size) -> Iterator[np.ndarray]:
         spread = spread + step
 
 
-def _segment(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:
-    """The filter's part for these keys, in at most ``most_bytes``."""
+def _segment(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """The filter's part for these keys."""
     levels = np.floor(np.log2(counts)).astype(int) + 1 if len(counts) else counts
-    least = 1
-    while len(levels) and levels[levels >= least].sum() * BITS_PER_ENTRY > most_bytes * 8:
-        least += 1
-    keys, levels = keys[levels >= least], levels[levels >= least]
     size = -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8
     bits = np.zeros(size, bool)
     for level in range(1, levels.max(initial=0) + 1):
@@ -108,12 +116,34 @@ def _segment(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def _blocks(sizes: np.ndarray, most_bytes: int) -> np.ndarray:
+    """The block of each segment. A block holds ``most_bytes`` or less, or one segment."""
+    blocks, block, filled = np.zeros(len(sizes), np.int64), 0, 0
+    for i, size in enumerate(sizes.tolist()):
+        if filled and filled + size > most_bytes:
+            block, filled = block + 1, 0
+        blocks[i], filled = block, filled + size
+    return blocks
+
+
 class Model(NamedTuple):
-    filter: Filter
+    """Frequent words with their counts, and the block of each segment of the filter."""
+
+    blocks: np.ndarray
     words: np.ndarray
     counts: np.ndarray
     total: int
     distinct: int
+    #: ``part`` and ``bits`` of each segment; stays on the driver.
+    segments: DataFrame | None
+
+    def block(self, number: int) -> Filter:
+        own = np.flatnonzero(self.blocks == number)
+        sizes, bits = np.zeros(len(self.blocks), np.uint64), []
+        for row in self.segments.where(F.col("part").between(int(own[0]), int(own[-1]))).orderBy("part").toLocalIterator():
+            sizes[row.part] = len(row.bits) * 8
+            bits.append(np.frombuffer(row.bits, np.uint8))
+        return Filter(np.concatenate(bits) if bits else np.zeros(0, np.uint8), np.cumsum(sizes) - sizes, sizes)
 
 
 def learn(docs: DataFrame, text: str = "text", filter_bytes: int = FILTER_BYTES, frequent: int = FREQUENT) -> tuple[Model, DataFrame]:
@@ -140,7 +170,7 @@ def learn(docs: DataFrame, text: str = "text", filter_bytes: int = FILTER_BYTES,
             out[kind] = _summed(np.frombuffer(b"".join(own["keys"].to_pylist()), np.uint64),
                                 np.frombuffer(b"".join(own["n"].to_pylist()), np.uint32).astype(np.int64))
         words, n = out[0]
-        bits = _segment(np.concatenate([words, out[1][0]]), np.concatenate([n, out[1][1]]), filter_bytes // parts)
+        bits = _segment(np.concatenate([words, out[1][0]]), np.concatenate([n, out[1][1]]))
         top = np.sort(np.argsort(-n, kind="stable")[: frequent // parts])
         return pa.table({"part": pa.array([part], pa.int32()), "words": [words.view(np.int64)], "n": [n], "bits": [bits],
                          "top": [words[top].tobytes()], "top_n": [n[top].tobytes()]})
@@ -151,19 +181,44 @@ def learn(docs: DataFrame, text: str = "text", filter_bytes: int = FILTER_BYTES,
     table = merged.select(F.explode(F.arrays_zip("words", "n")).alias("x")).select(F.col("x.words").alias("word"), F.col("x.n").alias("count"))
     total, distinct = merged.agg(F.sum(F.aggregate("n", F.lit(0).cast("long"), lambda a, x: a + x)), F.sum(F.size("n"))).first()
 
-    sizes, bits, top, top_n = np.zeros(parts, np.uint64), [], [], []
-    for row in merged.select("part", "bits", "top", "top_n").orderBy("part").toLocalIterator():
-        sizes[row.part] = len(row.bits) * 8
-        bits.append(np.frombuffer(row.bits, np.uint8))
+    sizes, top, top_n = np.zeros(parts, np.int64), [], []
+    for row in merged.select("part", F.length("bits").alias("size"), "top", "top_n").orderBy("part").toLocalIterator():
+        sizes[row.part] = row.size
         top.append(np.frombuffer(row.top, np.uint64))
         top_n.append(np.frombuffer(row.top_n, np.int64))
     join = lambda x, kind: np.concatenate(x) if x else np.zeros(0, kind)
-    return Model(Filter(join(bits, np.uint8), np.cumsum(sizes) - sizes, sizes), join(top, np.uint64), join(top_n, np.int64),
-                 total or 0, distinct or 0), table
+    return Model(_blocks(sizes, filter_bytes), join(top, np.uint64), join(top_n, np.int64), total or 0, distinct or 0,
+                 merged.select("part", "bits")), table
+
 
+def _block_levels(texts: pa.Array, blocks: np.ndarray, number: int, block: Filter) -> tuple[list]:
+    """For each text, a byte for each of its keys in this block."""
+    out = []
+    for words in word_chunks(texts, NOT_SPACE):
+        tokens, bounds = _tokens(words)
+        keys = _keys(tokens, bounds)
+        own = blocks[_segments(keys, len(blocks))] == number
+        each, back = np.unique(keys[own], return_inverse=True)
+        levels = block.level(each)[back]
+        cuts = np.append(0, np.cumsum(own))[2 * bounds]
+        out += [levels[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return (out,)
 
-def _score(texts: pa.Array, model: Model) -> tuple[list, list, list, list, list]:
-    """Tokens, those known among frequent words, their plain score, hashes of other words, and the model's score."""
+
+def _in_order(levels: list[bytes], blocks: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The levels of all keys, from those of each text block by block."""
+    of_block = blocks[_segments(_keys(tokens, bounds), len(blocks))]
+    of_text = np.repeat(np.arange(len(levels)), 2 * np.diff(bounds))
+    out = np.empty(len(of_block), np.int8)
+    out[np.lexsort((of_block, of_text))] = np.frombuffer(b"".join(levels), np.int8)
+    return out
+
+
+def _score(texts: pa.Array, model: Model, block: Filter | None, looked_up: pa.Array | None = None) -> tuple[list, list, list, list, list]:
+    """Tokens, those known among frequent words, their plain score, hashes of other words, and the model's score.
+
+    Levels come from ``block`` if it is the whole filter, else from ``looked_up``.
+    """
     whole = model.total + SMOOTHING * (model.distinct + 1)
     sizes, known, base, others, scores = [], [], [], [], []
     typical = np.append(0, 2.0 ** np.arange(64) * 1.4)  # of counts of a level
@@ -174,10 +229,13 @@ def _score(texts: pa.Array, model: Model) -> tuple[list, list, list, list, list]
         at = np.minimum(np.searchsorted(model.words, each), max(0, len(model.words) - 1))
         exact = np.where(model.words[at] == each, model.counts[at], 0) if len(model.words) else np.zeros(len(each), np.int64)
         plain = np.where(exact > 0, np.log10((exact + SMOOTHING) / whole), 0)[back]
-        rough = typical[model.filter.level(each)][back]
+        if looked_up is None:
+            rough, pair = typical[block.level(each)][back], typical[block.level(_pairs(tokens, bounds))]
+        else:
+            own = looked_up.slice(len(sizes), len(bounds) - 1).to_pylist()
+            rough, pair = typical[_in_order(own, model.blocks, tokens, bounds)].reshape(-1, 2).T
         before = np.append(0, rough[:-1])
-        before[bounds[:-1]] = typical[model.filter.level(np.array([END]))[0]]
-        pair = typical[model.filter.level(_pairs(tokens, bounds))]
+        before[bounds[:-1]] = rough[bounds[1:] - 1]  # the end
         pair = np.minimum(pair, np.minimum(before, rough))  # a pair is no more frequent than its words
         chance = (pair + PAIR_WEIGHT * (rough + SMOOTHING) / whole) / (before + PAIR_WEIGHT)
         starts = bounds[:-1]
@@ -192,6 +250,23 @@ def _score(texts: pa.Array, model: Model) -> tuple[list, list, list, list, list]
     return sizes, known, base, others, scores
 
 
+def _looked_up(texts: DataFrame, model: Model) -> DataFrame:
+    """``row`` and ``levels`` of ``texts``, from one pass for each block of the filter."""
+    passes = []
+    for number in range(int(model.blocks[-1]) + 1):
+        shared = texts.sparkSession.sparkContext.broadcast((model.blocks, number, model.block(number)))
+
+        def prepare(shared=shared):
+            own = shared.value
+            return lambda column: _block_levels(column, *own)
+
+        found = map_texts(texts, prepare, "levels binary", keep=["row"])
+        passes.append(stored(found.select("doc.row", F.lit(number).alias("block"), "levels"), "levels"))
+        shared.destroy()
+    return reduce(DataFrame.union, passes).groupBy("row").agg(F.aggregate(
+        F.array_sort(F.collect_list(F.struct("block", "levels"))), F.lit(b""), lambda done, x: F.concat(done, x["levels"])).alias("levels"))
+
+
 def score_texts(docs: DataFrame, learnt: tuple[Model, DataFrame], text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """Adds ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10 probabilities) to each row of ``docs``.
 
@@ -200,14 +275,21 @@ def score_texts(docs: DataFrame, learnt: tuple[Model, DataFrame], text: str = "t
     no token and gives every one the same probability.
     """
     model, table = learnt
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    whole_filter = model.blocks[-1] == 0
+    shared = docs.sparkSession.sparkContext.broadcast((model._replace(segments=None), model.block(0) if whole_filter else None))
 
     def prepare():
         own = shared.value
-        return lambda texts: _score(texts, own)
-
-    scored = stored(map_texts(docs, prepare, "n_tokens long, known long, base double, others array<long>, score double", text, keep)
-                    .withColumn("row", F.monotonically_increasing_id()), "scores")
+        return lambda texts, *levels: _score(texts, *own, *levels)
+
+    results = "n_tokens long, known long, base double, others array<long>, score double"
+    if whole_filter:
+        scored = map_texts(docs, prepare, results, text, keep)
+    else:
+        texts = stored(carried(docs, text, keep).withColumn("row", F.monotonically_increasing_id()), "texts")
+        scored = map_texts(texts.join(_looked_up(texts, model), "row"), prepare, results, keep=["doc"], beside=["levels"])
+        scored = scored.withColumn("doc", F.col("doc.doc"))
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     whole = model.total + SMOOTHING * (model.distinct + 1)
     count = F.coalesce("count", F.lit(0))
     rest = (scored.select("row", F.explode("others").alias("word")).join(table, "word", "left")

@@ -207,6 +207,15 @@ def test_language_model_counts(spark, docs):
             assert r.score <= 0
 
 
+def test_language_model_uses_all_counts_in_small_blocks(docs):
+    scores = []
+    for size in (1 << 28, 1 << 13):
+        model, table = language_model.learn(docs, filter_bytes=size)
+        scores.append(sorted((r.doc.doc_id or -1, r.n_tokens, r.score) for r in language_model.score_texts(docs, (model, table)).collect()))
+    assert scores[0] == scores[1]
+    assert model.blocks[-1] > 0
+
+
 def test_network_gradients_and_learning():
     data, offsets = next(toxicity.chunks(pa.array(["the quick brown fox " * 20, "a lazy dog", "", "you fool"])))
     inputs, network = recurrent.Inputs(data, offsets), recurrent.Network(1)
