@@ -114,6 +114,22 @@ def test_strict_personal_data_matches_python(spark):
     assert shown == "é€ 😀 mail: [email] +49 30 1234567"[:11] + "[email]" + texts[3][39:]
 
 
+def test_personal_data_in_other_layouts(spark):
+    """All numbers and addresses are made up for the test."""
+    draw, texts = random.Random(6), []
+    digits = lambda n: "".join(draw.choices("0123456789", k=n))
+    for i in range(150):
+        texts += [f"so we met +1 ({digits(3)}) 555-{digits(4)} there", f"and then user{i}@mail.example.com wrote",
+                  f"seen from 10.{i}.113.{100 + i % 100} again", f"under number {digits(16)} in the list"]
+    known = len(texts)
+    loose = ["1 (743) 555-3824", "joe.doe (at) example (dot) com"]
+    texts += [f"so we met {x} there" for x in loose for _ in range(40)] + ["row 1700000000 of it", "look @ this. Then go"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc.doc_id: [r.doc.text[s.start:s.end] for s in r.spans] for r in personal_data.find_personal_data(table).collect()}
+    assert [found[known + i] for i in range(80)] == [[x] for x in loose for _ in range(40)]
+    assert [found[known + 80 + i] for i in range(2)] == [[], []]
+
+
 def test_shards_are_even_and_curve_is_continuous(spark, docs):
     cells = spark.range(512).select(*[F.expr(f"cast(id div {8 ** i} % 8 as int)").alias(f"c{i}") for i in range(3)])
     order = sorted((r[3], r[:3]) for r in cells.select("*", sharding.hilbert_index([F.col(f"c{i}") for i in range(3)], 3)).collect())
