@@ -33,6 +33,8 @@ from hothouse.llm.storage import stored
 
 #: Hashes per document in the first search, over all documents, and in the second, over those it leaves.
 FIRST, SECOND = 32, 256
+#: Sets in each part of a large group of candidates.
+PART = 128
 
 
 def shingle_sets(n_words: int, most: int | None = None):
@@ -109,6 +111,44 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.where(F.col("both") >= (F.col("sum") - F.col("both")) * threshold - 1e-9).select("a", "b")
 
 
+def _similar_in_cells(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The same for many pairs among few sets.
+
+    Sets that pairs connect are dealt into parts of about ``PART``, and two parts
+    are compared in one task. So a set travels once for each part that it has
+    partners in, not once for each partner.
+    """
+    groups = components(pairs)
+    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / PART).alias("parts"))
+    placed = groups.join(sizes, "root").select("node", "root", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"))
+    a, b = (placed.select(F.col("node").alias(x), F.col("root").alias(f"{x}_root"), F.col("part").alias(f"{x}_part")) for x in "ab")
+    cell = ["root", "low", "high"]
+    sought = stored(pairs.join(a, "a").join(b, "b").select(
+        "a", "b", F.col("a_root").alias("root"), F.least("a_part", "b_part").alias("low"), F.greatest("a_part", "b_part").alias("high")), "cells")
+    needed = sought.select(*[F.col(c).alias(f"of_{c}") for c in cell], F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = needed.join(sets.select("node", "shingles"), "node")
+
+    def compare(own: pa.Table, held: pa.Table) -> pa.Table:
+        shingle = dict(zip(held["node"].to_pylist(), (np.sort(x.values.to_numpy()) for x in held["shingles"]), strict=True))
+        own, found = own.select(["a", "b"]).sort_by("a"), []
+        firsts, seconds = own["a"].to_pylist(), own["b"].to_pylist()
+        at = 0
+        while at < len(firsts):
+            one, last = shingle[firsts[at]], at
+            while last < len(firsts) and firsts[last] == firsts[at] and last - at < PART:
+                last += 1
+            others = [shingle[b] for b in seconds[at:last]]
+            size = np.array([len(x) for x in others])
+            joined = np.concatenate(others)
+            same = one[np.minimum(np.searchsorted(one, joined), len(one) - 1)] == joined
+            both = np.add.reduceat(same, np.cumsum(size) - size, dtype=np.int64)
+            found.append(both >= (size + len(one) - both) * threshold - 1e-9)
+            at = last
+        return own.filter(pa.array(np.concatenate(found) if found else [], pa.bool_()))
+
+    return sought.groupBy(*cell).cogroup(needed.groupBy(*[f"of_{c}" for c in cell])).applyInArrow(compare, "a binary, b binary")
+
+
 def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, text: str = "text",
                     key: str = "doc_id") -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
@@ -157,16 +197,20 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, t
     open_ = placed.join(apart, "value").where(
         ((F.col("n") > threshold * SECOND) & (F.col("most_n") > SECOND)) | (F.col("n") - own >= threshold * F.greatest(
             F.col("n") + F.col("least_own"), F.col("least_n") + own) - 1e-9))
-    # In the first list that two documents have in common, all that they share is still to come. So a pair
-    # that this rules out is either not similar or found in an earlier list.
-    side = ["value", "node", "n", "rest", "root"]
-    x = open_.where(F.col("root") != F.col("main.root")).select(*side).alias("x")
-    y = open_.select(*side).alias("y")
+    # Two documents meet only in the first list that they have in common. All that they share is still to come there,
+    # so a pair that this rules out is not similar.
+    ordered = open_.groupBy("node", "n", "root").agg(F.sort_array(F.collect_list(F.struct(
+        F.negate("rest").alias("order"), "value", F.col("main.root").alias("main")))).alias("all"))
+    met = ordered.select("*", F.posexplode("all").alias("at", "x")).select(
+        "x.value", "node", "n", "root", "x.main", F.negate("x.order").alias("rest"),
+        F.transform(F.slice("all", F.lit(1), F.col("at")), lambda x: x["value"]).alias("earlier"))
+    x, y = met.where("root <> main").alias("x"), met.alias("y")
     rest = x.join(y, "value").where(
-        (F.col("x.root") != F.col("y.root"))
-        & second.possible(F.col("x.n"), F.col("x.rest"), F.col("y.n"), F.col("y.rest")))
-    more = _similar(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-                    .distinct(), sets, threshold)
+        (F.col("x.root") != F.col("y.root")) & ((F.col("y.root") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
+        & second.possible(F.col("x.n"), F.col("x.rest"), F.col("y.n"), F.col("y.rest"))
+        & ~F.arrays_overlap("x.earlier", "y.earlier"))
+    pairs = stored(rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")), "pairs")
+    more = _similar_in_cells(pairs, sets, threshold)
 
     roots = components(links.union(more))
     named = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
