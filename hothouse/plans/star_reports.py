@@ -12,6 +12,7 @@ from hothouse.operators import star
 from hothouse.operators.quality import constraint_violations
 from hothouse.plans import warehouse as W
 from hothouse.plans.analytics import loaded_fact
+from hothouse.plans.catalog import register_star_tables
 from hothouse.plans.reference_sql import FACT_CTE, num, ts
 from hothouse.session import new_work_dir
 from hothouse.sources.tables import crm_customers, landed_readings, sensor_report
@@ -256,6 +257,31 @@ CUSTOMER_DIMENSION_UPSERT_SQL = """SELECT customer_id, company, city, state FROM
 WHERE customer_id IN (SELECT customer_id FROM crm_customers GROUP BY 1 HAVING count(*) = 1)"""
 
 
+LOAD_BY_SENSOR = """SELECT sensor_number, sum(staged) AS staged_lines, sum(listed) AS report_lines, sum(loaded) AS fact_rows
+FROM (SELECT sensor_number, count(*) AS staged, 0L AS listed, 0L AS loaded FROM {db}.staging_events GROUP BY sensor_number
+      UNION ALL SELECT sensor_number, 0L, count(*), 0L FROM {db}.staging_sensors GROUP BY sensor_number
+      UNION ALL SELECT sensor_number, 0L, 0L, count(*) FROM {db}.sensorreadings GROUP BY sensor_number)
+WHERE sensor_number IS NOT NULL GROUP BY sensor_number"""
+
+
+def warehouse_load_by_sensor(spark: SparkSession, root: str, database: str = "warehouse") -> DataFrame:
+    """Each sensor's lines in the staging tables and rows in the fact, by SQL over the tables that a load registers.
+
+    Fewer fact rows than staged lines: readings found no report line or customer,
+    or had no time. More: repeated report lines or customer files multiply them.
+    """
+    register_star_tables(spark, run_full_load(spark, root).warehouse_dir, database)
+    return spark.sql(LOAD_BY_SENSOR.format(db=database))
+
+
+WAREHOUSE_LOAD_BY_SENSOR_SQL = f"""WITH {FACT_CTE},
+s AS (SELECT sensor_number FROM landed_readings UNION SELECT sensor_number FROM sensor_report)
+SELECT sensor_number, (SELECT count(*) FROM landed_readings r WHERE r.sensor_number = s.sensor_number) AS staged_lines,
+       (SELECT count(*) FROM sensor_report r WHERE r.sensor_number = s.sensor_number) AS report_lines,
+       (SELECT count(*) FROM fact WHERE fact.sensor_number = s.sensor_number) AS fact_rows
+FROM s WHERE sensor_number IS NOT NULL"""
+
+
 def star_table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the staging and star tables after a one-batch load, with NOT NULL-quarantined rows.
 

@@ -40,12 +40,6 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
         raise
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def merged_means(partials: DataFrame, keys: list[str], measures: list[str], count_col: str = "line_count") -> DataFrame:
     """Merge per-batch ``sum_<m>``/``n_<m>`` partials into means per key (never a mean of means)."""
     aggs = [F.sum(count_col).alias(count_col)]

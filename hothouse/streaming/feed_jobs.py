@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from hothouse.functions.timecols import ts_hour
 from hothouse.operators import feed as FD
-from hothouse.streaming.common import start, table_exists, write_batch
+from hothouse.session import path_exists
+from hothouse.streaming.common import start, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -158,7 +159,7 @@ def dedup_redeliveries(feed: DataFrame, out_dir: str, checkpoint: str, window_se
         spark = df.sparkSession
         batch = FD.sensor_messages(df).select("msg_seq", "received_at", "payload")
         before = f"{state_dir}/slot={(batch_id - 1) % 3}"
-        state = (spark.read.schema(DEDUP_STATE).parquet(before) if batch_id and table_exists(spark, before)
+        state = (spark.read.schema(DEDUP_STATE).parquet(before) if batch_id and path_exists(spark, before)
                  else spark.createDataFrame([], DEDUP_STATE))
         kept, new_state = drop_redeliveries(batch, state, window_seconds)
         write_batch(kept, rows_dir, batch_id)

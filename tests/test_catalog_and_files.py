@@ -9,11 +9,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from hothouse.operators.readings import staging_events
 from hothouse.plans import catalog as C
 from hothouse.plans import lake as L
 from hothouse.plans import warehouse as W
 from hothouse.sources.files import load_customers_json, load_sensors_csv, scan_json_inferred
 from hothouse.sources.streams import load_readings_json
+from hothouse.sources.tables import crm_customers, landed_readings, sensor_report
 
 
 @pytest.fixture()
@@ -156,6 +158,32 @@ def test_tables_bucketed_on_the_join_key_join_without_a_shuffle(spark, work):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_loaded_fact_and_sensors_join_without_a_shuffle(spark, sf001, work):
+    """Two batches and a replay: the registered tables stay bucketed by sensor, each file sorted, and hold every row once."""
+    lines, report, crm = landed_readings(spark, sf001), sensor_report(spark, sf001), crm_customers(spark, sf001)
+    early = F.col("written_at") < "2025-05-10"
+    for batch, part in (("0", lines.where(early)), ("1", lines.where(~early)), ("1", lines.where(~early))):
+        W.load_batch(part, report, crm, f"{work}/wh", batch)
+    C.register_star_tables(spark, f"{work}/wh", "wh_load")
+    fact, sensors = spark.table("wh_load.sensorreadings"), spark.table("wh_load.sensors").select("sensor_number", "sensor_name")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = fact.join(sensors, "sensor_number")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        shuffled = W.read_star_table(spark, f"{work}/wh", "sensorreadings").join(
+            W.read_star_table(spark, f"{work}/wh", "sensors").select("sensor_number"), "sensor_number")
+        assert joined.count() == shuffled.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert fact.count() == W.fact_from_staging(staging_events(lines), report, crm).where("epoch is not null").count()
+    for file in fact.where("batch_id = '1'").inputFiles():
+        seconds = [r.timestamp for r in spark.read.parquet(file).select("timestamp").collect()]
+        assert seconds == sorted(seconds)
+    assert spark.table("wh_load.staging_events").count() == lines.where(~early).count()
+
+
 def test_registering_refuses_to_replace_a_managed_table(spark, work):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS wh_m LOCATION '{work}/dbm'")
     spark.range(3).write.saveAsTable("wh_m.sensor_avg")
