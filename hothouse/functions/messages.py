@@ -104,6 +104,35 @@ def enriched_line(obj, sensor_number, reading_id) -> Column:
 NUMBER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 
+def json_type(value) -> Column:
+    """'object', 'array', 'string', 'number', 'boolean' or 'null'."""
+    kind = F.schema_of_variant(_col(value))
+    return (F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").when(kind == "STRING", "string")
+            .when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null").otherwise("number"))
+
+
+def message_fields(parsed) -> Column:
+    """Array of (field, json_type) of a message object, fields of objects inside it included; NULL if it is no object.
+
+    There are at most as many levels as objects, so one step for each object
+    that the message's type names reaches all of them.
+    """
+    shape = "array<struct<field:string, value:variant, level:int>>"
+
+    def entries(value: Column, level: Column, prefix: Column) -> Column:
+        return F.transform(F.map_entries(payload_object(value)), lambda e: F.struct(
+            F.concat(prefix, e["key"]).alias("field"), e["value"].alias("value"), level.cast("int").alias("level")))
+
+    def deeper(found: Column, level: Column) -> Column:
+        objects = F.filter(found, lambda f: (f["level"] == level) & (json_type(f["value"]) == "object"))
+        below = F.flatten(F.transform(objects, lambda f: entries(f["value"], level + 1, F.concat(f["field"], F.lit(".")))))
+        return F.concat(found, below).cast(shape)
+
+    steps = F.sequence(F.lit(1), F.greatest(F.lit(1), F.regexp_count(F.schema_of_variant(_col(parsed)), F.lit("OBJECT<"))))
+    every = F.reduce(steps, entries(_col(parsed), F.lit(1), F.lit("")).cast(shape), deeper)
+    return F.array_distinct(F.transform(every, lambda f: F.struct(f["field"].alias("field"), json_type(f["value"]).alias("json_type"))))
+
+
 def json_measure(parsed, path: str) -> Column:
     """The text of a JSON string, or a JSON number as a plain decimal numeral; NULL for anything else."""
     kind = F.schema_of_variant(F.try_variant_get(_col(parsed), path, "variant"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hothouse.functions import messages as msg
@@ -67,6 +67,20 @@ def bus_records(feed: DataFrame) -> DataFrame:
                     F.encode("line", "UTF-8").alias("value"))
 
 
+def feed_fields_daily(feed: DataFrame) -> DataFrame:
+    """Fields of the sensor messages and their JSON types per UTC arrival day, as found in the payloads.
+
+    A field inside an object is named with the keys above it, joined by dots.
+    ``is_new`` marks a field's type on the first day that has it.
+    """
+    m = sensor_messages(feed).select("msg_seq", ts_date("received_at").alias("received_date"), msg.parse_payload("payload").alias("parsed"))
+    found = m.select("msg_seq", "received_date", F.explode(msg.message_fields("parsed")).alias("found"))
+    days = found.groupBy("received_date", "found.field", "found.json_type").agg(
+        F.count(F.lit(1)).alias("message_count"), F.min("msg_seq").alias("first_seq"))
+    first = F.min("received_date").over(Window.partitionBy("field", "json_type"))  # a row a day at most
+    return days.withColumn("is_new", F.col("received_date") == first)
+
+
 def probe_message_counts_daily(feed: DataFrame) -> DataFrame:
     """Accepted messages per probe and UTC arrival day.
 

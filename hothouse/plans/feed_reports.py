@@ -45,6 +45,26 @@ SELECT replace(CAST(json_extract(payload, '$.sensor_uuid') AS VARCHAR), '"', '')
 FROM classified WHERE reason IS NULL GROUP BY 1, 2"""
 
 
+def feed_fields_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types of the sensor messages per UTC arrival day, and which of them are new."""
+    return FD.feed_fields_daily(feed_messages(spark, root))
+
+
+FEED_FIELDS_DAILY_SQL = f"""WITH RECURSIVE {CLASSIFIED_CTE},
+found(msg_seq, received_date, field, v) AS (
+  SELECT msg_seq, CAST(received_at AS DATE), k, json_extract(payload, '$."' || k || '"')
+  FROM (SELECT *, unnest(json_keys(payload)) AS k FROM classified WHERE reason IS NULL OR reason = 'no_sensor_uuid')
+  UNION ALL
+  SELECT msg_seq, received_date, field || '.' || k, json_extract(v, '$."' || k || '"')
+  FROM (SELECT *, unnest(json_keys(v)) AS k FROM found WHERE json_type(v) = 'OBJECT')),
+days AS (
+  SELECT received_date, field, CASE json_type(v) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+           WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+         count(DISTINCT msg_seq) AS message_count, min(msg_seq) AS first_seq
+  FROM found GROUP BY 1, 2, 3)
+SELECT *, received_date = min(received_date) OVER (PARTITION BY field, json_type) AS is_new FROM days"""
+
+
 def feed_arrival_lag_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Delay between a message's own timestamp and its arrival, per arrival hour."""
     return FD.arrival_lag_hourly(feed_messages(spark, root))

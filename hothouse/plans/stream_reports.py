@@ -13,6 +13,7 @@ from hothouse.operators.sensor_stats import sensor_placements
 from hothouse.operators.readings import order_daily
 from hothouse.plans import incremental as I
 from hothouse.plans import lake as L
+from hothouse.plans import summaries as S
 from hothouse.plans import warehouse as W
 from hothouse.plans.reference_sql import day, mean, num
 from hothouse.session import new_work_dir
@@ -194,6 +195,23 @@ def incremental_daily_averages(spark: SparkSession, root: str) -> DataFrame:
 INCREMENTAL_DAILY_AVERAGES_SQL = L.DAILY_AVERAGES_LAKE_SQL
 
 
+def _summarised(spark: SparkSession, root: str) -> str:
+    """Streams the landed lines into summaries; returns their folder."""
+    work = new_work_dir(spark, "summaries")
+    run_to_end(S.keep_summaries(_landed(spark, root), work, f"{work}/checkpoint"))
+    return work
+
+
+def sensor_percentiles_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature percentiles of each sensor per day, week and month, from stored daily summaries."""
+    return S.sensor_percentiles(spark, _summarised(spark, root))
+
+
+def active_sensors_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Active, gained and lost sensors per day, week and month, from stored hourly summaries."""
+    return S.active_sensors(spark, _summarised(spark, root))
+
+
 def incremental_star_load(spark: SparkSession, root: str) -> DataFrame:
     """Load landed files into the star schema as they arrive, each file once."""
     work = new_work_dir(spark, "incremental_warehouse")

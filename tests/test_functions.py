@@ -142,3 +142,13 @@ def test_json_integer_accepts_only_integral_numbers(spark):
                                 ('{"timestamp":17.5}',), ('{"timestamp":17.0}',), ('{"x":1}',)], "p string")
     got = [r[0] for r in df.select(MS.json_integer(MS.parse_payload("p"), "$.timestamp")).collect()]
     assert got == [1746058335, None, None, 17, None]
+
+
+def test_message_fields_of_nested_objects(spark):
+    """Made-up messages: nested and dotted keys, arrays that are not entered, every type, and texts that are no object."""
+    texts = ['{"a": {"b": {"c": null}, "B ": 1}, "a.b": {"c": "x"}, "l": [{"z": 1}], "t": true}', '{"OBJECT<": 1.5}', "{}", "[1]", "x", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select(
+        "i", MS.message_fields(MS.parse_payload("t")).alias("f")).orderBy("i").collect()
+    found = [None if r.f is None else sorted(map(tuple, r.f)) for r in rows]
+    assert found == [[("a", "object"), ("a.B ", "number"), ("a.b", "object"), ("a.b.c", "null"), ("a.b.c", "string"), ("l", "array"), ("t", "boolean")],
+                     [("OBJECT<", "number")], [], None, None, None]

@@ -58,3 +58,11 @@ def test_expensive_columns_are_computed_once(spark, sf001):
         assert not any("parseJson" in line for line in filters)
     plan = quality_reports.out_of_range_readings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("RLIKE") == 1
+
+
+def test_customer_history_reads_only_its_sensors_partitions(spark, sf001):
+    found = lake.customer_history_from_lake(spark, sf001)
+    p = plan_of(found)
+    assert "dynamicpruning" in p.split("PartitionFilters")[1].split("\n")[0]
+    own = {r.sensor_number for r in found.collect()}
+    assert 7 in own and len(own) < spark.table(lake.LAKE_TABLE).select("sensor_no_part").distinct().count() / 2
