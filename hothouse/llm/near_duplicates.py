@@ -149,30 +149,25 @@ def _similar_in_cells(pairs: DataFrame, sets: DataFrame, threshold: float) -> Da
     return sought.groupBy(*cell).cogroup(needed.groupBy(*[f"of_{c}" for c in cell])).applyInArrow(compare, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, text: str = "text",
-                    key: str = "doc_id") -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
+def _grouped(docs: DataFrame, n_words: int, threshold: float, text: str, key: str) -> DataFrame:
+    """``doc_id, digest, n, first`` for each row; ``first``: smallest id and text digest of the row's group, null without words.
 
-    ``component_id`` is the smallest id that links reach; the row of that id is
-    kept. Words are runs of anything but white space, A-Z count as a-z; a text of
-    fewer than ``n_words`` words has all of them as its one shingle. Null and
-    empty texts are linked with nothing and kept. Repeated rows share a set and
-    so a component. Rows without an id take part, but never name a component
-    that has an id.
+    Rows are told apart by id and text, since ids may be missing or repeated.
     """
-    source = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+    source = docs.select(F.col(key).alias("doc_id"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
     sketch = "n long, node binary, {} array<long>"
-    rows = stored(map_texts(source, lambda: shingle_sets(n_words, FIRST), sketch.format("sketch"), keep=["doc_id"])
-                  .select("doc.doc_id", "n", "node", "sketch"), "sketches")
+    rows = stored(map_texts(source, lambda: shingle_sets(n_words, FIRST), sketch.format("sketch"), keep=["doc_id", "digest"])
+                  .select("doc.*", "n", "node", "sketch"), "sketches")
 
     sets_once = rows.where("node is not null").groupBy("node", "n")
-    classes = sets_once.agg(F.min("doc_id").alias("first_id"))
+    classes = sets_once.agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first"))
     alone = sets_once.agg(F.first("sketch").alias("sketch"))  # equal sets have equal sketches
     first = _Bounds(threshold, FIRST)
     shared = _shared_values(alone).groupBy("node", "n").agg(F.count("*").alias("shared"))
     likely = shared.where(F.col("shared") >= F.least(first.needed(F.col("n")), F.lit(first.least)))
-    ids = likely.join(classes, ["node", "n"]).select("first_id", F.col("node").alias("likely"))
-    texts = source.join(ids, source.doc_id == ids.first_id).select("likely", "text")
+    ids = likely.join(classes, ["node", "n"]).select("first", F.col("node").alias("likely"))
+    texts = source.join(ids, (source.digest == ids["first"]["digest"]) & source.doc_id.eqNullSafe(ids["first"]["doc_id"])).select("likely", "text")
     sets = stored(map_texts(texts, lambda: shingle_sets(n_words), sketch.format("shingles"), keep=["likely"])
                  .where("node = doc.likely").select("node", "n", "shingles").dropDuplicates(["node"]), "sets")
 
@@ -214,12 +209,26 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, t
 
     roots = components(links.union(more))
     named = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = named.join(names, "root").select("node", "component_id")
-    return rows.join(members, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    names = named.groupBy("root").agg(F.min("first").alias("first"))
+    members = named.select("node", "root").join(names, "root").select("node", "first")
+    return rows.join(members, "node", "left").select("doc_id", "digest", "n", "first")
+
+
+def near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8, text: str = "text",
+                    key: str = "doc_id") -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
+
+    ``component_id`` is the smallest id that links reach; the row of that id is
+    kept. Words are runs of anything but white space, A-Z count as a-z; a text of
+    fewer than ``n_words`` words has all of them as its one shingle. Null and
+    empty texts are linked with nothing and kept. Repeated rows share a set and
+    so a component. Rows without an id take part, but never name a component
+    that has an id.
+    """
+    named = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    return _grouped(docs, n_words, threshold, text, key).select(
+        "doc_id", F.col("n").alias("n_shingles"), named.alias("component_id")).withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -228,7 +237,12 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents, with their own columns, less all but one of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    chosen = docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi")
-    return chosen.where("doc_id is not null").dropDuplicates(["doc_id"]).union(chosen.where("doc_id is null"))
+    """The documents, with their own columns, less all but one of each group of near duplicates.
+
+    Different texts stay even if they share an id or have none. Rows that agree in id and text are one document.
+    """
+    rows = _grouped(docs, 5, 0.8, "text", "doc_id")
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
+    kept = rows.where(F.col("first").isNull() | is_first).select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_text")).distinct()
+    chosen = docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id) & (F.xxhash64(docs.text) == kept.kept_text), "left_semi")
+    return chosen.withColumn("_digest", F.xxhash64("text")).dropDuplicates(["doc_id", "_digest"]).drop("_digest")

@@ -57,6 +57,18 @@ def test_near_duplicates_match_all_pairs(docs):
     assert left.columns == docs.columns and left.count() == len({x for _, _, x in expected})
 
 
+def test_texts_without_or_with_shared_ids(spark):
+    """Near copies without an id are linked; different texts with one id both stay."""
+    draw = random.Random(8)
+    page = lambda: [f"w{draw.randrange(10_000)}" for _ in range(100)]
+    a, b, c = page(), page(), page()
+    rows = [(None, " ".join(a)), (None, " ".join([*a[:99], "end"])), (5, " ".join(b)), (5, " ".join(c)), (5, " ".join(c)), (6, " ".join([*c[:99], "end"])),
+            (7, None), (7, "")]
+    left = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    own = {t: n for n, texts in {"a": rows[:2], "b": rows[2:3], "c": rows[3:6]}.items() for _, t in texts}
+    assert sorted(own.get(r.text, str(r.text)) for r in left) == ["", "None", "a", "b", "c"]
+
+
 def test_shortened_copy_finds_its_only_partner(spark):
     """A copy cut to just under a full sketch, among longer versions of which one alone is similar to it."""
     draw, texts = random.Random(4), []
