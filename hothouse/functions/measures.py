@@ -7,7 +7,9 @@ optional fraction.  Everything else parses to NULL in the lenient load and fails
 the whole load in the strict one.
 
 Means are computed from exact decimal sums so that the result does not depend on
-the order in which partial sums are merged.
+the order in which partial sums are merged. Numerals of more than 20 digits before
+the point or 8 after it, which no probe sends in good health, are added up as
+DOUBLE beside the exact sum: they count too, with the precision of a DOUBLE.
 """
 
 from __future__ import annotations
@@ -18,9 +20,11 @@ from pyspark.sql import functions as F
 # An optional sign, one or more digits, and an optional fraction of one or more digits.
 PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
-# Summed values: up to 20 digits before the point and 8 after it, exact across tasks and batches.
+# Numerals that are added up exactly, and their type.
+EXACT_DECIMAL = r"\A[+-]?[0-9]{1,20}(\.[0-9]{1,8})?\z"
 UNITS = "decimal(28,8)"
-SUMS = "DECIMAL(38,8)"
+# A sum: of exact values, and of all others.
+SUMS = "STRUCT<exact: DECIMAL(38,8), rest: DOUBLE>"
 
 MEASURE_COLUMNS = ("ambient_temperature", "humidity", "photosensor")
 
@@ -48,30 +52,40 @@ def parse_measure_strict(c) -> Column:
             .otherwise(F.raise_error(F.concat(F.lit("unparseable measure: "), t)).cast("double")))
 
 
+def _addend(exact: Column, rest: Column) -> Column:
+    return F.struct(exact.cast("decimal(38,8)").alias("exact"), rest.cast("double").alias("rest"))
+
+
 def as_units(c) -> Column:
-    """A DOUBLE measure as an exact decimal that can be summed."""
-    return _col(c).try_cast(UNITS)
+    """A DOUBLE measure as a value for ``total``; NULL stays NULL."""
+    exact = _col(c).try_cast(UNITS)
+    fits = exact.cast("double") == _col(c)
+    return F.when(fits, _addend(exact, F.lit(None))).when(_col(c).isNotNull(), _addend(F.lit(None), _col(c)))
 
 
 def parse_measure_units(c) -> Column:
-    """Lenient parse of a measure text straight to a decimal that can be summed."""
-    return as_units(parse_measure(c))
+    """Lenient parse of a measure text straight to a value for ``total``."""
+    t = F.trim(_col(c))
+    return (F.when(t.rlike(EXACT_DECIMAL), _addend(t.try_cast(UNITS), F.lit(None)))
+            .when(t.rlike(PLAIN_DECIMAL), _addend(F.lit(None), t.try_cast("double"))))
 
 
-def units_to_double(total) -> Column:
-    """A sum as DOUBLE, rounded once from the exact decimal value."""
-    return _col(total).cast("double")
+def total(value) -> Column:
+    """The sum of values, or of sums that were stored earlier."""
+    v = _col(value)
+    return _addend(F.sum(v["exact"]), F.sum(v["rest"]))
 
 
 def exact_mean(units) -> Column:
     """Mean of the non-NULL values of a units column; NULL when there are none."""
-    u = _col(units)
-    return F.try_divide(units_to_double(F.sum(u)), F.count(u))
+    return mean_from_parts(total(units), F.count(_col(units)))
 
 
 def mean_from_parts(sum_col, count_col) -> Column:
-    """Mean from a stored sum of units and non-NULL count (for merged partial results)."""
-    return F.try_divide(units_to_double(sum_col), _col(count_col))
+    """Mean from a sum and the number of its values: the exact part is rounded once, at the end."""
+    s = _col(sum_col)
+    both = F.when(s["rest"].isNull(), s["exact"].cast("double")).otherwise(F.coalesce(s["exact"].cast("double"), F.lit(0.0)) + s["rest"])
+    return F.try_divide(both, _col(count_col))
 
 
 def truncate_utf8(c, max_bytes: int = 256) -> Column:

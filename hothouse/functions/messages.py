@@ -136,7 +136,8 @@ def message_fields(parsed) -> Column:
 def json_measure(parsed, path: str) -> Column:
     """The text of a JSON string, or a JSON number as a plain decimal numeral; NULL for anything else."""
     kind = F.schema_of_variant(F.try_variant_get(_col(parsed), path, "variant"))
-    return (F.when(kind.rlike(NUMBER_KINDS), F.try_variant_get(_col(parsed), path, UNITS).cast("string"))
+    number = F.coalesce(*[F.try_variant_get(_col(parsed), path, t).cast("string") for t in (UNITS, "decimal(38,0)")])
+    return (F.when(kind.rlike(NUMBER_KINDS), number)
             .when(kind == "STRING", F.try_variant_get(_col(parsed), path, "string")))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hothouse.functions.measures import MEASURE_COLUMNS, SUMS, mean_from_parts, parse_measure, parse_measure_units
+from hothouse.functions.measures import MEASURE_COLUMNS, mean_from_parts, parse_measure, parse_measure_units, total
 from hothouse.functions.timecols import epoch_day, epoch_to_date, epoch_to_timestamp, ts_date
 from hothouse.operators.diagnostics import MEASURE_LIMITS
 from hothouse.operators.readings import AVG_NAMES, PART_NAMES
@@ -84,7 +84,7 @@ def daily_revisions(readings: DataFrame, publish_hour: int = 7) -> DataFrame:
     sums = []
     for m in PART_NAMES.values():
         for prefix, value in (("first", F.when(F.col("first"), F.col(m))), ("all", F.col(m))):
-            sums += [F.sum(value).cast(SUMS).alias(f"{prefix}_sum_{m}"), F.count(value).alias(f"{prefix}_n_{m}")]
+            sums += [total(value).alias(f"{prefix}_sum_{m}"), F.count(value).alias(f"{prefix}_n_{m}")]
     days = lines.groupBy("sensor_number", "reading_date").agg(
         F.count_if("first").alias("first_lines"), F.count_if(~F.col("first")).alias("late_lines"), *sums)
     means = [mean_from_parts(f"{prefix}_sum_{PART_NAMES[m]}", f"{prefix}_n_{PART_NAMES[m]}").alias(name + AVG_NAMES[m])

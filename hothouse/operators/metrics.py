@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hothouse.functions.measures import MEASURE_COLUMNS, mean_from_parts, parse_measure_units
+from hothouse.functions.measures import MEASURE_COLUMNS, mean_from_parts, parse_measure_units, total
 from hothouse.functions.timecols import (
     SECONDS_PER_HOUR, epoch_hour_of_day, epoch_to_date, epoch_to_timestamp, truncate_epoch,
 )
@@ -26,7 +26,7 @@ def hourly_totals(readings: DataFrame) -> DataFrame:
     Lines without a sensor or a timestamp are left out, as the fact has none.
     """
     sums = [f(PART_NAMES[m]).alias(f"{name}_{PART_NAMES[m]}")
-            for m in MEASURE_COLUMNS for f, name in ((F.sum, "sum"), (F.count, "n"))]
+            for m in MEASURE_COLUMNS for f, name in ((total, "sum"), (F.count, "n"))]
     return (readings.where(F.col("sensor_number").isNotNull() & F.col("timestamp").isNotNull())
             .select("sensor_number", truncate_epoch("timestamp", SECONDS_PER_HOUR).alias("hour"), "timestamp",
                     *[parse_measure_units(m).alias(PART_NAMES[m]) for m in MEASURE_COLUMNS])
@@ -41,7 +41,7 @@ def fact_hours(readings: DataFrame, report: DataFrame, crm: DataFrame, crm_colum
 
 
 def fact_means(measures: tuple[str, ...] = MEASURE_COLUMNS) -> list[Column]:
-    return [mean_from_parts(F.sum(f"sum_{PART_NAMES[m]}"), F.sum(f"n_{PART_NAMES[m]}")).alias(AVG_NAMES[m])
+    return [mean_from_parts(total(f"sum_{PART_NAMES[m]}"), F.sum(f"n_{PART_NAMES[m]}")).alias(AVG_NAMES[m])
             for m in measures]
 
 

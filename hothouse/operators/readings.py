@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hothouse.functions.measures import (
     MEASURE_COLUMNS, mean_from_parts, parse_measure, parse_measure_strict, parse_measure_units,
-    truncate_utf8,
+    total, truncate_utf8,
 )
 from hothouse.functions.timecols import epoch_to_date
 
@@ -52,7 +52,7 @@ def daily_partials(readings: DataFrame, extra_keys: tuple[str, ...] = ()) -> Dat
     aggs = []
     for m in MEASURE_COLUMNS:
         p = PART_NAMES[m]
-        aggs += [F.sum(p).alias(f"sum_{p}"), F.count(p).alias(f"n_{p}")]
+        aggs += [total(p).alias(f"sum_{p}"), F.count(p).alias(f"n_{p}")]
     aggs.append(F.count(F.lit(1)).alias("line_count"))
     return (readings.select(*cols)
             .groupBy("sensor_number", "reading_date", *extra_keys)
@@ -64,7 +64,7 @@ def averages_from_partials(partials: DataFrame, keys=("sensor_number", "reading_
     aggs = []
     for m in MEASURE_COLUMNS:
         p = PART_NAMES[m]
-        aggs += [F.sum(f"sum_{p}").alias(f"sum_{p}"), F.sum(f"n_{p}").alias(f"n_{p}")]
+        aggs += [total(f"sum_{p}").alias(f"sum_{p}"), F.sum(f"n_{p}").alias(f"n_{p}")]
     merged = partials.groupBy(*keys).agg(*aggs)
     return merged.select(*keys, *[mean_from_parts(f"sum_{PART_NAMES[m]}", f"n_{PART_NAMES[m]}")
                                   .alias(AVG_NAMES[m]) for m in MEASURE_COLUMNS])

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hothouse.functions.measures import as_units, exact_mean, mean_from_parts, parse_measure, parse_measure_units
+from hothouse.functions.measures import as_units, exact_mean, mean_from_parts, parse_measure, parse_measure_units, total
 from hothouse.functions.timecols import (
     SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_day, epoch_hour_of_day, epoch_to_date, epoch_to_timestamp,
 )
@@ -108,7 +108,7 @@ def event_seconds(readings: DataFrame, with_temp: bool = False) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("lines")]
     if with_temp:
         cols.append(parse_measure_units("ambient_temperature").alias("temp"))
-        aggs += [F.sum("temp").alias("temp_sum"), F.count("temp").alias("temp_n")]
+        aggs += [total("temp").alias("temp_sum"), F.count("temp").alias("temp_n")]
     return (timed_lines(readings).select(*cols).groupBy("sensor_number", "timestamp").agg(*aggs)
             .withColumn("day", epoch_day("timestamp")))
 
@@ -137,8 +137,8 @@ def rolling_temperature(readings: DataFrame, seconds: int = SECONDS_PER_DAY) ->
     r = both.select("sensor_number", "timestamp", "own",
                     (F.sum("temp_n").over(now) - F.coalesce(F.sum("temp_n").over(before), F.lit(0)))
                     .alias("window_count"),
-                    (F.sum("temp_sum").over(now) - F.coalesce(F.sum("temp_sum").over(before), F.lit(0)))
-                    .alias("window_sum"))
+                    F.struct(*[(F.sum(f"temp_sum.{part}").over(now) - F.coalesce(F.sum(f"temp_sum.{part}").over(before), F.lit(0)))
+                               .alias(part) for part in ("exact", "rest")]).alias("window_sum"))
     return r.where("own").select(
         "sensor_number", "timestamp", "window_count",
         mean_from_parts("window_sum", "window_count").alias("rolling_avg_temp"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hothouse.functions.measures import mean_from_parts
+from hothouse.functions.measures import mean_from_parts, total
 
 
 def start(writer, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
@@ -44,6 +44,6 @@ def merged_means(partials: DataFrame, keys: list[str], measures: list[str], coun
     """Merge per-batch ``sum_<m>``/``n_<m>`` partials into means per key (never a mean of means)."""
     aggs = [F.sum(count_col).alias(count_col)]
     for m in measures:
-        aggs += [F.sum(f"sum_{m}").alias(f"sum_{m}"), F.sum(f"n_{m}").alias(f"n_{m}")]
+        aggs += [total(f"sum_{m}").alias(f"sum_{m}"), F.sum(f"n_{m}").alias(f"n_{m}")]
     g = partials.groupBy(*keys).agg(*aggs)
     return g.select(*keys, count_col, *[mean_from_parts(f"sum_{m}", f"n_{m}").alias(f"avg_{m}") for m in measures])

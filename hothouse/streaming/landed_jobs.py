@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hothouse.functions.measures import SUMS, exact_mean, mean_from_parts, parse_measure, parse_measure_units
+from hothouse.functions.measures import SUMS, exact_mean, mean_from_parts, parse_measure, parse_measure_units, total
 from hothouse.functions.timecols import epoch_to_timestamp, truncate_epoch
 from hothouse.operators.diagnostics import MEASURE_LIMITS
 from hothouse.operators.sensor_stats import seconds_from_counts, sessions_from_seconds, timed_lines
@@ -37,7 +37,7 @@ def _partial_sums(df: DataFrame, keys: list[str], measures: dict) -> DataFrame:
     cols = [*keys, *[parse_measure_units(src).alias(dst) for src, dst in measures.items()]]
     aggs = [F.count(F.lit(1)).alias("line_count")]
     for dst in measures.values():
-        aggs += [F.sum(dst).alias(f"sum_{dst}"), F.count(dst).alias(f"n_{dst}")]
+        aggs += [total(dst).alias(f"sum_{dst}"), F.count(dst).alias(f"n_{dst}")]
     return df.select(*cols).groupBy(*keys).agg(*aggs)
 
 
@@ -126,12 +126,12 @@ def heat_episodes(spark, partials_dir: str, limit: int = 30) -> DataFrame:
     change their hour's sum and with it the episodes around it.
     """
     hours = read_batches(spark, partials_dir, HOURLY_LOCATION).groupBy("location_id", "hour").agg(
-        F.sum("sum_temp").cast(SUMS).alias("total"), F.sum("n_temp").alias("n"))
-    hot = hours.where(F.col("total") > F.col("n") * limit)
+        mean_from_parts(total("sum_temp"), F.sum("n_temp")).alias("mean"))
+    hot = hours.where(F.col("mean") > limit)
     nth = F.row_number().over(Window.partitionBy("location_id").orderBy("hour"))
     return (hot.withColumn("run", F.col("hour") - nth).groupBy("location_id", "run")
             .agg(epoch_to_timestamp(F.min("hour") * 3600).alias("episode_start"), F.count(F.lit(1)).alias("hot_hours"),
-                 F.max(mean_from_parts("total", "n")).alias("peak_temp")).drop("run"))
+                 F.max("mean").alias("peak_temp")).drop("run"))
 
 
 SECOND_COUNTS = "sensor_number BIGINT, timestamp BIGINT, lines BIGINT"

@@ -6,6 +6,7 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from hothouse.functions import measures as M
 from hothouse.functions import messages as MS
@@ -22,9 +23,9 @@ def test_parse_measure_lenient_and_strict(spark):
     assert got["+3"] == 3.0 and got["15"] == 15.0
     for bad in ("NaN", "abc", "", "n/a", None, "1.", ".5", "1e3", "21.4\n", "21.4\u0085"):
         assert got[bad] is None
-    # an over-long numeral is a number as DOUBLE but cannot be summed exactly
-    assert [r["d"] for r in rows if r["t"] == "9" * 30] == [None]
-    assert {r["t"]: r["d"] for r in rows}["21.41"] == Decimal("21.41")
+    # an over-long numeral cannot be summed exactly and is summed as DOUBLE
+    parts = {r["t"]: r["d"] and tuple(r["d"]) for r in rows}
+    assert parts["9" * 30] == (None, 1e30) and parts["21.41"] == (Decimal("21.41"), None) and parts["abc"] is None
     with pytest.raises(Exception):
         spark.createDataFrame([("abc",)], "t string").select(M.parse_measure_strict("t")).collect()
     ok = spark.createDataFrame([(None,), ("1.5",)], "t string").select(M.parse_measure_strict("t").alias("v"))
@@ -44,6 +45,18 @@ def test_means_keep_small_fractions_and_large_values(spark):
     assert out == {1: 21.123456, 2: 1e16, 3: 9e14}
 
 
+@pytest.mark.parametrize("texts", [["1" + "0" * 20, "2", "0.000000001"], ["1" + "0" * 30, "-1.5", "n/a", None], ["0.000000001", "0.000000003"],
+                                   ["1" + "0" * 20, "-1" + "0" * 20, "7"]])
+def test_means_count_every_numeral(spark, texts):
+    """In one pass, and from sums of single values that are merged later; also where DOUBLE measures are added up."""
+    values = [float(t) for t in texts if t not in ("n/a", None)]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, t string").select("k", M.parse_measure_units("t").alias("u"), M.parse_measure("t").alias("d"))
+    parts = df.groupBy("k").agg(M.total("u").alias("s"), F.count("u").alias("n"))
+    found = [df.agg(M.exact_mean("u")).first()[0], df.agg(M.exact_mean(M.as_units("d"))).first()[0],
+             parts.agg(M.mean_from_parts(M.total("s"), F.sum("n"))).first()[0]]
+    assert found == [pytest.approx(sum(values) / len(values), rel=1e-12)] * 3
+
+
 def test_truncate_utf8_keeps_whole_characters(spark):
     euro = "€" * 100  # 300 bytes
     mixed = "a" * 255 + "é"  # 257 bytes: the two-byte character must go

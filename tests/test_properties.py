@@ -77,11 +77,11 @@ def test_load_interrupted_after_each_write_recovers(spark, monkeypatch):
         wh = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         calls = {"n": 0}
 
-        def flaky(df, warehouse_dir, name, batch_id):
+        def flaky(df, warehouse_dir, name, batch_id, buckets=None):
             calls["n"] += 1
             if calls["n"] > fail_after:
                 raise Interrupted(name)
-            original(df, warehouse_dir, name, batch_id)
+            original(df, warehouse_dir, name, batch_id, buckets)
 
         monkeypatch.setattr(W, "write_batch_partition", flaky)
         monkeypatch.setattr(W, "run_concurrently", lambda actions, max_workers=8: [a() for a in actions])
