@@ -98,6 +98,14 @@ def dated_links(report: DataFrame, crm: DataFrame) -> DataFrame:
             .join(crm.select("customer_id"), "customer_id"))
 
 
+def listed_readings(readings: DataFrame, links: DataFrame) -> DataFrame:
+    """Fact rows of lines whose sensor was listed, with a known customer, by the day they landed."""
+    lines = typed_reading_lines(readings, keep=("written_at",)).where(F.col("epoch").isNotNull())
+    return lines.join(links, "sensor_number").where(F.col("report_date") <= ts_date("written_at")).select(
+        "reading_id", epoch_to_timestamp("epoch").alias("timestamp"), "sensor_number", "customer_id", "location_id",
+        "ambient_temperature", "humidity", "light_level")
+
+
 def readings_to_hold(readings: DataFrame, links: DataFrame) -> DataFrame:
     """Lines with a timestamp whose sensor no edition had listed, with a known customer, when they landed."""
     listed = links.groupBy(F.col("sensor_number").alias("of_sensor")).agg(F.min("report_date").alias("listed_on"))

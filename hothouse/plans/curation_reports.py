@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hothouse.operators import curation as C
+from hothouse.plans import warehouse as W
+from hothouse.plans.catalog import bucket_count
 from hothouse.plans.reference_sql import day, mean, num, ts
 from hothouse.session import new_work_dir
 from hothouse.sources.tables import crm_customers, landed_readings, sensor_report
@@ -64,19 +67,30 @@ SELECT sensor_number, reading_date, count_if(first) AS first_lines, count_if(NOT
 FROM l GROUP BY 1, 2 HAVING count_if(NOT first) > 0"""
 
 
+#: Batches of the fact that an edition of the report added are named for its date.
+EDITION = "edition_"
+
+
 def load_early_readings(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows of readings that landed before the sales report listed their sensor.
 
-    Readings without a match go to a table of their own; the first edition that
-    lists their sensor moves them to the fact.
+    The fact is loaded with the readings whose sensor was listed when they
+    landed. All others go to a table of their own; as editions of the report
+    arrive, each moves the readings of the sensors that it lists to the fact.
     """
     work = new_work_dir(spark, "early")
     links = C.dated_links(sensor_report(spark, root), crm_customers(spark, root))
-    C.readings_to_hold(landed_readings(spark, root), links).write.parquet(f"{work}/held")
-    facts, waiting = C.release_held(spark.read.parquet(f"{work}/held"), links)
-    facts.write.parquet(f"{work}/sensorreadings")
-    waiting.write.parquet(f"{work}/still_held")
-    return spark.read.parquet(f"{work}/sensorreadings")
+    readings, buckets = landed_readings(spark, root), bucket_count(spark, work, create=True)
+    W.write_batch_partition(C.listed_readings(readings, links), work, "sensorreadings", "on_time", buckets)
+    C.readings_to_hold(readings, links).write.parquet(f"{work}/held/at_first")
+    held = spark.read.parquet(f"{work}/held/at_first")
+    for edition in sorted(r.report_date for r in links.select("report_date").distinct().collect()):
+        facts, waiting = C.release_held(held, links.where(F.col("report_date") == F.lit(edition)))
+        W.write_batch_partition(facts.drop("loaded_on"), work, "sensorreadings", f"{EDITION}{edition}", buckets)
+        waiting.write.parquet(f"{work}/held/after_{edition}")
+        held = spark.read.parquet(f"{work}/held/after_{edition}")
+    early = W.read_star_table(spark, work, "sensorreadings").where(F.col("batch_id").startswith(EDITION))
+    return early.withColumn("loaded_on", F.to_date(F.replace("batch_id", F.lit(EDITION), F.lit("")))).drop("batch_id")
 
 
 LOAD_EARLY_READINGS_SQL = f"""WITH links AS (

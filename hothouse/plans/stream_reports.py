@@ -113,6 +113,23 @@ SELECT location_id, make_timestamp(ws * 1000000) AS window_start, count(*) AS li
 FROM w GROUP BY 1, 2"""
 
 
+def streaming_latest_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The latest reading of every sensor, kept up to date from the landed stream."""
+    work = new_work_dir(spark, "latest")
+    run_to_end(LJ.latest_readings(_landed(spark, root), f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out")
+
+
+STREAMING_LATEST_READINGS_SQL = f"""WITH l AS (
+  SELECT sensor_number, "timestamp" AS epoch, written_at, {num('ambient_temperature')} AS ambient_temperature,
+         {num('humidity')} AS humidity, {num('photosensor')} AS light_level
+  FROM landed_readings
+  WHERE sensor_number IS NOT NULL AND "timestamp" <> 0 AND "timestamp" * 1000000 <= epoch_us(written_at) + 3600000000)
+SELECT sensor_number, make_timestamp(epoch * 1000000) AS reading_at, written_at, ambient_temperature, humidity, light_level
+FROM l QUALIFY row_number() OVER (PARTITION BY sensor_number ORDER BY epoch DESC, written_at DESC, ambient_temperature DESC NULLS LAST,
+                                  humidity DESC NULLS LAST, light_level DESC NULLS LAST) = 1"""
+
+
 def streaming_heat_episodes(spark: SparkSession, root: str) -> DataFrame:
     """When and how long each location stayed above 30 degrees, hour by hour."""
     work = new_work_dir(spark, "heat")
@@ -160,6 +177,29 @@ SELECT sensor_number, CASE WHEN t = floor(t) THEN CAST(make_timestamp(CAST(t AS
 FROM a GROUP BY 1, 2"""
 
 
+ANALYST_VIEW = """SELECT f.*, avg_temp, avg_humidity, avg_light_level
+FROM (SELECT sensor_number, CAST(timestamp AS DATE) AS reading_date, customer_id, location_id, count(*) AS fact_rows
+      FROM {db}.sensorreadings GROUP BY ALL) f
+JOIN {db}.sensor_avg a ON f.sensor_number = a.sensor_number AND f.reading_date = a.reading_date"""
+
+
+def feed_to_analyst_view(spark: SparkSession, root: str, database: str = "warehouse") -> DataFrame:
+    """From feed messages to landed files, warehouse and lake: daily averages by customer and location, by SQL over both."""
+    work = new_work_dir(spark, "analyst_view")
+    run_to_end(FJ.enrich_to_hourly_files(_feed(spark, root), f"{work}/landing", f"{work}/lines", f"{work}/quarantine",
+                                         f"{work}/feed_checkpoint"))
+    run_to_end(I.load_then_lake(enriched_file_stream(spark, f"{work}/landing"), sensor_report(spark, root), crm_customers(spark, root),
+                                work, f"{work}/load_checkpoint", database))
+    return spark.sql(ANALYST_VIEW.format(db=database))
+
+
+FEED_TO_ANALYST_VIEW_SQL = f"""WITH d AS ({FEED_TO_DAILY_AVERAGES_SQL}),
+l AS (SELECT s.sensor_number, s.customer_id, s.location_id, count(*) AS links
+      FROM sensor_report s JOIN crm_customers c ON s.customer_id = c.customer_id GROUP BY ALL)
+SELECT d.sensor_number, reading_date, customer_id, location_id, reading_count * links AS fact_rows, avg_temp, avg_humidity, avg_light_level
+FROM d JOIN l ON d.sensor_number = l.sensor_number WHERE reading_date IS NOT NULL"""
+
+
 def streaming_sensor_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions of continuous reporting per sensor, split at 30 minutes of silence."""
     work = new_work_dir(spark, "sessions")

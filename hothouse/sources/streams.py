@@ -88,6 +88,7 @@ def enriched_file_stream(spark: SparkSession, root: str, max_files: int | None =
     parsed = lines.select(F.try_parse_json("value").alias("v"), F.col("_metadata.file_path").alias("file_path"),
                           F.col("_metadata.file_modification_time").alias("written_at"))
     return parsed.select(
+        F.try_variant_get("v", "$.reading_id", "string").alias("reading_id"),
         F.try_variant_get("v", "$.sensor_number", "bigint").alias("sensor_number"),
         json_integer("v", "$.timestamp").alias("timestamp"),
         *[json_measure("v", f"$.{m}").alias(m) for m in MEASURE_COLUMNS], "file_path", "written_at")

@@ -27,6 +27,7 @@ from hothouse.streaming.common import merged_means, read_batches, start, write_b
 from hothouse.streaming.ledger import file_summary, read_ledger, record_files, unseen_lines
 
 HOURLY_MEASURES = {"ambient_temperature": "temp", "humidity": "humidity", "photosensor": "light_level"}
+LATEST_MEASURES = {"ambient_temperature": "ambient_temperature", "humidity": "humidity", "photosensor": "light_level"}
 HOURLY_PARTIALS = ("sensor_number BIGINT, window_start TIMESTAMP_NTZ, line_count BIGINT, "
                    f"sum_temp {SUMS}, n_temp BIGINT, sum_humidity {SUMS}, n_humidity BIGINT, "
                    f"sum_light_level {SUMS}, n_light_level BIGINT")
@@ -134,6 +135,25 @@ def heat_episodes(spark, partials_dir: str, limit: int = 30) -> DataFrame:
                  F.max("mean").alias("peak_temp")).drop("run"))
 
 
+def latest_readings(lines: DataFrame, out_dir: str, checkpoint: str, max_ahead_seconds: int = 3600, available_now: bool = True):
+    """Keep the latest line of every sensor in ``out_dir``; of equal times, the last written and then the highest measures.
+
+    Spark's state holds one line for each sensor. Lines stamped more than
+    ``max_ahead_seconds`` after their file was written are left out: a broken
+    clock would hide all later readings.
+    """
+    sound = timed_lines(lines).where((F.col("timestamp") != 0)
+                                     & (F.col("timestamp") <= F.unix_seconds("written_at") + max_ahead_seconds))
+    line = F.struct("timestamp", "written_at", *[parse_measure(src).alias(dst) for src, dst in LATEST_MEASURES.items()])
+    latest = sound.select("sensor_number", line.alias("line")).groupBy("sensor_number").agg(F.max("line").alias("line"))
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        df.select("sensor_number", epoch_to_timestamp("line.timestamp").alias("reading_at"), "line.written_at",
+                  *[f"line.{m}" for m in LATEST_MEASURES.values()]).write.mode("overwrite").parquet(out_dir)
+
+    return start(latest.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint, available_now)
+
+
 SECOND_COUNTS = "sensor_number BIGINT, timestamp BIGINT, lines BIGINT"
 
 
