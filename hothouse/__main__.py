@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 
 from hothouse.plans import (
     analytics, curation_reports, feed_reports, lake, model_reports, quality_reports, sensor_reports, star_reports,
-    stream_reports,
+    stream_reports, withdrawal,
 )
 from hothouse.session import build_session
 
 MODULES = (lake, analytics, feed_reports, quality_reports, sensor_reports, star_reports, stream_reports,
-           model_reports, curation_reports)
+           model_reports, curation_reports, withdrawal)
 
 
 def jobs() -> dict:

@@ -60,12 +60,12 @@ def daily_partials(readings: DataFrame, extra_keys: tuple[str, ...] = ()) -> Dat
 
 
 def averages_from_partials(partials: DataFrame, keys=("sensor_number", "reading_date")) -> DataFrame:
-    """Merge partial sums (possibly several rows per key) into daily means."""
-    aggs = []
+    """Merge partial sums (possibly several rows per key) into daily means; keys whose lines were all taken back are left out."""
+    aggs = [F.sum("line_count").alias("line_count")]
     for m in MEASURE_COLUMNS:
         p = PART_NAMES[m]
         aggs += [total(f"sum_{p}").alias(f"sum_{p}"), F.sum(f"n_{p}").alias(f"n_{p}")]
-    merged = partials.groupBy(*keys).agg(*aggs)
+    merged = partials.groupBy(*keys).agg(*aggs).where("line_count > 0")
     return merged.select(*keys, *[mean_from_parts(f"sum_{PART_NAMES[m]}", f"n_{PART_NAMES[m]}")
                                   .alias(AVG_NAMES[m]) for m in MEASURE_COLUMNS])
 
