@@ -14,10 +14,12 @@ from hothouse.llm.graph import components
 from hothouse.llm.small_world import SmallWorld
 from hothouse.llm.storage import stored
 
-#: Most vectors in a graph, fewest graphs, and queries of one task.
-SHARD, SHARDS, BLOCK = 100_000, 4, 8_192
+#: Most vectors in a graph, and fewest graphs.
+SHARD, SHARDS = 100_000, 4
+#: Most queries of one task. Each block of queries reads every graph, so small tables alone are cut finer, for more tasks.
+BLOCK, FINE_BLOCK, FINE_BLOCKS = 100_000, 8_192, 8
 BEAM = 32
-#: Queries of each task that are also compared with every vector, and the share of their links that must be found.
+#: Queries of each task that are also compared with every vector, and the share of its links that each must find on average.
 AUDIT, RECALL = 64, 0.995
 
 
@@ -52,6 +54,54 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[apart], nodes[root[apart]]
 
 
+class _Part:
+    """The vectors of one graph, and the links that queries have with them."""
+
+    def __init__(self, whole: bytes, least: float):
+        self.vectors, self.nodes, self.copies, layers = pickle.loads(whole)
+        self.graph, self.least = SmallWorld(self.vectors, layers), least
+
+    def linked(self, sought: np.ndarray, names: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of links of each query, and pairs of nodes that hold together what the links do."""
+        query, point, left = self.graph.within(sought, self.least - 1e-5, beam)
+        cosine = np.concatenate([np.einsum("xd,xd->x", sought[query[a: a + 65536]], self.vectors[point[a: a + 65536]])
+                                 for a in range(0, len(query), 65536)] or [np.zeros(0)])
+        true = (cosine >= self.least) & (names[query] != self.nodes[point])
+        query, point = query[true], point[true]
+        links = np.bincount(query, self.copies[point], len(sought)).astype(np.int64)
+        links[left], a, b = self.compared(sought[left], names[left])
+        return links, *_forest(np.concatenate([names[query], a]), np.concatenate([self.nodes[point], b]))
+
+    def compared(self, sought: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``linked``, by comparison with every vector; the links of large groups are counted, never listed."""
+        links, first = np.zeros(len(sought), np.int64), np.full(len(sought), -1)
+        root = np.arange(len(self.nodes))
+        step = max(1, (1 << 23) // len(self.nodes))
+        for a in range(0, len(sought), step):
+            near = sought[a: a + step] @ self.vectors.T >= self.least
+            near &= names[a: a + step, None] != self.nodes
+            links[a: a + step] = near.astype(float) @ self.copies
+            for i in np.flatnonzero(links[a: a + step]):
+                points = np.flatnonzero(near[i])
+                first[a + i], roots = points[0], root[points]
+                if roots.min() != roots.max():
+                    joined = np.zeros(len(root), bool)
+                    joined[roots] = True
+                    root[joined[root]] = roots.min()
+        some, moved = first >= 0, root != np.arange(len(root))
+        return links, np.concatenate([names[some], self.nodes[moved]]), self.nodes[root[np.concatenate([first[some], np.flatnonzero(moved)])]]
+
+    def sufficient_beam(self, sought: np.ndarray, names: np.ndarray) -> int:
+        """A beam wide enough for some of the queries to find their links, each counting alike however many it has."""
+        audit = np.linspace(0, len(sought) - 1, min(AUDIT, len(sought))).astype(int)
+        sought, names, beam = sought[audit], names[audit], BEAM
+        wanted = self.compared(sought, names)[0]
+        some = wanted > 0
+        while beam < len(self.nodes) and some.any() and (self.linked(sought, names, beam)[0][some] / wanted[some]).mean() < RECALL:
+            beam *= 2
+        return beam
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vectors``.
 
@@ -66,7 +116,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id", ve
     classes = rows.where("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     classes = stored(classes.select(F.monotonically_increasing_id().alias("node"), "*", F.octet_length("unit").alias("size")), "classes")
     count = classes.count()
-    shards, blocks = max(SHARDS, -(-count // SHARD)), max(1, -(-count // BLOCK))
+    shards = max(SHARDS, -(-count // SHARD))
+    blocks = max(1, -(-count // BLOCK), min(FINE_BLOCKS, -(-count // FINE_BLOCK)))
     placed = classes.select("node", "unit", "copies", "size", F.pmod(F.xxhash64("node"), F.lit(shards)).alias("shard"),
                             F.pmod(F.xxhash64("node", F.lit(1)), F.lit(blocks)).alias("block"))
 
@@ -79,21 +130,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, key: str = "vec_id", ve
     def search(queries: pa.Table, graphs: pa.Table) -> pa.Table:
         if not len(queries) or not len(graphs):
             return pa.table({k: pa.array([], pa.int64()) for k in ("node", "other", "links")})
-        own, nodes, copies, layers = pickle.loads(graphs["graph"][0].as_py())
-        graph, sought, names = SmallWorld(own, layers), _vectors(queries), queries["node"].to_numpy()
-        rough = least - 1e-5
-        audit = np.linspace(0, len(sought) - 1, min(AUDIT, len(sought))).astype(int)
-        wanted = int((sought[audit] @ own.T >= rough).sum())
-        beam = BEAM
-        while len(graph.within(sought[audit], rough, beam)[0]) < RECALL * wanted:
-            beam *= 2
-        query, point = graph.within(sought, rough, beam)
-        cosine = np.concatenate([np.einsum("xd,xd->x", sought[query[a: a + 65536]], own[point[a: a + 65536]])
-                                 for a in range(0, len(query), 65536)] or [np.zeros(0)])
-        true = (cosine >= least) & (names[query] != nodes[point])
-        query, point = query[true], point[true]
-        links = np.bincount(query, copies[point], len(sought)).astype(np.int64)
-        a, b = _forest(names[query], nodes[point])
+        part, sought, names = _Part(graphs["graph"][0].as_py(), least), _vectors(queries), queries["node"].to_numpy()
+        links, a, b = part.linked(sought, names, part.sufficient_beam(sought, names))
         some = links > 0
         return pa.table({"node": np.concatenate([names[some], a]), "other": np.concatenate([names[some], b]),
                          "links": np.concatenate([links[some], np.zeros(len(a), np.int64)])})

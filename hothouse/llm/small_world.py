@@ -121,30 +121,25 @@ class SmallWorld:
             on = on[open_[on].any(axis=1)]
         return ids, near
 
-    def within(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Query and point of the pairs found with a cosine of ``least`` or more.
+    def within(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query and point of the pairs found with a cosine of ``least`` or more, and the queries left open.
 
-        A beam that holds nothing but such pairs is widened until it holds others too.
+        Open are queries whose beam holds nothing but such pairs, so that there may be many more; all are in a
+        graph no larger than the beam. They are best compared with all points.
         """
         if not self.layers or beam >= len(self.vectors):
-            return np.nonzero(queries @ self.vectors.T >= least)
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.arange(len(queries))
         queries = queries.astype(np.float32)
         step = max(1, (1 << 25) // len(self.vectors))
         found = []
         for a in range(0, len(queries), step):
-            own = np.arange(a, min(len(queries), a + step))
-            entries, size = self._enter(queries[own]), beam
-            while len(own):
-                if size >= len(self.vectors):
-                    row, point = np.nonzero(queries[own] @ self.vectors.T >= least)
-                    found.append((own[row], point))
-                    break
-                ids, near = self._beam(queries[own], self.layers[-1], entries, size)
-                full = near[:, -1] >= least
-                row, column = np.nonzero((near >= least) & ~full[:, None])
-                found.append((own[row], ids[row, column]))
-                own, entries, size = own[full], entries[full], size * 4
-        return np.concatenate([r for r, _ in found]), np.concatenate([p for _, p in found])
+            own = queries[a: a + step]
+            ids, near = self._beam(own, self.layers[-1], self._enter(own), beam)
+            full = near[:, -1] >= least
+            row, column = np.nonzero((near >= least) & ~full[:, None])
+            found.append((a + row, ids[row, column], a + np.flatnonzero(full)))
+        query, point, left = (np.concatenate(x) for x in zip(*found, strict=True))
+        return query, point, left
 
     def _enter(self, queries: np.ndarray) -> np.ndarray:
         at = (queries @ self.vectors[:TOP].T).argmax(axis=1)

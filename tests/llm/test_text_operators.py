@@ -187,13 +187,9 @@ def test_conversations_read_back(spark):
         assert chat.unescaped(chat.decoded(own, ids)) == "".join(said[i] or "" for i in part if i % 2)
 
 
-def test_near_vectors_match_brute_force(spark):
-    draw = np.random.default_rng(1)
-    base = draw.standard_normal((400, 16))
-    rows = np.concatenate([base, base[:60] + draw.standard_normal((60, 16)) * 0.2, np.repeat(base[:1], 50, 0) * 2,
-                           base[1] + draw.standard_normal((150, 16)) * 0.1])
-    odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0]]
-    table = spark.createDataFrame([*enumerate(rows.tolist()), *[(1000 + i, x) for i, x in enumerate(odd)]],
+def check_near_vectors(spark, rows, odd=()):
+    """Links and components against a comparison of all pairs; ``odd`` vectors have none."""
+    table = spark.createDataFrame([*enumerate(rows.tolist()), *[(len(rows) + i, x) for i, x in enumerate(odd)]],
                                   "vec_id long, embedding array<double>")
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.9) & ~np.eye(len(rows), dtype=bool)
@@ -206,7 +202,24 @@ def test_near_vectors_match_brute_force(spark):
     found = {r.vec_id: r for r in embedding_duplicates.near_vectors(table).collect()}
     assert len(found) == len(rows) + len(odd)
     assert all(found[i].n_links == links[i].sum() and found[i].component_id == root[i] for i in range(len(rows)))
-    assert all(found[1000 + i].n_links == 0 and found[1000 + i].kept for i in range(len(odd)))
+    assert all(found[len(rows) + i].n_links == 0 and found[len(rows) + i].kept for i in range(len(odd)))
+
+
+def test_near_vectors_match_brute_force(spark):
+    draw = np.random.default_rng(1)
+    base = draw.standard_normal((400, 16))
+    rows = np.concatenate([base, base[:60] + draw.standard_normal((60, 16)) * 0.2, np.repeat(base[:1], 50, 0) * 2,
+                           base[1] + draw.standard_normal((150, 16)) * 0.1])
+    check_near_vectors(spark, rows, [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0]])
+
+
+def test_large_group_hides_no_small_ones(spark):
+    """A group of 1,000 vectors beside 100 groups of three."""
+    draw = np.random.default_rng(2)
+    base = draw.standard_normal((1500, 32))
+    rows = np.concatenate([base, np.repeat(base[1:101], 2, 0) + draw.standard_normal((200, 32)) * 0.15,
+                           base[0] + draw.standard_normal((1000, 32)) * 0.2])
+    check_near_vectors(spark, rows[draw.permutation(len(rows))])
 
 
 def test_languages_and_mixtures(spark):
