@@ -2,7 +2,8 @@
 
 Documents that are alike in all properties come to lie in the same or
 neighbouring shards, so that the smallest and largest values kept with each file
-let a reader skip most files whichever property it filters on.
+let a reader skip most files whichever property it filters on. ``document_shards``
+returns its rows in such runs: however they are written, each file holds one run.
 """
 
 from __future__ import annotations
@@ -59,17 +60,30 @@ def hilbert_index(cells: list[Column], bits: int = BITS) -> Column:
                        lambda done: done["at"])
 
 
-def ordered_number(column: Column, numeric: bool) -> Column:
-    """A number in the order of the values; of texts the first six bytes count."""
-    if numeric:
-        return column.cast("double")
-    head = F.substring(F.hex(F.encode(column.cast("string"), "UTF-8")), 1, 12)
-    return F.conv(F.rpad(head, 12, "0"), 16, 10).cast("double")
+def text_limits(docs: DataFrame, properties: Mapping[str, Column], ranges: int) -> dict[str, list[tuple[str, int]]]:
+    """For each text property the last value of each of ``ranges`` ranges of about as many rows.
+
+    Values count whole. One that fills several ranges is listed once, with their
+    number. At most ``ranges`` - 1 values of each property reach the driver.
+    """
+    limits: dict[str, list[tuple[str, int]]] = {n: [] for n in properties}
+    if not properties:
+        return limits
+    each = F.array(*[F.struct(F.lit(n).alias("property"), c.cast("string").alias("value")) for n, c in properties.items()])
+    values = docs.select(F.inline(each)).where("value is not null").groupBy("property", "value").agg(F.count("*").alias("rows"))
+    runs = stored(values.orderBy("property", "value").withColumn("run", F.spark_partition_id()), "values")
+    sums = runs.groupBy("property").agg(F.sum("rows").alias("all_rows"))
+    placed = with_offsets(runs, ["property", "run"], ["value"], "rows", within=1).join(sums, "property")
+    last = F.least(F.expr(f"(before + rows) * {ranges} div all_rows"), F.lit(ranges - 1))
+    full = placed.select("property", "value", (last - F.expr(f"before * {ranges} div all_rows")).alias("ranges")).where("ranges > 0")
+    for row in full.collect():
+        limits[row.property].append((row.value, row.ranges))
+    return limits
 
 
 def hilbert_shards(docs: DataFrame, properties: Mapping[str, Column], shards: int = 16, bits: int = BITS,
                    key: str = "doc_id") -> DataFrame:
-    """``doc`` (the row), ``curve``, ``shard`` and ``slot`` for each row of ``docs``.
+    """``doc`` (the row), ``curve``, ``shard``, ``slot`` and ``total`` (number of all rows) for each row of ``docs``.
 
     Each property is cut into at most 2 ** ``bits`` ranges of about as many rows.
     Row counts of shards differ by one at most. Nulls count as the smallest
@@ -77,15 +91,19 @@ def hilbert_shards(docs: DataFrame, properties: Mapping[str, Column], shards: in
     by a hash of the row.
     """
     names = [f"p{i}" for i in range(len(properties))]
-    kinds = docs.select(*[c.alias(n) for n, c in zip(names, properties.values(), strict=True)]).schema
-    numbers = {n: ordered_number(c, isinstance(kinds[n].dataType, NumericType))
-               for n, c in zip(names, properties.values(), strict=True)}
-    cuts = [k / (1 << bits) for k in range(1, 1 << bits)]
-    limits = docs.agg(*[F.percentile_approx(x, cuts, 10_000).alias(n) for n, x in numbers.items()]).first()
+    values = dict(zip(names, properties.values(), strict=True))
+    kinds = docs.select(*[c.alias(n) for n, c in values.items()]).schema
+    numbers = {n: c.cast("double") for n, c in values.items() if isinstance(kinds[n].dataType, NumericType)}
+    texts = {n: c.cast("string") for n, c in values.items() if n not in numbers}
+    limits = text_limits(docs, texts, 1 << bits)
+    if numbers:
+        cuts = [k / (1 << bits) for k in range(1, 1 << bits)]
+        found = docs.agg(*[F.percentile_approx(x, cuts, 10_000).alias(n) for n, x in numbers.items()]).first()
+        limits |= {n: [(x, 1) for x in found[n] or []] for n in numbers}
     columns = [F.col(f"`{c}`") for c in docs.columns]
     rows = docs.select(F.struct(*columns).alias("doc"), F.xxhash64(F.col(key).cast("string")).alias("tie"),
-                       F.xxhash64(*columns).alias("row_tie"), *[x.alias(n) for n, x in numbers.items()])
-    cells = [sum(((F.col(n) > x).cast("int") for x in limits[n] or []), F.lit(0)) for n in names]
+                       F.xxhash64(*columns).alias("row_tie"), *[x.alias(n) for n, x in (numbers | texts).items()])
+    cells = [sum(((F.col(n) > x).cast("int") * k for x, k in limits[n]), F.lit(0)) for n in names]
     rows = rows.select("doc", "tie", "row_tie", F.array(*[F.coalesce(c, F.lit(0)) for c in cells]).alias("cells"))
     rows = rows.select("doc", "tie", "row_tie", F.pmod("tie", F.lit(SALTS)).alias("salt"),
                        hilbert_index([F.col("cells")[i] for i in range(len(names))], bits).alias("curve"))
@@ -98,14 +116,20 @@ def hilbert_shards(docs: DataFrame, properties: Mapping[str, Column], shards: in
         larger + F.floor((at - longer) / F.greatest(few, F.lit(1))))
     start = F.col("shard") * few + F.least("shard", larger)
     return (placed.withColumn("shard", shard.cast("int")).withColumn("slot", at - start)
-            .select("doc", "curve", "shard", "slot"))
+            .select("doc", "curve", "shard", "slot", "total"))
 
 
 def document_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
-    """The documents' own columns with ``shard`` and ``slot``, ordered by language, source and size of text."""
+    """The documents' own columns with ``shard`` and ``slot``, ordered by language, source and size of text.
+
+    Each partition holds one run of a shard's slots in order, each shard as many
+    partitions as its part of ``spark.sql.shuffle.partitions``.
+    """
     size = F.octet_length("text")
-    return hilbert_shards(docs, {"lang": F.col("lang"), "source": F.col("source"), "size": size}, shards).select(
-        "doc.*", "shard", "slot")
+    placed = hilbert_shards(docs, {"lang": F.col("lang"), "source": F.col("source"), "size": size}, shards)
+    runs = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
+    run = F.expr(f"cast(shard * {runs} + slot * {runs} div (total div {shards} + 1) as int)")
+    return placed.repartitionById(shards * runs, run).sortWithinPartitions("shard", "slot").select("doc.*", "shard", "slot")
 
 
 def shard_plan(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -153,6 +153,23 @@ def test_shards_are_even_and_curve_is_continuous(spark, docs):
     assert all(r.low == 0 and r.high == r.n - 1 == r.slots - 1 for r in placed)
 
 
+def test_each_property_prunes_files(spark, tmp_path):
+    """Sources that begin alike are told apart, and a filter on any property needs few of the files."""
+    draw = random.Random(5)
+    sources = [f"https://example.org/crawl/{year}" for year in range(2000, 2008)]
+    rows = [(i, "x" * draw.randrange(1, 4000), draw.choice(["de", "en", "fr", "it"]), draw.choice(sources)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    limits = sharding.text_limits(docs, {"source": F.col("source")}, 16)["source"]
+    assert sorted(v for v, _ in limits) == sources and sum(k for _, k in limits) == 15
+    assert sharding.text_limits(docs.limit(9), {"lang": F.lit("en")}, 16) == {"lang": [("en", 15)]}
+    sharding.document_shards(docs, 64).write.parquet(f"{tmp_path}/shards")
+    files = spark.read.parquet(f"{tmp_path}/shards").withColumn("size", F.length("text")).groupBy(F.input_file_name()).agg(
+        *[f(c).alias(f"{c}_{f.__name__}") for c in ("lang", "source", "size", "shard") for f in (F.min, F.max)]).collect()
+    assert len(files) == 64 and all(r.shard_min == r.shard_max for r in files)
+    for column, value in (("lang", "fr"), ("source", sources[3]), ("size", 1000)):
+        assert sum(r[f"{column}_min"] <= value <= r[f"{column}_max"] for r in files) <= 40
+
+
 def test_mix_meets_targets(spark, docs):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), (None, 90)], "source string, source_size long")
     # b stops at three times its size; a and null share what is left as 5 to 1.
