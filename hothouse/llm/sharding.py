@@ -19,6 +19,8 @@ from hothouse.llm.storage import stored
 
 BITS = 4
 SALTS = 1024
+#: Text in one file of a shard.
+RUN_BYTES = 128 << 20
 
 
 def _curve(n: int) -> tuple[list[int], list[int]]:
@@ -122,12 +124,11 @@ def hilbert_shards(docs: DataFrame, properties: Mapping[str, Column], shards: in
 def document_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """The documents' own columns with ``shard`` and ``slot``, ordered by language, source and size of text.
 
-    Each partition holds one run of a shard's slots in order, each shard as many
-    partitions as its part of ``spark.sql.shuffle.partitions``.
+    Each partition holds one run of a shard's slots in order, of about ``RUN_BYTES`` of text.
     """
     size = F.octet_length("text")
     placed = hilbert_shards(docs, {"lang": F.col("lang"), "source": F.col("source"), "size": size}, shards)
-    runs = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
+    runs = max(1, -(-(docs.agg(F.sum(size.cast("long"))).first()[0] or 0) // (shards * RUN_BYTES)))
     run = F.expr(f"cast(shard * {runs} + slot * {runs} div (total div {shards} + 1) as int)")
     return placed.repartitionById(shards * runs, run).sortWithinPartitions("shard", "slot").select("doc.*", "shard", "slot")
 
