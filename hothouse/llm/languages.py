@@ -1,10 +1,11 @@
 """Languages of documents, as proportions of a mixture.
 
-Each language is a distribution over hashed runs of one to four characters. A
+Each language is a distribution over hashed runs of two to four characters. A
 document is taken as a mixture: expectation-maximisation estimates the share of
 each language from the likelihoods of the document's runs. Of the language sets
 that arise as the least language is dropped again and again, the one with the
-best likelihood less a penalty for each language is chosen.
+best likelihood less a penalty for each language is chosen. How much likelier that
+mixture makes the document than runs drawn evenly tells known languages from others.
 """
 
 from __future__ import annotations
@@ -78,8 +79,8 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sam
     return [r.lang for r in table], np.log(profiles / profiles.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
-def shares(chances: np.ndarray, texts: np.ndarray, penalty: float) -> np.ndarray:
-    """Proportions of the languages in each text.
+def shares(chances: np.ndarray, texts: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Proportions of the languages in each text, and the log-likelihood of its windows in that mixture.
 
     ``chances``: likelihood of each window (rows) in each language; ``texts``:
     the first window of each text, none of which is empty. ``penalty``:
@@ -88,46 +89,55 @@ def shares(chances: np.ndarray, texts: np.ndarray, penalty: float) -> np.ndarray
     of = np.repeat(np.arange(len(texts)), np.diff(np.append(texts, len(chances))))
     active = np.ones((len(texts), chances.shape[1]), bool)
     best, chosen = np.full(len(texts), -np.inf), np.zeros(active.shape)
+    likelihood = np.zeros(len(texts))
     for size in range(chances.shape[1], 0, -1):
         part = active / size
         for _ in range(STEPS if size > 1 else 0):
             mixed = chances * part[of]
             part = np.add.reduceat(mixed / mixed.sum(axis=1, keepdims=True), texts, axis=0)
             part /= part.sum(axis=1, keepdims=True)
-        value = np.add.reduceat(np.log((chances * part[of]).sum(axis=1)), texts) - penalty * size
+        whole = np.add.reduceat(np.log((chances * part[of]).sum(axis=1)), texts)
+        value = whole - penalty * size
         better = value > best
-        best[better], chosen[better] = value[better], part[better]
+        best[better], chosen[better], likelihood[better] = value[better], part[better], whole[better]
         active[np.arange(len(texts)), np.where(active, part, np.inf).argmin(axis=1)] = False
-    return chosen
+    return chosen, likelihood
 
 
 def _letters(texts: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
 
 
-def _infer(texts: pa.Array, profiles: np.ndarray, window: int, penalty: float) -> np.ndarray:
-    """Shares of the languages in each text. Windows of some characters are the units that the mixture draws."""
+def _infer(texts: pa.Array, profiles: np.ndarray, window: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of the languages in each text, and its log-likelihood above that of evenly drawn runs.
+
+    Windows of some characters are the units that the mixture draws.
+    """
     table = [np.ascontiguousarray(x.T) for x in profiles.transpose(1, 0, 2)]
-    out = []
+    out, fits = [np.zeros((0, profiles.shape[0]))], [np.zeros(0)]
     for data, offsets in chunks(texts, 1 << 19):
         runs, _ = _runs(data, offsets)
         parts = -(-np.diff(offsets) // window)
-        found = np.zeros((len(parts), profiles.shape[0]))
+        found, fit = np.zeros((len(parts), profiles.shape[0])), np.diff(offsets) * np.log(SLOTS)
         if parts.any():
             edges = np.repeat(offsets[:-1] - (np.cumsum(parts) - parts) * window, parts) + np.arange(parts.sum()) * window
             level = sum(np.add.reduceat(t[x], edges, axis=0) for t, x in zip(table, runs, strict=True)) / len(table)
-            chance = np.exp(np.maximum(level - level.max(axis=1, keepdims=True), -60).astype(float))
-            found[parts > 0] = shares(chance, (np.cumsum(parts) - parts)[parts > 0], penalty)
+            top, first = level.max(axis=1).astype(float), (np.cumsum(parts) - parts)[parts > 0]
+            found[parts > 0], likelihood = shares(np.exp(np.maximum(level - top[:, None], -60)), first, penalty)
+            fit[parts > 0] += likelihood + np.add.reduceat(top, first)
         out.append(found)
-    return np.concatenate(out) if out else np.zeros((0, profiles.shape[0]))
+        fits.append(fit)
+    return np.concatenate(out), np.concatenate(fits)
 
 
 def detect_languages(docs: DataFrame, learnt: tuple[list[str], np.ndarray], text: str = "text", keep: Sequence[str] | None = None,
                      window: int = 64, penalty: float = 4.0) -> DataFrame:
-    """Adds ``lang_pred``, ``score`` and ``languages`` (name and share of each language chosen, the largest first).
+    """Adds ``lang_pred``, ``score``, ``languages`` (name and share of each language chosen, the largest first) and ``fit``.
 
-    Texts that are null or hold no letter are ``und`` with score 0 and no
-    languages, as are all texts if nothing was learnt.
+    ``fit`` is the log-likelihood of the text in its languages above that of evenly
+    drawn runs: far below 0, the text is in none of them. Texts that are null or
+    hold no letter are ``und`` with score and fit 0 and no languages, as are all
+    texts if nothing was learnt.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learnt)
 
@@ -136,14 +146,16 @@ def detect_languages(docs: DataFrame, learnt: tuple[list[str], np.ndarray], text
 
         def compute(texts: pa.Array):
             known = _letters(texts) & bool(names)
-            found = _infer(texts, profiles, window, penalty) if names else np.zeros((len(texts), 0))
+            found, fit = _infer(texts, profiles, window, penalty) if names else (np.zeros((len(texts), 0)), np.zeros(len(texts)))
             lists = [[{"lang": names[i], "share": float(x[i])} for i in np.argsort(-x, kind="stable") if x[i] > 0] if k else []
                      for x, k in zip(found, known, strict=True)]
-            return [x[0]["lang"] if x else UNKNOWN for x in lists], [min(1.0, x[0]["share"]) if x else 0.0 for x in lists], lists
+            return ([x[0]["lang"] if x else UNKNOWN for x in lists], [min(1.0, x[0]["share"]) if x else 0.0 for x in lists], lists,
+                    np.where(known, fit, 0.0))
 
         return compute
 
-    return map_texts(docs, prepare, "lang_pred string, score double, languages array<struct<lang:string,share:double>>", text, keep)
+    return map_texts(docs, prepare, "lang_pred string, score double, languages array<struct<lang:string,share:double>>, fit double",
+                     text, keep)
 
 
 def held_out(key: str | Column, folds: int, fold: int) -> Column:
@@ -159,6 +171,11 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc.doc_id", held_out("doc.doc_id", 3, 1).alias("held_out"), "lang_pred", "score", "languages")
 
 
-def in_known_language(docs: DataFrame, least: float = 0.3) -> DataFrame:
-    """The documents, with their own columns, of which one language makes up ``least`` or more."""
-    return detect_languages(docs, learn_languages(docs)).where(F.col("score") >= least).select("doc.*")
+def in_known_language(docs: DataFrame, least: float = 0.3, misfit: float = 30.0) -> DataFrame:
+    """The documents, with their own columns, of which one language makes up ``least`` or more.
+
+    Documents that evenly drawn runs explain better than the learnt languages, by
+    a log-likelihood of more than ``misfit``, go too: they are in another language
+    or in none. A few unknown words are too little evidence for that.
+    """
+    return detect_languages(docs, learn_languages(docs)).where((F.col("score") >= least) & (F.col("fit") >= -misfit)).select("doc.*")

@@ -11,7 +11,7 @@ import numpy as np
 
 from hothouse.llm.bytewords import ALPHANUMERIC, LOWER, Words, split
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 SLOTS, SIZE, STATE = 1 << 14, 12, 8
 
 
