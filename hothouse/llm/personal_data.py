@@ -38,8 +38,6 @@ LOOSE = {
     "phone": r"(?<![0-9])\+?[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
 }
 OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
-#: Candidates from which the trees and the thresholds are learnt.
-SAMPLE = 20_000
 #: None tells the strict layout of a kind, such as the plus of a phone number, since the spans to judge lack it.
 FEATURES = ("kind", "octets", "luhn", "groups", "cue", "joined", "blank_before")
 _SPAN = "struct<kind:int,start:int,end:int>"
@@ -120,22 +118,26 @@ def _features(rows: DataFrame) -> DataFrame:
 
 
 def _judged(candidates: DataFrame) -> DataFrame | None:
-    """The candidates without a label that the trees choose; none if there is nothing to learn from."""
+    """The candidates without a label that the trees choose; none if there is nothing to learn from.
+
+    Every labelled candidate counts: one half teaches the trees, the other sets
+    the thresholds. Those alike in all features are one row, weighted by their number.
+    """
     columns = [F.coalesce(F.col("form")[i], F.lit(0.0)).alias(n) for i, n in enumerate(FEATURES)]
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        _features(candidates).select("row", "x", "label", "clear", *columns))
-    order = F.xxhash64("x.match", "x.before", "row")
-    sample = stored(rows.where("label is not null").withColumn("order", order).orderBy("order", "row", "x.start", "x.kind")
-                    .limit(SAMPLE).select("order", "features", "kind", "label"), "sample")
-    learn, test = sample.where("order % 2 = 0"), sample.where("order % 2 <> 0")
+    rows = _features(candidates).select("row", "x", "label", "clear", *columns)
+    vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    half = F.pmod(F.xxhash64("x.match", "x.before", "row"), F.lit(2)).alias("half")
+    forms = vector.transform(stored(rows.where("label is not null").groupBy(half, "label", *FEATURES).agg(
+        F.count(F.lit(1)).alias("weight")).orderBy("half", "label", *FEATURES), "forms"))
+    learn, test = forms.where("half = 0"), forms.where("half = 1")
     if learn.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, checkpointInterval=-1).fit(learn)
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, checkpointInterval=-1, weightCol="weight").fit(learn)
     chance = vector_to_array("probability")[1]
-    limits = (model.transform(test).where("label = 0").groupBy("kind").agg(F.percentile(chance, 0.99).alias("limit")).collect())
+    limits = model.transform(test).where("label = 0").groupBy("kind").agg(F.percentile(chance, 0.99, F.col("weight")).alias("limit")).collect()
     limit = F.coalesce(F.get(F.array(*[F.lit(max([0.5, *(r["limit"] for r in limits if r["kind"] == i)]))
                                        for i in range(len(KINDS))]), F.col("x.kind")), F.lit(1.0))
-    judged = model.transform(rows.where("clear and label is null").drop("label")).withColumn("chance", chance)
+    judged = model.transform(vector.transform(rows.where("clear and label is null").drop("label"))).withColumn("chance", chance)
     return judged.where((F.col("chance") >= 0.5) & (F.col("chance") > limit)).select("row", "x.kind", "x.start", "x.end", "chance")
 
 

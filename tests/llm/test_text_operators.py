@@ -142,6 +142,20 @@ def test_personal_data_in_other_layouts(spark):
     assert [found[known + 80 + i] for i in range(2)] == [[], []]
 
 
+def test_trees_learn_from_every_labelled_span(spark, monkeypatch):
+    """Of 50,000 labelled spans, half teach the trees and half set the thresholds. All addresses are made up for the test."""
+    learnt, fit = [], personal_data.GBTClassifier.fit
+
+    def counted(trees, rows):
+        learnt.append(rows.agg(F.sum("weight") if "weight" in rows.columns else F.count("*")).first()[0])
+        return fit(trees, rows)
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", counted)
+    table = spark.range(25_000).selectExpr("concat('from 10.1.1.300 by user', id, '@mail.example.com') as text")
+    assert personal_data.find_personal_data(table).where("size(spans) = 1").count() == 25_000
+    assert 24_000 < learnt[0] < 26_000
+
+
 def test_shards_are_even_and_curve_is_continuous(spark, docs):
     cells = spark.range(512).select(*[F.expr(f"cast(id div {8 ** i} % 8 as int)").alias(f"c{i}") for i in range(3)])
     order = sorted((r[3], r[:3]) for r in cells.select("*", sharding.hilbert_index([F.col(f"c{i}") for i in range(3)], 3)).collect())
