@@ -4,6 +4,7 @@ import contextlib
 import io
 
 from hothouse.operators.readings import daily_averages
+from hothouse.operators.sensor_stats import coverage
 from hothouse.plans import analytics, lake, sensor_reports
 from hothouse.sources.tables import landed_readings
 
@@ -66,3 +67,13 @@ def test_customer_history_reads_only_its_sensors_partitions(spark, sf001):
     assert "dynamicpruning" in p.split("PartitionFilters")[1].split("\n")[0]
     own = {r.sensor_number for r in found.collect()}
     assert 7 in own and len(own) < spark.table(lake.LAKE_TABLE).select("sensor_no_part").distinct().count() / 2
+
+
+def test_coverage_holds_each_line_once(spark):
+    day = 86_400
+    lines = spark.createDataFrame([(1, 0), (1, 0), (1, 3600), (1, day - 1), (1, -1), (2, day), (None, 5), (2, None)],
+                                  "sensor_number long, timestamp long")
+    found = coverage(lines)
+    assert "Expand" not in plan_of(found)
+    assert sorted((r.sensor_number, str(r.reading_date), *r[2:]) for r in found.collect()) == [
+        (1, "1969-12-31", 1, 1, 1), (1, "1970-01-01", 3, 4, 3), (2, "1970-01-02", 1, 1, 1)]
