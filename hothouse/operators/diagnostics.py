@@ -58,8 +58,13 @@ def late_readings_daily(readings: DataFrame, late_after: int = 3600) -> DataFram
 
 
 def duplicate_lines(readings: DataFrame) -> DataFrame:
-    """Lines (six content columns) that occur more than once, with copies and files."""
-    return (readings.groupBy(*LINE_CONTENT)
+    """Lines (six content columns) that occur more than once, with copies and files.
+
+    Most lines occur once. Only those whose hash repeats are grouped by their whole content.
+    """
+    lines = readings.select(*LINE_CONTENT, "file_path", F.xxhash64(*LINE_CONTENT).alias("digest"))
+    repeated = lines.groupBy("digest").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("digest")
+    return (lines.join(repeated, "digest", "left_semi").groupBy(*LINE_CONTENT)
             .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("file_path").alias("file_count"))
             .where(F.col("copies") > 1))
 

@@ -3,6 +3,7 @@
 import contextlib
 import io
 
+from hothouse.operators.diagnostics import LINE_CONTENT, duplicate_lines
 from hothouse.operators.readings import daily_averages
 from hothouse.operators.sensor_stats import coverage
 from hothouse.plans import analytics, lake, sensor_reports
@@ -77,3 +78,14 @@ def test_coverage_holds_each_line_once(spark):
     assert "Expand" not in plan_of(found)
     assert sorted((r.sensor_number, str(r.reading_date), *r[2:]) for r in found.collect()) == [
         (1, "1969-12-31", 1, 1, 1), (1, "1970-01-01", 3, 4, 3), (2, "1970-01-02", 1, 1, 1)]
+
+
+def test_only_lines_with_a_repeated_hash_are_grouped_whole(spark):
+    """Lines with the same values in other columns have one hash, but are no duplicates."""
+    rows = [("a", 1, 5, "2", None, None, "f"), ("a", 1, 5, None, "2", None, "f"), ("b", None, 5, "2", None, None, "f"),
+            ("b", None, 5, "2", None, None, "g"), ("b", None, 5, "2", None, None, "g"), ("c", 1, 5, "2", "3", "4", "f")]
+    found = duplicate_lines(spark.createDataFrame(rows, schema=(
+        "reading_id string, sensor_number long, timestamp long, ambient_temperature string, humidity string, photosensor string, "
+        "file_path string")))
+    assert "LeftSemi" in plan_of(found)
+    assert [tuple(r) for r in found.select(*LINE_CONTENT, "copies", "file_count").collect()] == [("b", None, 5, "2", None, None, 3, 2)]
