@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hothouse.functions.timecols import ts_hour
 from hothouse.operators import feed as FD
+from hothouse.operators.filters import where_computed
 from hothouse.session import path_exists
 from hothouse.streaming.common import start, write_batch
 
@@ -39,23 +40,19 @@ def enrich_to_hourly_files(feed: DataFrame, landing_dir: str, lines_dir: str, qu
     ``max_records_per_file`` caps the size of a landed file.
     """
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        c = FD.classify_messages(FD.sensor_messages(df)).persist()
-        try:
-            good = FD.enrich_messages(c.where(F.col("reason").isNull())).select(
-                "msg_seq", "folder", "sensor_number", "reading_id", "line")
-            write_batch(good, lines_dir, batch_id)
-            landed = spark_read_batch(df, lines_dir, batch_id)
-            parts = F.split("folder", "/")
-            (landed.select(parts[0].alias("year"), parts[1].alias("month"), parts[2].alias("day"),
-                           parts[3].alias("hour"), F.lit(str(batch_id)).alias("batch_id"), "line")
-             .hint("rebalance", "year", "month", "day", "hour")  # splits large hours, joins small ones
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .option("maxRecordsPerFile", str(max_records_per_file or 0))
-             .partitionBy("year", "month", "day", "hour", "batch_id").text(landing_dir))
-            bad = c.where(F.col("reason").isNotNull()).select("msg_seq", "received_at", "reason", "payload")
-            write_batch(bad, quarantine_dir, batch_id)
-        finally:
-            c.unpersist()
+        # Not cached: parsed messages take many times the room of the stored feed, and a task reads a whole split of it.
+        accepted = where_computed(FD.classify_messages(FD.sensor_messages(df)), F.col("reason").isNull())
+        good = FD.enrich_messages(accepted).select("msg_seq", "folder", "sensor_number", "reading_id", "line")
+        write_batch(good, lines_dir, batch_id)
+        landed = spark_read_batch(df, lines_dir, batch_id)
+        parts = F.split("folder", "/")
+        (landed.select(parts[0].alias("year"), parts[1].alias("month"), parts[2].alias("day"),
+                       parts[3].alias("hour"), F.lit(str(batch_id)).alias("batch_id"), "line")
+         .hint("rebalance", "year", "month", "day", "hour")  # splits large hours, joins small ones
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", str(max_records_per_file or 0))
+         .partitionBy("year", "month", "day", "hour", "batch_id").text(landing_dir))
+        write_batch(FD.rejected_messages(df), quarantine_dir, batch_id)
 
     return start(feed.writeStream.foreachBatch(per_batch), checkpoint, available_now,
                  processing_time=f"{trigger_seconds} seconds")

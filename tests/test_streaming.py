@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck_over
+from hothouse.operators import feed as FD
 from hothouse.operators import sensor_stats as S
 from hothouse.plans import sensor_reports, stream_reports
 from hothouse.sources.streams import feed_stream, landed_json_stream, landed_table_stream, load_readings_json
@@ -111,6 +112,16 @@ def test_json_landing_round_trip(spark, work):
     assert quarantined + lines.count() == considered.count()
 
 
+def test_enrichment_keeps_no_parsed_messages_in_memory(spark, work, monkeypatch):
+    root, cached = data_dir("sf0.001"), []
+    frame = type(spark.range(1))
+    monkeypatch.setattr(frame, "persist", lambda df, *level: cached.append(df.columns) or df)
+    run_to_end(FJ.enrich_to_hourly_files(feed_stream(spark, root, glob="feed_messages.parquet"),
+                                         f"{work}/landing", f"{work}/lines", f"{work}/quarantine", f"{work}/ck"))
+    kept, rejected = spark.read.parquet(f"{work}/lines").count(), spark.read.parquet(f"{work}/quarantine").count()
+    assert not cached and kept + rejected == FD.sensor_messages(feed_messages(spark, root)).count()
+
+
 def test_sessions_ignore_arrival_order(spark):
     # Made-up event seconds of one sensor, given in shuffled order, with a repeated line.
     ts = [100, 1000, 2799, 4599, 4600, 90000, 90000, 91799, 200000]
