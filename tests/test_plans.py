@@ -70,6 +70,12 @@ def test_customer_history_reads_only_its_sensors_partitions(spark, sf001):
     assert 7 in own and len(own) < spark.table(lake.LAKE_TABLE).select("sensor_no_part").distinct().count() / 2
 
 
+def test_customer_history_lists_no_folders_of_other_sensors(spark, sf001):
+    found = lake.customer_history_from_lake(spark, sf001)
+    listed = {f.split("sensor_no_part=")[1].split("/")[0] for f in found.inputFiles() if "sensor_no_part=" in f}
+    assert listed == {str(r.sensor_number) for r in found.select("sensor_number").distinct().collect()}
+
+
 def test_coverage_holds_each_line_once(spark):
     day = 86_400
     lines = spark.createDataFrame([(1, 0), (1, 0), (1, 3600), (1, day - 1), (1, -1), (2, day), (None, 5), (2, None)],
