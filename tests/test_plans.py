@@ -76,6 +76,20 @@ def test_customer_history_lists_no_folders_of_other_sensors(spark, sf001):
     assert listed == {str(r.sensor_number) for r in found.select("sensor_number").distinct().collect()}
 
 
+def test_folders_are_listed_by_few_tasks(spark, sf001):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.unset(key)
+        lake.build_daily_lake(spark, sf001)
+        assert int(spark.conf.get(key)) == 4 * spark.sparkContext.defaultParallelism
+        spark.conf.set(key, "77")
+        lake.build_daily_lake(spark, sf001)
+        assert spark.conf.get(key) == "77"
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_coverage_holds_each_line_once(spark):
     day = 86_400
     lines = spark.createDataFrame([(1, 0), (1, 0), (1, 3600), (1, day - 1), (1, -1), (2, day), (None, 5), (2, None)],
