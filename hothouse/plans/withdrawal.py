@@ -1,8 +1,8 @@
 """Takes faulty reading files back out of the warehouse and the lake that ``load_then_lake`` keeps.
 
 The warehouse loads the batches that held such files again without them. The lake
-keeps sums, so the files' own sums are subtracted and only the sensors that had
-lines in them are written anew. The ledger remembers the files: presented again,
+keeps sums, so the files' own sums are subtracted and only the folders of sensors
+that had lines in them are written anew. The ledger remembers the files: presented again,
 they are skipped. Every step replaces what it wrote before, so a withdrawal that
 stopped half-way is simply repeated.
 """
@@ -21,48 +21,56 @@ from hothouse.session import new_work_dir
 from hothouse.sources.streams import landed_table_stream
 from hothouse.sources.tables import crm_customers, landed_readings, sensor_report
 from hothouse.streaming.common import run_to_end
-from hothouse.streaming.ledger import file_summary, read_ledger, record_files, recorded_lines, unseen_lines
+from hothouse.streaming.ledger import kept_summary, lines_of, read_ledger, record_files, recorded_files, unseen_files
 
 #: Ledger entries under this batch name keep a stage from taking the files again.
 MARK = "withdrawn_"
 
+#: Lake folders that sensors share. A day's files hold lines of nearly every sensor, so with a folder for each
+#: a withdrawal would write as many files anew as there are sensors.
+LAKE_FOLDERS = 256
+
 
 def withdraw_files(lines: DataFrame, faulty: Column, report: DataFrame, crm: DataFrame, work_dir: str, name: str) -> None:
     """Withdraw the files of ``lines`` (all landed lines, with ``part``) that ``faulty`` picks; ``name`` names the withdrawal."""
     bad = lines.where(faulty)
-    _from_warehouse(lines, bad, report, crm, f"{work_dir}/warehouse", f"{work_dir}/ledger", name)
-    _from_lake(bad, f"{work_dir}/averages", f"{work_dir}/ledger", name)
+    bad_files = kept_summary(bad, f"{work_dir}/files/{MARK}{name}")
+    _from_warehouse(lines, bad_files, report, crm, work_dir, name)
+    _from_lake(bad, bad_files, f"{work_dir}/averages", f"{work_dir}/ledger", name)
 
 
-def _from_warehouse(lines: DataFrame, bad: DataFrame, report: DataFrame, crm: DataFrame, warehouse_dir: str, ledger_dir: str, name: str) -> None:
-    spark = lines.sparkSession
-    record_files(file_summary(bad), ledger_dir, "warehouse", f"{MARK}{name}")
+def _from_warehouse(lines: DataFrame, bad_files: DataFrame, report: DataFrame, crm: DataFrame, work_dir: str, name: str) -> None:
+    spark, ledger_dir = lines.sparkSession, f"{work_dir}/ledger"
+    record_files(bad_files, ledger_dir, "warehouse", f"{MARK}{name}")
     loads = read_ledger(spark, ledger_dir).where((F.col("stage") == "warehouse") & ~F.col("batch_id").startswith(MARK)).checkpoint()
-    touched = loads.join(bad.select("file_path").distinct(), "file_path", "left_semi").select("batch_id").distinct()
-    for batch in sorted(r.batch_id for r in touched.collect()):
-        own = recorded_lines(lines, loads.where(F.col("batch_id") == batch), "warehouse")
-        good = unseen_lines(own, read_ledger(spark, ledger_dir).where(F.col("batch_id").startswith(MARK)), "warehouse", batch).persist()
-        W.load_batch(good.drop("part"), report, crm, warehouse_dir, batch)
-        record_files(file_summary(good), ledger_dir, "warehouse", batch)
-        good.unpersist()
-
-
-def _from_lake(bad: DataFrame, averages_dir: str, ledger_dir: str, name: str) -> None:
+    touched = loads.join(bad_files.select("file_path").distinct(), "file_path", "left_semi").select("batch_id").distinct()
+    batches = sorted(r.batch_id for r in touched.collect())
+    files = kept_summary(lines, f"{work_dir}/files/all_{name}") if batches else None
+    for batch in batches:
+        own = recorded_files(files, loads.where(F.col("batch_id") == batch), "warehouse")
+        marked = read_ledger(spark, ledger_dir).where(F.col("batch_id").startswith(MARK))
+        good = unseen_files(own, marked, "warehouse", batch)
+        W.load_batch(lines_of(lines, good).drop("part"), report, crm, f"{work_dir}/warehouse", batch)
+        record_files(good, ledger_dir, "warehouse", batch)
+
+
+def _from_lake(bad: DataFrame, bad_files: DataFrame, averages_dir: str, ledger_dir: str, name: str) -> None:
     spark = bad.sparkSession
     ledger = read_ledger(spark, ledger_dir)
-    counted = unseen_lines(recorded_lines(bad, ledger, "lake"), ledger, "withdrawn", name)
-    sums = daily_partials(counted)
+    counted = unseen_files(recorded_files(bad_files, ledger, "lake"), ledger, "withdrawn", name)
+    sums = daily_partials(lines_of(bad, counted))
     negative = [F.struct(*[F.negate(F.col(c)[part]).alias(part) for part in ("exact", "rest")]).alias(c) if c.startswith("sum_")
                 else F.negate(c).alias(c) for c in sums.columns if c not in ("sensor_number", "reading_date")]
     path = f"{averages_dir}/{I.CORRECTIONS}/batch_id={name}"
     sums.select("sensor_number", "reading_date", *negative).write.mode("overwrite").parquet(path)
     now = remaining_partials(spark, averages_dir)
-    touched = spark.read.schema(I.PARTIALS_SCHEMA).parquet(path).select(F.col("sensor_number").alias("touched")).distinct()
-    same = F.col("sensor_number").eqNullSafe(F.col("touched"))
+    modulus = I.lake_modulus(spark, averages_dir)
+    touched = spark.read.schema(I.PARTIALS_SCHEMA).parquet(path).select(L.sensor_folder(modulus).alias("touched")).distinct()
+    same = L.sensor_folder(modulus).eqNullSafe(F.col("touched"))
     emptied = touched.join(now, same, "left_anti")
-    whole = not emptied.isEmpty()  # a sensor without lines must lose its folder, so the lake is written as a whole
-    L.write_lake(averages_from_partials(now if whole else now.join(touched, same, "left_semi")), f"{averages_dir}/lake", dynamic=not whole)
-    record_files(file_summary(counted), ledger_dir, "withdrawn", name)
+    whole = not emptied.isEmpty()  # a folder without lines must go, so the lake is written as a whole
+    L.write_lake(averages_from_partials(now if whole else now.join(touched, same, "left_semi")), f"{averages_dir}/lake", modulus, not whole)
+    record_files(counted, ledger_dir, "withdrawn", name)
 
 
 def remaining_partials(spark: SparkSession, averages_dir: str) -> DataFrame:
@@ -76,7 +84,8 @@ def remaining_partials(spark: SparkSession, averages_dir: str) -> DataFrame:
 def withdraw_reading_files(spark: SparkSession, root: str, written_on: str = "2025-05-10") -> DataFrame:
     """Daily averages after all files are loaded and those written on one UTC day are withdrawn."""
     work, report, crm = new_work_dir(spark, "withdrawal"), sensor_report(spark, root), crm_customers(spark, root)
-    run_to_end(I.load_then_lake(landed_table_stream(spark, f"{root}/landed_reading[s].parquet"), report, crm, work, f"{work}/checkpoint"))
+    run_to_end(I.load_then_lake(landed_table_stream(spark, f"{root}/landed_reading[s].parquet"), report, crm, work, f"{work}/checkpoint",
+                                lake_modulus=LAKE_FOLDERS))
     lines = landed_readings(spark, root).select("*", F.col("_metadata.file_path").alias("part"))
     faulty = F.floor(F.unix_seconds("written_at") / 86_400) == F.unix_date(F.lit(written_on).cast("date"))
     withdraw_files(lines, faulty, report, crm, work, written_on)
