@@ -69,22 +69,22 @@ def hourly_sensor_result(spark, partials_dir: str) -> DataFrame:
                     F.col("avg_humidity"), F.col("avg_light_level"))
 
 
-SLIDING_PARTIALS = ("location_id BIGINT, window_start TIMESTAMP_NTZ, line_count BIGINT, "
-                    f"sum_temp {SUMS}, n_temp BIGINT")
+SLICE_PARTIALS = f"location_id BIGINT, slice_start TIMESTAMP_NTZ, line_count BIGINT, sum_temp {SUMS}, n_temp BIGINT"
 
 
 def sliding_location_temperature(lines: DataFrame, placements: DataFrame, partials_dir: str, checkpoint: str,
-                                 window: str = "1 hour", slide: str = "15 minutes", available_now: bool = True):
-    """Per (location, sliding event-time window) partial temperature sums from landed lines.
+                                 slice_width: str = "15 minutes", available_now: bool = True):
+    """Per (location, slice of event time) partial temperature sums from landed lines.
 
     ``placements`` is the static (sensor_number, location_id) table; a sensor
-    at two locations counts for both.  Each line falls into window/slide windows.
+    at two locations counts for both.  Each line falls into one slice;
+    ``sliding_location_result`` puts the slices together to overlapping windows.
     """
     def write(lines: DataFrame, batch_id: int) -> None:
         t = lines.where(F.col("timestamp").isNotNull()).join(placements, "sensor_number", "inner")
         t = t.withColumn("event_time", epoch_to_timestamp("timestamp"))
-        t = t.withColumn("w", F.window("event_time", window, slide)).withColumn("window_start", F.col("w.start"))
-        write_batch(_partial_sums(t, ["location_id", "window_start"], {"ambient_temperature": "temp"}),
+        t = t.withColumn("slice_start", F.window("event_time", slice_width)["start"])
+        write_batch(_partial_sums(t, ["location_id", "slice_start"], {"ambient_temperature": "temp"}),
                     partials_dir, batch_id)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
@@ -93,10 +93,19 @@ def sliding_location_temperature(lines: DataFrame, placements: DataFrame, partia
     return start(lines.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
-def sliding_location_result(spark, partials_dir: str) -> DataFrame:
-    p = read_batches(spark, partials_dir, SLIDING_PARTIALS)
-    m = merged_means(p, ["location_id", "window_start"], ["temp"])
-    return m.select("location_id", "window_start", "line_count", "avg_temp")
+def sliding_location_result(spark, partials_dir: str, window: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """Means per location and sliding window; ``window`` is a multiple of ``slide``, and that of the slices' width.
+
+    Whole locations are dealt out before their slices are repeated for each window they lie in, so a task holds
+    the windows of its own locations only. A location has one row for each slice and batch, however many its lines.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = read_batches(spark, partials_dir, SLICE_PARTIALS).repartition(tasks, "location_id")
+    # Exploded, as Spark's own sliding window forgets how the rows are dealt out and shuffles every window.
+    starts = F.expr(f"sequence(latest - interval {window} + interval {slide}, latest, interval {slide})")
+    windows = slices.withColumn("latest", F.window("slice_start", slide)["start"]).withColumn("window_start", F.explode(starts))
+    return merged_means(windows, ["location_id", "window_start"], ["temp"]).select(
+        "location_id", "window_start", "line_count", "avg_temp")
 
 
 HOURLY_LOCATION = f"location_id BIGINT, hour BIGINT, line_count BIGINT, sum_temp {SUMS}, n_temp BIGINT"

@@ -12,6 +12,7 @@ from conftest import assert_same, data_dir, duck_over
 from hothouse.operators import feed as FD
 from hothouse.operators import sensor_stats as S
 from hothouse.plans import sensor_reports, stream_reports
+from hothouse.schemas import LANDED_READINGS
 from hothouse.sources.streams import feed_stream, landed_json_stream, landed_table_stream, load_readings_json
 from hothouse.sources.tables import feed_messages, landed_readings
 from hothouse.streaming import feed_jobs as FJ
@@ -153,6 +154,22 @@ def test_hourly_averages_skip_a_file_listed_again(spark, work):
                 stream_reports.STREAMING_HOURLY_SENSOR_AVERAGES_SQL)
 
 
+def test_sliding_windows_keep_each_line_once(spark, work):
+    # Made-up lines at 0:05, 0:10 and 0:50 of one sensor, which stands at two locations.
+    day = 1746057600
+    rows = [("r", 1, day + 60 * m, str(t), None, None, "f", None) for m, t in ((5, 10), (10, 20), (50, 60))]
+    spark.createDataFrame(rows, LANDED_READINGS).write.parquet(f"{work}/in")
+    places = spark.createDataFrame([(1, 8), (1, 9)], "sensor_number bigint, location_id bigint")
+    run_to_end(LJ.sliding_location_temperature(landed_table_stream(spark, f"{work}/in"), places, f"{work}/p", f"{work}/c"))
+    assert spark.read.parquet(f"{work}/p/batch_id=0").count() == 4  # two slices for each location, not a row for each window
+    result = LJ.sliding_location_result(spark, f"{work}/p")
+    start = datetime(2025, 5, 1)
+    means = {-45: (2, 15.0), -30: (2, 15.0), -15: (2, 15.0), 0: (3, 30.0), 15: (1, 60.0), 30: (1, 60.0), 45: (1, 60.0)}
+    assert {(r.location_id, r.window_start): (r.line_count, r.avg_temp) for r in result.collect()} == {
+        (place, start + timedelta(minutes=m)): v for place in (8, 9) for m, v in means.items()}
+    assert result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
+
+
 def test_bus_publish_counts_delivered_records(spark, work):
     root = data_dir("sf0.001")
     q = run_to_end(FJ.publish_to_bus(feed_stream(spark, root, glob="feed_messages.parquet"), f"{work}/ck",
