Analyst view (feed_to_analyst_view): parse landed lines once

Symptom: Each batch of landed JSON lines was parsed four times, and the loaded fact was read twice more for its NOT NULL check.
Evidence: With ten times the sf0.1 tables, four scans of the text took 95 of 250 CPU seconds in Spark's event log.
Fix: The workflow can store a batch's parsed lines in columns for its steps; every warehouse load counts NULLs while it stages the fact, and joins with tables that don't exist yet are left out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1305 -> 1312 s, shuffle 1.05 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 2.94 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4947 -> 3796 s, shuffle 6.14 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 33.87 -> 17.14 GB, longest task 69 -> 75 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1147 -> 904 s, shuffle 1.05 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 2.94 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -189,7 +189,7 @@ def feed_to_analyst_view(spark: SparkSession, root: str, database: str = "wareho
     run_to_end(FJ.enrich_to_hourly_files(_feed(spark, root), f"{work}/landing", f"{work}/lines", f"{work}/quarantine",
                                          f"{work}/feed_checkpoint"))
     run_to_end(I.load_then_lake(enriched_file_stream(spark, f"{work}/landing"), sensor_report(spark, root), crm_customers(spark, root),
-                                work, f"{work}/load_checkpoint", database))
+                                work, f"{work}/load_checkpoint", database, keep_lines=True))
     return spark.sql(ANALYST_VIEW.format(db=database))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on.  Times are computed from epoch
 # seconds without the session zone, but UTC keeps printed values unambiguous.
@@ -93,6 +93,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def empty_table(spark: SparkSession, schema) -> DataFrame:
+    """A table without rows. Spark knows that it is empty and leaves joins with it out of the plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def list_in_few_tasks(spark: SparkSession) -> None:
     """Have the session list folders with a few tasks for each core, unless it has a setting of its own.
 
