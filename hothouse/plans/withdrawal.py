@@ -33,20 +33,28 @@ LAKE_FOLDERS = 256
 
 def withdraw_files(lines: DataFrame, faulty: Column, report: DataFrame, crm: DataFrame, work_dir: str, name: str) -> None:
     """Withdraw the files of ``lines`` (all landed lines, with ``part``) that ``faulty`` picks; ``name`` names the withdrawal."""
-    bad = lines.where(faulty)
-    bad_files = kept_summary(bad, f"{work_dir}/files/{MARK}{name}")
-    _from_warehouse(lines, bad_files, report, crm, work_dir, name)
-    _from_lake(bad, bad_files, f"{work_dir}/averages", f"{work_dir}/ledger", name)
+    # The faulty lines of a file and its others are summarised apart, in one pass over all lines.
+    apart = F.struct("part", F.coalesce(faulty, F.lit(False)).alias("faulty"))
+    summary = kept_summary(lines.withColumn("part", apart), f"{work_dir}/files/{MARK}{name}")
+    bad_files = summary.where("part.faulty").withColumn("part", F.col("part.part"))
+    _from_warehouse(lines, _whole_files(summary), bad_files, report, crm, work_dir, name)
+    _from_lake(lines.where(faulty), bad_files, f"{work_dir}/averages", f"{work_dir}/ledger", name)
 
 
-def _from_warehouse(lines: DataFrame, bad_files: DataFrame, report: DataFrame, crm: DataFrame, work_dir: str, name: str) -> None:
+def _whole_files(summary: DataFrame) -> DataFrame:
+    """The summary of each file, from those of its faulty and its other lines."""
+    return summary.groupBy("file_path", F.col("part.part").alias("part")).agg(
+        F.max("written_at").alias("written_at"), F.sum("line_count").alias("line_count"),
+        F.sum("checksum").cast("decimal(38,0)").alias("checksum"))
+
+
+def _from_warehouse(lines: DataFrame, files: DataFrame, bad_files: DataFrame, report: DataFrame, crm: DataFrame, work_dir: str,
+                    name: str) -> None:
     spark, ledger_dir = lines.sparkSession, f"{work_dir}/ledger"
     record_files(bad_files, ledger_dir, "warehouse", f"{MARK}{name}")
     loads = read_ledger(spark, ledger_dir).where((F.col("stage") == "warehouse") & ~F.col("batch_id").startswith(MARK)).checkpoint()
     touched = loads.join(bad_files.select("file_path").distinct(), "file_path", "left_semi").select("batch_id").distinct()
-    batches = sorted(r.batch_id for r in touched.collect())
-    files = kept_summary(lines, f"{work_dir}/files/all_{name}") if batches else None
-    for batch in batches:
+    for batch in sorted(r.batch_id for r in touched.collect()):
         own = recorded_files(files, loads.where(F.col("batch_id") == batch), "warehouse")
         marked = read_ledger(spark, ledger_dir).where(F.col("batch_id").startswith(MARK))
         good = unseen_files(own, marked, "warehouse", batch)
@@ -69,16 +77,14 @@ def _from_lake(bad: DataFrame, bad_files: DataFrame, averages_dir: str, ledger_d
     same = L.sensor_folder(modulus).eqNullSafe(F.col("touched"))
     emptied = touched.join(now, same, "left_anti")
     whole = not emptied.isEmpty()  # a folder without lines must go, so the lake is written as a whole
-    L.write_lake(averages_from_partials(now if whole else now.join(touched, same, "left_semi")), f"{averages_dir}/lake", modulus, not whole)
+    current = I.current_partials(spark, averages_dir)  # not ``now``: a task would then hold its sums twice
+    L.write_lake(averages_from_partials(current if whole else current.join(touched, same, "left_semi")), f"{averages_dir}/lake", modulus, not whole)
     record_files(counted, ledger_dir, "withdrawn", name)
 
 
 def remaining_partials(spark: SparkSession, averages_dir: str) -> DataFrame:
-    """Sums of the sensors and days that still have lines."""
-    partials = I.current_partials(spark, averages_dir)
-    left = partials.groupBy("sensor_number", "reading_date").agg(F.sum("line_count").alias("lines")).where("lines > 0")
-    left = left.select(F.col("sensor_number").alias("s"), F.col("reading_date").alias("d"))
-    return partials.join(left, F.col("sensor_number").eqNullSafe(F.col("s")) & F.col("reading_date").eqNullSafe(F.col("d")), "left_semi")
+    """Sums of the sensors and days that still have lines, one row for each."""
+    return I.merged_partials(I.current_partials(spark, averages_dir)).where("line_count > 0")
 
 
 def withdraw_reading_files(spark: SparkSession, root: str, written_on: str = "2025-05-10") -> DataFrame:
@@ -89,7 +95,8 @@ def withdraw_reading_files(spark: SparkSession, root: str, written_on: str = "20
     lines = landed_readings(spark, root).select("*", F.col("_metadata.file_path").alias("part"))
     faulty = F.floor(F.unix_seconds("written_at") / 86_400) == F.unix_date(F.lit(written_on).cast("date"))
     withdraw_files(lines, faulty, report, crm, work, written_on)
-    return I.daily_counts_and_averages(remaining_partials(spark, f"{work}/averages")).withColumnRenamed("reading_count", "line_count")
+    days = I.daily_counts_and_averages(I.current_partials(spark, f"{work}/averages"))
+    return days.withColumnRenamed("reading_count", "line_count").where("line_count > 0")
 
 
 WITHDRAW_READING_FILES_SQL = f"""SELECT sensor_number, {day('"timestamp"')} AS reading_date, count(*) AS line_count,
